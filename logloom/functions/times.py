@@ -51,15 +51,24 @@ def _wall_time(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Colum
 def bracket_time_wall(c: ColumnOrName, zone: str = "+08:00") -> Column:
     """Parse ``[dd/MMM/yyyy:HH:mm:ss Z]`` and return the instant's wall time at ``zone``.
 
-    The result is a ``timestamp_ntz``; NULL when the text is not a valid bracketed time.
+    The result is a ``timestamp_ntz``; NULL when the text is not a valid bracketed time. The text is
+    validated by one regex and cut by one split, which keeps the expression small: log parsers use
+    it in several places of one plan.
     """
     text = _col(c)
-    part = [F.regexp_extract(text, BRACKET_TIME, i) for i in range(1, 10)]
-    day, mon, year, hour, minute, second, sign, off_h, off_m = part
+    # "[02/Mar/2026:00:09:27 +0800]" -> "", "02", "Mar", "2026", "00", "09", "27", "+0800", ""
+    part = F.split(text, r"[\[/: \]]")
+
+    def p(i: int) -> Column:
+        return F.get(part, i)
+
+    mon = p(2)
     pos = F.instr(F.lit(MONTHS), mon)
-    month = F.when((F.length(mon) == 3) & (pos > 0) & ((pos - 1) % 3 == 0), (pos + 2) / 3)
-    wall = _wall_time(_int(year), _int(month), _int(day), _int(hour), _int(minute), _int(second))
-    offset = (_int(off_h) * 60 + _int(off_m)) * F.when(sign == "-", -1).otherwise(1)
+    month = F.when((pos > 0) & ((pos - 1) % 3 == 0), (pos + 2) / 3)
+    wall = _wall_time(_int(p(3)), _int(month), _int(p(1)), _int(p(4)), _int(p(5)), _int(p(6)))
+    zone_text = p(7)
+    offset = ((_int(F.substring(zone_text, 2, 2)) * 60 + _int(F.substring(zone_text, 4, 2)))
+              * F.when(F.startswith(zone_text, F.lit("-")), -1).otherwise(1))
     shift = F.lit(zone_offset_minutes(zone)) - offset
     return F.when(text.rlike(BRACKET_TIME), F.timestamp_add("MINUTE", shift, wall))
 
