@@ -39,7 +39,7 @@ def upsert_rows(target: DataFrame, rows: DataFrame, key: list[str],
     then, so the outcome never depends on row order).
     """
     incoming = latest_per_key(rows, key, order) if order else rows
-    kept = target.join(incoming.select(*key), on=key, how="left_anti")
+    kept = target.join(incoming.select(*key), on=key, how="left_anti").select(*target.columns)
     return kept.unionByName(incoming.select(*target.columns))
 
 
@@ -47,7 +47,7 @@ def insert_rows(target: DataFrame, rows: DataFrame, key: list[str]) -> tuple[Dat
     """Add rows under new keys. Returns ``(table, rejects)``; rejects are rows whose key exists."""
     existing = target.select(*key)
     new = rows.join(existing, on=key, how="left_anti")
-    rejects = rows.join(existing, on=key, how="left_semi")
+    rejects = rows.join(existing, on=key, how="left_semi").select(*rows.columns)
     return target.unionByName(new.select(*target.columns)), rejects
 
 
@@ -67,4 +67,4 @@ def update_rows(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame
 
 def delete_rows(target: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
     """Remove every row whose key appears in ``keys``; unknown keys do nothing."""
-    return target.join(keys.select(*key).distinct(), on=key, how="left_anti")
+    return target.join(keys.select(*key).distinct(), on=key, how="left_anti").select(*target.columns)
