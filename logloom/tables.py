@@ -2,9 +2,10 @@
 
 Two layouts are used:
 
-* **Versioned keyed tables** - ``{root}/v=00000001/``... Each change writes the next version
+* **Versioned keyed tables** - ``{root}/v=00000001/{part}``... Each change writes the next version
   completely (copy on write) from the previous one, and readers take the newest version that has
-  a ``_SUCCESS`` marker. A reader never sees a half-written version, the plan never overwrites a
+  a ``_COMMIT`` marker. One version may hold several parts (a table and its offset ledger) that
+  become visible together. A reader never sees a half-written version, the plan never overwrites a
   path it is reading, and a crashed write leaves the previous version current.
 * **Day-partitioned tables** - ``partitionBy("batch_date")`` with dynamic partition overwrite, so a
   rerun of one day replaces that day only.
@@ -33,7 +34,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+_COMMIT = "_COMMIT"
+DATA = "data"
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath, jvm = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+        return line or ""
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath, _ = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers whose commit marker exists, ascending."""
     fs, hpath, jvm = _fs(spark, root)
     if not fs.exists(hpath):
         return []
@@ -41,8 +67,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _COMMIT)):
                 found.append(int(name[len(_VERSION_PREFIX):]))
     return sorted(found)
 
@@ -51,22 +76,60 @@ def _version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_VERSION_PREFIX}{version:08d}"
 
 
-def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """The newest committed version, or an empty frame of ``schema`` (None without one)."""
+def committed_tag(spark: SparkSession, root: str, version: int) -> str:
+    return _read_text(spark, f"{_version_path(root, version)}/{_COMMIT}")
+
+
+def find_tag(spark: SparkSession, root: str, tag: str) -> int | None:
+    """The committed version written under ``tag`` (newest first), or None."""
+    for version in reversed(committed_versions(spark, root)):
+        if committed_tag(spark, root, version) == tag:
+            return version
+    return None
+
+
+def read_part(spark: SparkSession, root: str, part: str = DATA, schema: str | None = None,
+              version: int | None = None) -> DataFrame | None:
+    """A part of the newest (or given) committed version; empty of ``schema`` when there is none."""
     versions = committed_versions(spark, root)
-    if versions:
-        return spark.read.parquet(_version_path(root, versions[-1]))
+    if version is None and versions:
+        version = versions[-1]
+    if version is not None:
+        return spark.read.parquet(f"{_version_path(root, version)}/{part}")
     if schema is not None:
         return spark.createDataFrame([], schema)
     return None
 
 
-def write_version(spark: SparkSession, root: str, df: DataFrame) -> str:
-    """Write ``df`` as the next version of the table at ``root`` and return its path."""
+def commit_version(spark: SparkSession, root: str, parts: dict[str, DataFrame], tag: str = "") -> int:
+    """Write ``parts`` together as the next version and commit them with one marker.
+
+    The parts become visible at once when the marker is written, so, for example, a replica and
+    its offset ledger always agree. If a version with the same non-empty ``tag`` is already
+    committed (a replayed micro-batch), nothing is written and that version is returned.
+    """
+    if tag:
+        done = find_tag(spark, root, tag)
+        if done is not None:
+            return done
     versions = committed_versions(spark, root)
-    path = _version_path(root, (versions[-1] + 1) if versions else 1)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    version = (versions[-1] + 1) if versions else 1
+    path = _version_path(root, version)
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(f"{path}/{name}")
+    _write_text(spark, f"{path}/{_COMMIT}", tag)
+    return version
+
+
+def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+    """The newest committed version of a single-part table."""
+    return read_part(spark, root, DATA, schema)
+
+
+def write_version(spark: SparkSession, root: str, df: DataFrame) -> str:
+    """Write ``df`` as the next version of the table at ``root`` and return its data path."""
+    version = commit_version(spark, root, {DATA: df})
+    return f"{_version_path(root, version)}/{DATA}"
 
 
 def upsert_table(spark: SparkSession, root: str, rows: DataFrame, key: list[str],
