@@ -101,6 +101,27 @@ def read_part(spark: SparkSession, root: str, part: str = DATA, schema: str | No
     return None
 
 
+def begin_version(spark: SparkSession, root: str, tag: str = "") -> str | None:
+    """Folder of the next version, or None when ``tag`` is already committed (a replay)."""
+    if tag and find_tag(spark, root, tag) is not None:
+        return None
+    versions = committed_versions(spark, root)
+    return _version_path(root, (versions[-1] + 1) if versions else 1)
+
+
+def write_part(spark: SparkSession, version_path: str, name: str, df: DataFrame) -> DataFrame:
+    """Write one part of an uncommitted version and return it as read back, so later parts build
+    on the stored rows instead of re-deriving them."""
+    path = f"{version_path}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def finish_version(spark: SparkSession, version_path: str, tag: str = "") -> None:
+    """Commit a version: its parts become visible together."""
+    _write_text(spark, f"{version_path}/{_COMMIT}", tag)
+
+
 def commit_version(spark: SparkSession, root: str, parts: dict[str, DataFrame], tag: str = "") -> int:
     """Write ``parts`` together as the next version and commit them with one marker.
 
@@ -108,17 +129,13 @@ def commit_version(spark: SparkSession, root: str, parts: dict[str, DataFrame],
     its offset ledger always agree. If a version with the same non-empty ``tag`` is already
     committed (a replayed micro-batch), nothing is written and that version is returned.
     """
-    if tag:
-        done = find_tag(spark, root, tag)
-        if done is not None:
-            return done
-    versions = committed_versions(spark, root)
-    version = (versions[-1] + 1) if versions else 1
-    path = _version_path(root, version)
+    path = begin_version(spark, root, tag)
+    if path is None:
+        return find_tag(spark, root, tag)
     for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
-    _write_text(spark, f"{path}/{_COMMIT}", tag)
-    return version
+        write_part(spark, path, name, df)
+    finish_version(spark, path, tag)
+    return int(path.rsplit(_VERSION_PREFIX, 1)[1])
 
 
 def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
