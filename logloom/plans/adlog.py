@@ -6,12 +6,15 @@ Every public job takes ``(spark, base_dir)`` where ``base_dir`` holds ``ad_event
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.ip import ip_to_long as ip_to_long_col
 from logloom.functions.times import request_wall_time
 from logloom.operators import aggregates as agg
+from logloom.operators.components import connected_components
 from logloom.operators.funnel import funnel, funnel_aggs, funnel_conditions, funnel_report
 from logloom.operators.keyed import latest_per_key
 from logloom.operators.range_join import plan_blocks, range_anti_join, range_join
@@ -19,7 +22,7 @@ from logloom.session import run_dir
 from logloom.sources.ad_events import DETAIL_COLUMNS, read_ad_events
 from logloom.sources.ip_rules import parse_ip_rules as parse_rule_lines
 from logloom.sources.tables import read_table
-from logloom.tables import upsert_table
+from logloom.tables import upsert_table, write_day_partition
 
 AREA_KEYS = ["provincename", "cityname"]
 APP_KEYS = ["appid", "appname"]
@@ -297,3 +300,118 @@ def bid_requests_features(events: DataFrame) -> DataFrame:
     """Auction bids (the rows a win can follow) with numeric features for the win model."""
     cond = funnel_conditions()["bid_cnt"]
     return events.where(cond & F.col("iswin").isNotNull())
+
+
+IDENTITY_COLUMNS = ("imei", "idfa", "androidid", "mac", "openudid", "uuid", "userid")
+
+
+def device_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Identifiers that occur together in an event, linked transitively into clusters.
+
+    Each event links its identifiers (``type:value``) to the smallest of them, a star per event
+    rather than every pair, which keeps the edge count linear in the identifiers seen. The
+    cluster label is the smallest ``type:value`` text of the connected component.
+    """
+    events = read_ad_events(spark, base_dir).select(*IDENTITY_COLUMNS)
+    tagged = F.filter(F.array(*[F.when(F.col(c).isNotNull() & (F.col(c) != ""),
+                                       F.concat(F.lit(f"{c}:"), F.col(c))) for c in IDENTITY_COLUMNS]),
+                      lambda x: x.isNotNull())
+    ids = events.select(F.array_distinct(tagged).alias("ids")).where(F.size("ids") > 0)
+    edges = (ids.where(F.size("ids") > 1)
+             .select(F.array_min("ids").alias("dst"), F.explode("ids").alias("src"))
+             .where(F.col("src") != F.col("dst")).distinct())
+    nodes = ids.select(F.explode("ids").alias("node")).distinct()
+    labels = connected_components(edges, nodes)
+    cut = F.instr("node", ":")
+    return labels.select(F.substring("node", F.lit(1), cut - 1).alias("id_type"),
+                         F.expr("substring(node, instr(node, ':') + 1)").alias("id_value"),
+                         F.col("component").alias("cluster"))
+
+
+WIN_FEATURES = ("bidprice", "bidfloor", "adprice", "adspacetype", "devicetype", "client",
+                "networkmannerid", "ispid", "apptype", "adplatformproviderid", "isqualityapp",
+                "iptype", "mediatype", "processnode", "putinmodeltype")
+
+
+def bid_win_training_rows(events: DataFrame) -> DataFrame:
+    """Auction bids with a known outcome: label ``iswin`` and numeric features (NULL as 0), with a
+    deterministic 80/20 train/held-out split from a hash of the row."""
+    bids = bid_requests_features(events)
+    feats = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in WIN_FEATURES]
+    split = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(10)) < 8
+    return bids.select("sessionid", "ip", "requestdate", "appid",
+                       F.col("iswin").cast("double").alias("label"), *feats,
+                       split.alias("is_train"))
+
+
+def train_win_model(rows: DataFrame, max_iter: int = 50, reg: float = 0.01):
+    """Logistic regression of win probability on the bid features (Spark ML, distributed)."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=list(WIN_FEATURES), outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
+    ])
+    return pipeline.fit(rows)
+
+
+def score_bids(model, rows: DataFrame) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+
+    scored = model.transform(rows)
+    return scored.select("sessionid", "ip", "requestdate", "appid", F.col("label").cast("bigint").alias("iswin"),
+                         vector_to_array("probability")[1].alias("win_probability"))
+
+
+def bid_win_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on 80% of auction bids and return the held-out bids with their predicted win
+    probability (the scoring path for new bid requests)."""
+    rows = bid_win_training_rows(read_ad_events(spark, base_dir))
+    train = rows.where("is_train")
+    model = train_win_model(train)
+    return score_bids(model, rows.where(~F.col("is_train")))
+
+
+REPORT_TABLES = ("detail", "province_city_stat", "area_stat", "app_stat")
+
+
+def check_batch_date(batch_date: str | None) -> str:
+    """``yyyyMMdd`` naming a real date; anything else raises before any work is done."""
+    text = (batch_date or "").strip()
+    if not text:
+        raise ValueError("batch_date is blank")
+    if len(text) != 8 or not text.isdigit():
+        raise ValueError(f"batch_date must be yyyyMMdd, got {batch_date!r}")
+    try:
+        datetime.datetime.strptime(text, "%Y%m%d")
+    except ValueError as exc:
+        raise ValueError(f"batch_date is not a real date: {batch_date!r}") from exc
+    return text
+
+
+def daily_ad_reports(spark: SparkSession, base_dir: str, batch_date: str = "20260302",
+                     warehouse: str | None = None) -> DataFrame:
+    """Nightly job for one day: store the detail, then the three reports computed from the stored
+    detail, each in that day's partition (a rerun replaces only that day).
+
+    Returns one row per table with the rows written for the day.
+    """
+    day = check_batch_date(batch_date)
+    root = (warehouse or run_dir(spark, "ad_warehouse")).rstrip("/")
+    detail, rejects = detail_split(geolocated_events(spark, base_dir))
+    write_day_partition(detail.withColumn("batch_date", F.lit(day)), f"{root}/detail")
+    write_day_partition(rejects.withColumn("batch_date", F.lit(day)), f"{root}/detail_rejects")
+    stored = spark.read.parquet(f"{root}/detail").where(F.col("batch_date") == day).drop("batch_date")
+    reports = {
+        "province_city_stat": province_city_counts(stored),
+        "area_stat": funnel_report(funnel(stored, AREA_KEYS), AREA_KEYS),
+        "app_stat": funnel_report(funnel(stored, APP_KEYS), APP_KEYS),
+    }
+    for name, df in reports.items():
+        write_day_partition(df.withColumn("batch_date", F.lit(day)), f"{root}/{name}")
+    counts = [(name, day, spark.read.parquet(f"{root}/{name}").where(F.col("batch_date") == day).count())
+              for name in REPORT_TABLES]
+    return spark.createDataFrame(counts, "table_name string, batch_date string, rows bigint")

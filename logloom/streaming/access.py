@@ -61,11 +61,10 @@ class AccessStreamStore:
 
     def appended(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """Rows of all committed batches of an append-only part."""
-        tags = self.committed_tags(spark)
-        if not tags or not path_exists(spark, self.path(name)):
+        folders = [self.path(f"{name}/batch={tag}") for tag in self.committed_tags(spark)]
+        if not folders:
             return spark.createDataFrame([], schema)
-        df = spark.read.option("basePath", self.path(name)).parquet(self.path(name))
-        return df.where(F.col("batch").isin(tags)).drop("batch")
+        return spark.read.schema(schema).parquet(*folders)
 
     def records(self, spark: SparkSession) -> DataFrame:
         return self.appended(spark, "records", RECORD_SCHEMA)
