@@ -402,16 +402,25 @@ def daily_ad_reports(spark: SparkSession, base_dir: str, batch_date: str = "2026
     day = check_batch_date(batch_date)
     root = (warehouse or run_dir(spark, "ad_warehouse")).rstrip("/")
     detail, rejects = detail_split(geolocated_events(spark, base_dir))
-    write_day_partition(detail.withColumn("batch_date", F.lit(day)), f"{root}/detail")
+    dated = detail.withColumn("batch_date", F.lit(day))
+    write_day_partition(dated, f"{root}/detail")
     write_day_partition(rejects.withColumn("batch_date", F.lit(day)), f"{root}/detail_rejects")
-    stored = spark.read.parquet(f"{root}/detail").where(F.col("batch_date") == day).drop("batch_date")
+    schemas = {"detail": dated.schema}
+
+    def stored_day(name: str) -> DataFrame:
+        # An explicit schema also reads a day that wrote no rows.
+        return (spark.read.schema(schemas[name]).parquet(f"{root}/{name}")
+                .where(F.col("batch_date") == day))
+
+    stored = stored_day("detail").drop("batch_date")
     reports = {
         "province_city_stat": province_city_counts(stored),
         "area_stat": funnel_report(funnel(stored, AREA_KEYS), AREA_KEYS),
         "app_stat": funnel_report(funnel(stored, APP_KEYS), APP_KEYS),
     }
     for name, df in reports.items():
-        write_day_partition(df.withColumn("batch_date", F.lit(day)), f"{root}/{name}")
-    counts = [(name, day, spark.read.parquet(f"{root}/{name}").where(F.col("batch_date") == day).count())
-              for name in REPORT_TABLES]
+        out = df.withColumn("batch_date", F.lit(day))
+        schemas[name] = out.schema
+        write_day_partition(out, f"{root}/{name}")
+    counts = [(name, day, stored_day(name).count()) for name in REPORT_TABLES]
     return spark.createDataFrame(counts, "table_name string, batch_date string, rows bigint")
