@@ -20,6 +20,7 @@ from logloom.operators.keyed import latest_per_key
 from logloom.operators.range_join import plan_blocks, range_anti_join, range_join
 from logloom.session import run_dir
 from logloom.sources.ad_events import DETAIL_COLUMNS, read_ad_events
+from logloom.sources.files import scan_ip_rule_file, scan_json
 from logloom.sources.ip_rules import parse_ip_rules as parse_rule_lines
 from logloom.sources.tables import read_table
 from logloom.tables import upsert_table, write_day_partition
@@ -424,3 +425,11 @@ def daily_ad_reports(spark: SparkSession, base_dir: str, batch_date: str = "2026
         write_day_partition(out, f"{root}/{name}")
     counts = [(name, day, stored_day(name).count()) for name in REPORT_TABLES]
     return spark.createDataFrame(counts, "table_name string, batch_date string, rows bigint")
+
+
+def ad_log_etl(spark: SparkSession, raw_json_path: str, rules_path: str) -> tuple[DataFrame, DataFrame]:
+    """The detail build from raw inputs: JSON-lines events and a pipe-delimited rule text file.
+
+    Returns ``(detail, rejects)`` as ``detail_split`` does.
+    """
+    return detail_split(geolocate(scan_json(spark, raw_json_path), scan_ip_rule_file(spark, rules_path)))

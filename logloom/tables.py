@@ -165,3 +165,18 @@ def write_day_partition(df: DataFrame, root: str, day_col: str = "batch_date") -
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(day_col)
        .parquet(root))
+
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str, bucket_column: str, buckets: int = 3) -> None:
+    """Create or replace a catalog table hashed into ``buckets`` on ``bucket_column``.
+
+    The rows are saved under a staging name first, so a failed load leaves the old table; the old
+    table is then dropped and the staging table renamed (two catalog steps, not one atomic swap:
+    one writer per table is assumed). Joins and aggregations on the bucket column read the table
+    without a shuffle.
+    """
+    staging = f"{name}__staging"
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    df.write.bucketBy(buckets, bucket_column).sortBy(bucket_column).mode("overwrite").saveAsTable(staging)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
