@@ -67,3 +67,13 @@ def first_rows(df: DataFrame, n: int, order: list[Column], rank_name: str = "ran
     """The first ``n`` rows by ``order`` with their 1-based position (a top-k, not a full sort)."""
     top = df.orderBy(*order).limit(n)
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
+
+
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, for inputs whose rows with equal keys are copies (replayed messages).
+
+    The same result as ``dropDuplicates(keys)``, written as the aggregation it stands for; the
+    explicit form also composes with the parsers' generate steps under later set operations.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in rest]).select(*df.columns)

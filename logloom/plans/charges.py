@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logloom.operators.aggregates import one_per_key
 from logloom.operators.keyed import delete_rows, insert_rows, latest_per_key, update_rows
 from logloom.sources.charges import CHARGE_COLUMNS, KEY, decode_envelopes, fields_to_row, parse_csv_lines
 from logloom.sources.tables import read_table
@@ -71,7 +72,7 @@ def classify_changes(messages: DataFrame) -> DataFrame:
     ``unknown_op`` (op not exactly c, u, r or d), then ``no_key`` (the image holding the key, or its
     detail_sn, is NULL).
     """
-    once = messages.dropDuplicates(POSITION).where(F.col("value").isNotNull())
+    once = one_per_key(messages, POSITION).where(F.col("value").isNotNull())
     dec = decode_envelopes(once)
     op = F.col("env.op")
     key_image = F.when(op == "d", F.col("env.before")).otherwise(F.col("env.after"))

@@ -13,7 +13,7 @@ from logloom.functions.ip import ip_to_long as ip_to_long_col
 from logloom.functions.rows import with_computed
 from logloom.functions.text import split_jvm, unquote
 from logloom.functions.times import bracket_time_text, day_key
-from logloom.operators.aggregates import top_n_per_group
+from logloom.operators.aggregates import one_per_key, top_n_per_group
 from logloom.operators.range_join import BlockPlan, range_join
 from logloom.plans.adlog import load_rules
 from logloom.sources.tables import read_table
@@ -26,7 +26,7 @@ MIN_TOKENS = 10
 
 def read_messages(spark: SparkSession, base_dir: str, name: str = "access_messages") -> DataFrame:
     """Stream messages as a table, each (topic, partition, offset) once."""
-    return read_table(spark, base_dir, name).dropDuplicates(POSITION)
+    return one_per_key(read_table(spark, base_dir, name), POSITION)
 
 
 def classify_access_lines(messages: DataFrame, zone: str = "+08:00") -> DataFrame:

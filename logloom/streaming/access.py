@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.operators.aggregates import one_per_key
 from logloom.plans.adlog import load_rules
 from logloom.plans.charges import offset_ledger
 from logloom.plans.weblog import (GEO_RECORD_COLUMNS, POSITION, access_rejects, access_records,
@@ -129,7 +130,7 @@ def access_batch_handler(spark: SparkSession, store: AccessStreamStore, checkpoi
             seen = (store.records(spark).select(*POSITION)
                     .unionByName(store.rejects(spark).select(*POSITION))
                     .where(F.col("offset") >= low).distinct())
-            fresh = batch.dropDuplicates(POSITION).join(seen, POSITION, "left_anti")
+            fresh = one_per_key(batch, POSITION).join(seen, POSITION, "left_anti")
             geo = geolocate_records(access_records(fresh, zone), rules_loader()).select(*GEO_RECORD_COLUMNS)
             geo.write.mode("overwrite").parquet(store.path(f"records/batch={tag}"))
             access_rejects(fresh, zone).write.mode("overwrite").parquet(store.path(f"rejects/batch={tag}"))
