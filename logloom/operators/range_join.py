@@ -33,9 +33,43 @@ class BlockPlan:
     build_rows: int
 
 
+_PLANS: dict[tuple, BlockPlan] = {}
+
+
+def _snapshot(spark, ranges: DataFrame, lo: str, hi: str, budget: int) -> tuple | None:
+    """Identity of the ranges' content: the plan's semantic hash plus every input file's length and
+    modification time. None when the ranges do not come from files alone."""
+    files = ranges.inputFiles()
+    if not files:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append((f, status.getLen(), status.getModificationTime()))
+    return (ranges.select(lo, hi)._jdf.semanticHash(), lo, hi, budget, tuple(stamps))
+
+
 def plan_blocks(ranges: DataFrame, lo: str, hi: str,
                 budget: int = DEFAULT_EXPLODE_BUDGET) -> BlockPlan:
-    """Pick the block width from one small aggregate over the (valid) ranges."""
+    """Pick the block width from one small aggregate over the (valid) ranges.
+
+    Rule files change rarely while many queries join against them, so the plan is remembered per
+    snapshot of the ranges' input files (path, length, modification time) and plan; a changed file
+    is planned again.
+    """
+    key = _snapshot(ranges.sparkSession, ranges, lo, hi, budget)
+    if key is not None and key in _PLANS:
+        return _PLANS[key]
+    plan = _plan_blocks(ranges, lo, hi, budget)
+    if key is not None:
+        _PLANS[key] = plan
+    return plan
+
+
+def _plan_blocks(ranges: DataFrame, lo: str, hi: str, budget: int) -> BlockPlan:
     valid = ranges.where(F.col(lo) <= F.col(hi))
     sums = [F.try_sum(F.shiftright(hi, k) - F.shiftright(lo, k) + 1).alias(f"k{k}")
             for k in CANDIDATE_BITS]

@@ -59,12 +59,13 @@ def detail_split(geolocated: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(detail, rejects)``: detail has the 88 columns in table order; rejects carry the
     event's ip, sessionid, requestdate and appid with ``null_columns`` in table order.
     """
-    nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in DETAIL_COLUMNS]),
-                     lambda x: x.isNotNull())
-    marked = geolocated.select(*DETAIL_COLUMNS, nulls.alias("null_columns"))
-    detail = marked.where(F.size("null_columns") == 0).select(*DETAIL_COLUMNS)
-    rejects = (marked.where(F.size("null_columns") > 0)
-               .select("ip", "sessionid", "requestdate", "appid", "null_columns"))
+    complete = F.lit(True)
+    for c in DETAIL_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in DETAIL_COLUMNS]))
+    detail = geolocated.where(complete).select(*DETAIL_COLUMNS)
+    rejects = (geolocated.where(~complete)
+               .select("ip", "sessionid", "requestdate", "appid", nulls.alias("null_columns")))
     return detail, rejects
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.rows import with_computed
 from logloom.functions.text import split_jvm
 
 # 0-based positions in a rule line: start and end as integers, province, city and ISP.
@@ -19,10 +20,8 @@ def parse_ip_rules(lines: DataFrame, line_col: str = "line") -> DataFrame:
     fields 2 and 3 are decimal integers. Text fields are kept exactly as written. Repeated, reversed
     and overlapping ranges pass through unchanged; the range join decides what they match.
     """
-    fields = split_jvm(F.col(line_col), "|")
     integer = r"\A[0-9]+\z"
-    return (lines
-            .select(fields.alias("_f"))
+    return (with_computed(lines.select(line_col), _f=split_jvm(F.col(line_col), "|"))
             .where((F.size("_f") >= MIN_FIELDS)
                    & F.get("_f", START_FIELD).rlike(integer)
                    & F.get("_f", END_FIELD).rlike(integer))

@@ -9,9 +9,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """``{base_dir}/{name}.parquet`` as a DataFrame; projections and filters push into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """``{base_dir}/{name}.parquet`` as a DataFrame; projections and filters push into the scan.
+
+    With ``spread``, a scan that yields fewer partitions than the session's default parallelism
+    (a small table in one file or row group) is spread round-robin over that many partitions, so
+    per-row parsing does not run on a single core. A large table already has enough scan
+    partitions and is left as it is, without a shuffle.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread_narrow(df) if spread else df
+
+
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` round-robin when it has fewer partitions than the default parallelism."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_path(base_dir: str, name: str) -> str:
