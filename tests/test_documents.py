@@ -3,7 +3,7 @@
 import io
 import zipfile
 
-from logloom.plans.documents import car_names, read_catalogue, write_catalogue, xml_elements
+from logloom.plans.documents import car_names, read_catalogue, write_catalogue, xml_children, xml_elements
 from logloom.session import run_dir
 from logloom.sources import region_tree
 from logloom.sources.xlsx import WorkbookError, number_text, read_first_sheet
@@ -88,3 +88,11 @@ def test_region_tree_levels(spark):
     assert nodes == [(1, "1", "C", "country", None, None, None),
                      (1, "11", " P ", "province", "010", "1,2", "1"),
                      (1, "111", "T", "city", "011", "3,4", "11")]
+
+
+def test_xml_children_skips_malformed(spark):
+    frame = docs(spark, [(1, DOC), (2, "<cars><supercars></cars>")])
+    names = sorted(r["text"] for r in xml_children(frame, "supercars", "carname").collect())
+    assert names == [" R1 ", "C<2>", "N1"]
+    first = [tuple(r) for r in xml_children(frame, "supercars", "carname", first_only=True).collect()]
+    assert first == [(1, " R1 ")]
