@@ -112,6 +112,30 @@ def kafka_starting_offsets(ledger: DataFrame, groupid: str) -> str:
     return json.dumps(offsets) if offsets else "earliest"
 
 
+def unseen_messages(spark: SparkSession, store: AccessStreamStore, batch: DataFrame,
+                    groupid: str) -> DataFrame:
+    """The batch's messages that no earlier batch has processed.
+
+    The ledger's next offset is one past the largest offset ever read in a partition, so a message
+    at or beyond it is new without further checks. Only messages below it (replays, or arrivals out
+    of offset order) are looked up among the stored positions, and only when there are any, so the
+    usual batch never reads the sink.
+    """
+    starts = F.broadcast(store.ledger(spark).where(F.col("groupid") == groupid)
+                         .select("topic", "partition", "next_offset"))
+    marked = batch.join(starts, ["topic", "partition"], "left")
+    below = F.col("next_offset").isNotNull() & (F.col("offset") < F.col("next_offset"))
+    new = marked.where(~below).drop("next_offset")
+    maybe = marked.where(below).drop("next_offset")
+    if maybe.isEmpty():
+        return new
+    low = maybe.agg(F.min("offset")).first()[0]
+    seen = (store.records(spark).select(*POSITION)
+            .unionByName(store.rejects(spark).select(*POSITION))
+            .where(F.col("offset") >= low).distinct())
+    return new.unionByName(maybe.join(seen, POSITION, "left_anti"))
+
+
 def access_batch_handler(spark: SparkSession, store: AccessStreamStore, checkpoint: str,
                          rules_loader: Callable[[], DataFrame], groupid: str = "access-geo",
                          zone: str = "+08:00", window_minutes: int = 10):
@@ -126,11 +150,7 @@ def access_batch_handler(spark: SparkSession, store: AccessStreamStore, checkpoi
             n = batch.count()
             if n == 0:
                 return
-            low = batch.agg(F.min("offset")).first()[0]
-            seen = (store.records(spark).select(*POSITION)
-                    .unionByName(store.rejects(spark).select(*POSITION))
-                    .where(F.col("offset") >= low).distinct())
-            fresh = one_per_key(batch, POSITION).join(seen, POSITION, "left_anti")
+            fresh = unseen_messages(spark, store, one_per_key(batch, POSITION), groupid)
             geo = geolocate_records(access_records(fresh, zone), rules_loader()).select(*GEO_RECORD_COLUMNS)
             geo.write.mode("overwrite").parquet(store.path(f"records/batch={tag}"))
             access_rejects(fresh, zone).write.mode("overwrite").parquet(store.path(f"rejects/batch={tag}"))
