@@ -1,0 +1,56 @@
+"""The region tree and the bidder-province lookup against plain-Python walks of the same tables."""
+
+import json
+from collections import Counter
+
+import duckdb
+
+from logloom.plans import adlog, documents
+
+
+def walk(doc_id, body):
+    try:
+        tree = json.loads(body)
+    except (json.JSONDecodeError, TypeError):
+        return []
+    if not isinstance(tree, dict):
+        return []
+    rows = []
+
+    def visit(node, parent):
+        if not isinstance(node, dict):
+            return
+        code = node.get("citycode")
+        if isinstance(code, list):
+            code = code[0] if code else None
+        rows.append((doc_id, node.get("adcode"), node.get("name"), node.get("level"), code,
+                     node.get("center"), parent))
+        for child in node.get("districts") or []:
+            visit(child, node.get("adcode"))
+
+    for top in tree.get("districts") or []:
+        visit(top, None)
+    return rows
+
+
+def expected_nodes(base):
+    docs = duckdb.sql(f"SELECT doc_id, body FROM '{base}/region_docs.parquet'").fetchall()
+    return [row for doc_id, body in docs for row in walk(doc_id, body)]
+
+
+def test_flatten_region_tree_equals_python_walk(spark, sf001):
+    got = sorted((tuple(r) for r in documents.region_nodes(spark, sf001).collect()), key=str)
+    assert got == sorted(expected_nodes(sf001), key=str)
+
+
+def test_rtb_province_events_equals_python(spark, sf001):
+    provinces = [(r[2], r[1]) for r in expected_nodes(sf001) if r[3] == "province"]
+    counts = duckdb.sql(f"""SELECT rtbprovince, count(*) FROM '{sf001}/ad_events.parquet'
+                            WHERE rtbprovince IS NOT NULL AND rtbprovince != '' GROUP BY 1""").fetchall()
+    expected = Counter()
+    for name, n in counts:
+        codes = [code for pname, code in provinces if pname == name]
+        for code in codes or [None]:
+            expected[(name, code)] += n
+    got = {(r["rtbprovince"], r["adcode"]): r["events"] for r in adlog.rtb_province_events(spark, sf001).collect()}
+    assert got == dict(expected)
