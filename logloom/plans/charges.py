@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.operators.aggregates import one_per_key
+from logloom.operators.joins import broadcast_join
 from logloom.operators.keyed import delete_rows, insert_rows, latest_per_key, update_rows
 from logloom.sources.charges import CHARGE_COLUMNS, KEY, decode_envelopes, fields_to_row, parse_csv_lines
 from logloom.sources.tables import read_table
@@ -117,7 +118,7 @@ def apply_changes(target: DataFrame, effects: DataFrame) -> DataFrame:
     target is touched only by one anti-join and one union.
     """
     last = latest_per_key(effects, ["key"], ORDER)
-    kept = target.join(last.select(F.col("key").alias(KEY)), on=KEY, how="left_anti")
+    kept = broadcast_join(target, last.select(F.col("key").alias(KEY)), KEY, "left_anti")
     upserted = last.where(~F.col("deleted")).select("row.*")
     return kept.select(*CHARGE_COLUMNS).unionByName(upserted.select(*CHARGE_COLUMNS))
 

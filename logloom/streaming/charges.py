@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.operators.joins import broadcast_join
 from logloom.operators.keyed import latest_per_key
 from logloom.plans.charges import (ORDER, ORDER_TYPES, POSITION, change_effects, charge_table,
                                    classify_changes, offset_ledger, ward_totals)
@@ -86,9 +87,11 @@ def merge_state(state: DataFrame, effects: DataFrame) -> tuple[DataFrame, DataFr
     """
     incoming = effects.withColumn("phase", F.lit(1)).select("key", *STATE_ORDER, "deleted", "row")
     keys = incoming.select("key").distinct()
-    before = state.join(keys, "key", "left_semi")
+    # A batch touches few keys compared with the state: with the key set broadcast (when its
+    # estimated size allows), the state is filtered where it lies instead of being shuffled.
+    before = broadcast_join(state, keys, "key", "left_semi")
     after = latest_per_key(before.unionByName(incoming), ["key"], STATE_ORDER)
-    return state.join(keys, "key", "left_anti").unionByName(after), before, after
+    return broadcast_join(state, keys, "key", "left_anti").unionByName(after), before, after
 
 
 def merge_totals(totals: DataFrame, new_state: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
