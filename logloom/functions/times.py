@@ -73,9 +73,20 @@ def bracket_time_wall(c: ColumnOrName, zone: str = "+08:00") -> Column:
     return F.when(text.rlike(BRACKET_TIME), F.timestamp_add("MINUTE", shift, wall))
 
 
-def bracket_time_text(c: ColumnOrName, zone: str = "+08:00") -> Column:
-    """``[dd/MMM/yyyy:HH:mm:ss Z]`` rendered as ``yyyy-MM-dd HH:mm:ss`` at ``zone``; NULL if invalid."""
-    return F.date_format(bracket_time_wall(c, zone), WALL_FORMAT)
+def bracket_time_text(c: ColumnOrName, zone: str = "+08:00", on_error: str = "null") -> Column:
+    """``[dd/MMM/yyyy:HH:mm:ss Z]`` rendered as ``yyyy-MM-dd HH:mm:ss`` at ``zone``.
+
+    An invalid time gives NULL, or with ``on_error="epoch"`` the epoch rendered at ``zone`` (the
+    behaviour of log cleaners that fall back to time 0).
+    """
+    text = F.date_format(bracket_time_wall(c, zone), WALL_FORMAT)
+    if on_error == "epoch":
+        epoch = F.timestamp_add("MINUTE", F.lit(zone_offset_minutes(zone)),
+                                F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+        return F.coalesce(text, F.date_format(epoch, WALL_FORMAT))
+    if on_error != "null":
+        raise ValueError("on_error must be 'null' or 'epoch'")
+    return text
 
 
 def day_key(time_text: ColumnOrName) -> Column:

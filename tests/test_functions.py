@@ -65,3 +65,16 @@ def test_request_wall_time_forms(spark):
               "", None, "2026-02-30 10:00:00", "2026-03-03 12:34"]
     got = one_col(spark, values, lambda c: F.date_format(request_wall_time(c), "yyyy-MM-dd HH"))
     assert got == ["2026-03-03 12", "2026-03-03 12", "2026-03-03 12", None, None, None, None, None]
+
+
+def test_ip_to_long_strict(spark):
+    got = one_col(spark, ["1.2.3.4", "256.1.1.1", "1.2.3", "1.2.3.4.5", "01.2.3.4", "255.255.255.255"],
+                  lambda c: ip_to_long(c, strict=True))
+    assert got == [(1 << 24) + (2 << 16) + (3 << 8) + 4, None, None, None, (1 << 24) + (2 << 16) + (3 << 8) + 4,
+                   4294967295]
+
+
+def test_bracket_time_epoch_fallback(spark):
+    got = one_col(spark, ["[32/Mar/2026:10:00:00 +0800]", "[10/Nov/2016:00:01:02 +0800]"],
+                  lambda c: bracket_time_text(c, on_error="epoch"))
+    assert got == ["1970-01-01 08:00:00", "2016-11-10 00:01:02"]
