@@ -188,3 +188,33 @@ def charge_offset_ledger(spark: SparkSession, base_dir: str, groupid: str = "cha
 def stream_ward_daily_charges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ward and day totals kept current batch by batch (updated and deleted lines retracted)."""
     return _run(spark, base_dir).totals(spark)
+
+
+# ---------------------------------------------------------------------------------------------
+# Merging into a catalog table (Delta Lake, Iceberg or another format that supports MERGE INTO)
+
+
+def merge_state_statement(table: str, source: str) -> str:
+    """One MERGE of a batch's last effect per key into a state table with the same columns.
+
+    A stored row changes only when the incoming position is later, so a replayed or late event
+    never overwrites newer state; deletions stay as markers (``deleted = true``) for the same
+    reason. Only files holding affected keys are rewritten by the table format.
+    """
+    order = ", ".join(f"{{alias}}.`{c}`" for c in STATE_ORDER)
+    later = f"struct({order.format(alias='s')}) > struct({order.format(alias='t')})"
+    return (f"MERGE INTO {table} t USING {source} s ON t.key = s.key "
+            f"WHEN MATCHED AND {later} THEN UPDATE SET * "
+            f"WHEN NOT MATCHED THEN INSERT *")
+
+
+def merge_batch_into_table(spark: SparkSession, table: str, effects: DataFrame) -> None:
+    """Reduce a batch's effects to one per key and merge them into the catalog ``table``."""
+    incoming = effects.withColumn("phase", F.lit(1)).select("key", *STATE_ORDER, "deleted", "row")
+    last = latest_per_key(incoming, ["key"], STATE_ORDER)
+    view = f"charge_changes_{abs(hash((table, id(effects))))}"
+    last.createOrReplaceTempView(view)
+    try:
+        spark.sql(merge_state_statement(table, view))
+    finally:
+        spark.catalog.dropTempView(view)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logloom.plans.charges import apply_changes, change_effects, classify_changes, classify_csv, valid_events
 from logloom.plans.backfill import cyclic_lookup
 from logloom.sources.charges import CHARGE_COLUMNS
-from logloom.streaming.charges import initial_state, merge_state
+from logloom.streaming.charges import initial_state, merge_state, merge_state_statement
 
 N = len(CHARGE_COLUMNS)
 KEY_AT = CHARGE_COLUMNS.index("detail_sn")
@@ -106,3 +106,11 @@ def test_cyclic_lookup_positions(spark):
     # four source rows, ids 1 to 8 pick positions 0, 1, 2, 0, 0, 1, 2, 0; position 2 holds NULL
     assert [got[i] for i in range(1, 9)] == ["p0", "p1", None, "p0", "p0", "p1", None, "p0"]
     assert got[0] == "p0" and got[-3] == "p0"
+
+
+def test_merge_statement_only_moves_forward():
+    sql = merge_state_statement("replica_state", "batch_changes")
+    assert sql.startswith("MERGE INTO replica_state t USING batch_changes s ON t.key = s.key")
+    assert "WHEN MATCHED AND struct(s.`phase`, s.`commit_lsn`, s.`change_lsn`, s.`partition`, s.`offset`) > " \
+           "struct(t.`phase`, t.`commit_lsn`, t.`change_lsn`, t.`partition`, t.`offset`) THEN UPDATE SET *" in sql
+    assert sql.endswith("WHEN NOT MATCHED THEN INSERT *")
