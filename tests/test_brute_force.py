@@ -1,4 +1,5 @@
-"""The region tree and the bidder-province lookup against plain-Python walks of the same tables."""
+"""Region tree, bidder-province lookup and identity clusters against plain-Python versions over the
+same tables."""
 
 import json
 from collections import Counter
@@ -54,3 +55,30 @@ def test_rtb_province_events_equals_python(spark, sf001):
             expected[(name, code)] += n
     got = {(r["rtbprovince"], r["adcode"]): r["events"] for r in adlog.rtb_province_events(spark, sf001).collect()}
     assert got == dict(expected)
+
+
+def test_identity_clusters_equal_union_find_on_events(spark, sf001):
+    cols = adlog.IDENTITY_COLUMNS
+    rows = duckdb.sql(f"SELECT {', '.join(cols)} FROM '{sf001}/ad_events.parquet'").fetchall()
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for row in rows:
+        ids = [f"{c}:{v}" for c, v in zip(cols, row) if v is not None and v != ""]
+        for i in ids:
+            parent.setdefault(i, i)
+        for a, b in zip(ids, ids[1:]):
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for node in parent:
+        members.setdefault(find(node), []).append(node)
+    expected = {n: min(group) for group in members.values() for n in group}
+    got = {f"{r['id_type']}:{r['id_value']}": r["cluster"] for r in adlog.device_identity_clusters(spark, sf001).collect()}
+    assert got == expected
