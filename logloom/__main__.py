@@ -15,6 +15,7 @@ from logloom.session import build_session
 
 
 def main(argv: list[str]) -> int:
+    """Parse the arguments, run the job and show or write its result."""
     if len(argv) < 2:
         print(__doc__)
         return 2

@@ -34,6 +34,7 @@ APP_KEYS = ["appid", "appname"]
 
 
 def load_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The IP rule file of ``base_dir`` parsed into ranges."""
     return parse_rule_lines(read_table(spark, base_dir, "ip_rules"))
 
 
@@ -50,6 +51,7 @@ def geolocate(events: DataFrame, rules: DataFrame, how: str = "left") -> DataFra
 
 
 def geolocated_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All ad events left-joined to every rule whose range holds their address."""
     return geolocate(read_ad_events(spark, base_dir), load_rules(spark, base_dir))
 
 
@@ -70,6 +72,7 @@ def detail_split(geolocated: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def province_city_counts(rows: DataFrame) -> DataFrame:
+    """Rows per (provincename, cityname), NULL geography included."""
     return rows.groupBy(*AREA_KEYS).agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -94,10 +97,12 @@ def geo_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def area_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eleven funnel measures per (provincename, cityname) over geolocated events."""
     return funnel(geolocated_events(spark, base_dir), AREA_KEYS)
 
 
 def app_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eleven funnel measures per exact (appid, appname) over geolocated events."""
     return funnel(geolocated_events(spark, base_dir), APP_KEYS)
 
 
@@ -107,6 +112,7 @@ def area_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def app_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """App funnel with win and click rates, for apps that had both bids and displays."""
     return funnel_report(funnel(geolocated_events(spark, base_dir), APP_KEYS), APP_KEYS)
 
 
@@ -134,6 +140,7 @@ def detail_latest_per_ip(spark: SparkSession, base_dir: str, table_root: str | N
 
 
 def top_cities_per_province(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` cities with most geolocated events in each province (ties by city name, NULL last)."""
     counts = geo_event_counts(spark, base_dir).where(F.col("provincename").isNotNull())
     ranked = agg.top_n_per_group(counts, ["provincename"],
                                  [F.col("cnt").desc(), F.col("cityname").asc_nulls_last()], n)
@@ -141,6 +148,7 @@ def top_cities_per_province(spark: SparkSession, base_dir: str, n: int = 3) -> D
 
 
 def app_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per exact app id over the raw events (NULL and empty are their own groups)."""
     return agg.count_by_key(read_ad_events(spark, base_dir).select("appid"), "appid")
 
 
@@ -152,10 +160,12 @@ def salted_app_spend(spark: SparkSession, base_dir: str, salts: int = 16) -> Dat
 
 
 def keyword_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of each exact keyword in the comma-separated keyword lists."""
     return agg.word_count(read_ad_events(spark, base_dir), "keywords", ",")
 
 
 def first_ad_events(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` events by request date then session id (NULLs last), with their position."""
     events = read_ad_events(spark, base_dir).select("requestdate", "sessionid", "ip", "appid")
     order = [F.col("requestdate").asc_nulls_last(), F.col("sessionid").asc_nulls_last()]
     top = agg.first_rows(events, n, order)
@@ -238,6 +248,7 @@ def _users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def app_unique_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct non-empty user ids and their rows per app id."""
     return _users(spark, base_dir).groupBy("appid").agg(
         F.count_distinct("userid").alias("users"), F.count(F.lit(1)).alias("events"))
 
@@ -361,6 +372,7 @@ def train_win_model(rows: DataFrame, max_iter: int = 50, reg: float = 0.01):
 
 
 def score_bids(model, rows: DataFrame) -> DataFrame:
+    """Bids with the model's probability that they win."""
     from pyspark.ml.functions import vector_to_array
 
     scored = model.transform(rows)

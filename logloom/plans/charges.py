@@ -51,14 +51,17 @@ def classify_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def charge_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The charge table as bulk-loaded from the CSV extract of ``base_dir``."""
     return classify_csv(read_table(spark, base_dir, "charge_csv_lines"))[0]
 
 
 def load_charge_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of the CSV extract loaded by position into the 57 charge columns."""
     return charge_table(spark, base_dir)
 
 
 def charge_csv_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CSV lines that are not loaded, with ``field_count`` or ``duplicate_key``."""
     return classify_csv(read_table(spark, base_dir, "charge_csv_lines"))[1]
 
 
@@ -88,6 +91,7 @@ def classify_changes(messages: DataFrame) -> DataFrame:
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
+    """Decoded change events that can be applied (known op, key present)."""
     return classify_changes(messages).where(F.col("reason").isNull()).drop("reason")
 
 
@@ -134,6 +138,7 @@ def replicate_charge_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def charge_change_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change messages that cannot be applied, with the reason."""
     return (classify_changes(_messages(spark, base_dir)).where(F.col("reason").isNotNull())
             .select(*POSITION, "op", "reason"))
 
@@ -145,6 +150,7 @@ def charge_offset_ledger_batch(spark: SparkSession, base_dir: str,
 
 
 def offset_ledger(messages: DataFrame, groupid: str) -> DataFrame:
+    """Next offset (largest read + 1) per topic partition for a consumer group."""
     return (messages.groupBy("topic", "partition")
             .agg((F.max("offset") + 1).alias("next_offset"))
             .select("topic", F.lit(groupid).alias("groupid"), "partition", "next_offset"))
@@ -163,6 +169,7 @@ def insert_charges(target: DataFrame, events: DataFrame) -> tuple[DataFrame, Dat
 
 
 def insert_new_charges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loaded table plus the last create of each key not already in it."""
     events = valid_events(_messages(spark, base_dir))
     return insert_charges(charge_table(spark, base_dir), events)[0]
 
@@ -175,6 +182,7 @@ def update_charges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delete_charges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loaded table without the keys named by delete events."""
     events = valid_events(_messages(spark, base_dir))
     keys = events.where(F.col("op") == "d").select(F.col(f"before.{KEY}").alias(KEY))
     return delete_rows(charge_table(spark, base_dir), keys, [KEY])
@@ -226,4 +234,5 @@ def ward_totals(rows: DataFrame) -> DataFrame:
 
 
 def ward_daily_charges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines and fee total per (ward_sn, happen_date) of the replicated table."""
     return ward_totals(replicate_charge_changes(spark, base_dir))

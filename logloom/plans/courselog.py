@@ -75,11 +75,13 @@ def classify_course_lines(lines: DataFrame, zone: str = "+08:00",
 
 
 def course_visits(lines: DataFrame, zone: str = "+08:00", site_prefix: str = SITE_PREFIX) -> DataFrame:
+    """The typed visits of raw course-site lines (rejects left out)."""
     return (classify_course_lines(lines, zone, site_prefix)
             .where(F.col("reason").isNull()).select(*VISIT_COLUMNS))
 
 
 def read_course_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw course-site log lines of ``base_dir``."""
     return read_table(spark, base_dir, "course_lines")
 
 
@@ -99,11 +101,13 @@ def format_course_lines(spark: SparkSession, base_dir: str, zone: str = "+08:00"
 
 def clean_course_visits(spark: SparkSession, base_dir: str, zone: str = "+08:00",
                         site_prefix: str = SITE_PREFIX) -> DataFrame:
+    """Course-site lines as typed content visits."""
     return course_visits(read_course_lines(spark, base_dir), zone, site_prefix)
 
 
 def course_visit_rejects(spark: SparkSession, base_dir: str, zone: str = "+08:00",
                          site_prefix: str = SITE_PREFIX) -> DataFrame:
+    """Course-site lines that give no visit, with the reason."""
     return (classify_course_lines(read_course_lines(spark, base_dir), zone, site_prefix)
             .where(F.col("reason").isNotNull()).select("line", "reason"))
 
@@ -113,6 +117,7 @@ def _content_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_course_content_daily(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most visited contents of each day (ties by type, then id)."""
     counts = (_content_visits(spark, base_dir)
               .groupBy("day", "cmsType", "cmsId").agg(F.count(F.lit(1)).alias("visits")))
     ranked = top_n_per_group(counts, ["day"], [F.col("visits").desc(), F.col("cmsType").asc(),
@@ -121,6 +126,7 @@ def top_course_content_daily(spark: SparkSession, base_dir: str, n: int = 10) ->
 
 
 def course_traffic_by_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits and total traffic per content over the whole log."""
     return (_content_visits(spark, base_dir).groupBy("cmsType", "cmsId")
             .agg(F.count(F.lit(1)).alias("visits"), F.sum("traffic").alias("traffic")))
 

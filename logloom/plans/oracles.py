@@ -10,6 +10,7 @@ from importlib import resources
 
 
 def expected_sql() -> dict[str, str]:
+    """Query name to SQL text, for every ``.sql`` file in ``plans/sql``."""
     folder = resources.files("logloom.plans") / "sql"
     return {entry.name[:-4]: entry.read_text(encoding="utf-8")
             for entry in sorted(folder.iterdir(), key=lambda e: e.name) if entry.name.endswith(".sql")}

@@ -63,6 +63,7 @@ def access_records(messages: DataFrame, zone: str = "+08:00") -> DataFrame:
 
 
 def access_rejects(messages: DataFrame, zone: str = "+08:00") -> DataFrame:
+    """Messages that give no visit record, with the reason."""
     return (classify_access_lines(messages, zone).where(F.col("reason").isNotNull())
             .select(*POSITION, "value", "reason"))
 
@@ -120,10 +121,12 @@ def sessionize(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def parse_access_lines(spark: SparkSession, base_dir: str, zone: str = "+08:00") -> DataFrame:
+    """Access messages (each position once) as visit records with local time and day."""
     return access_records(read_messages(spark, base_dir), zone)
 
 
 def access_line_rejects(spark: SparkSession, base_dir: str, zone: str = "+08:00") -> DataFrame:
+    """Access messages that cannot become visit records, with the reason."""
     return access_rejects(read_messages(spark, base_dir), zone)
 
 
@@ -133,16 +136,19 @@ def access_geo_records(spark: SparkSession, base_dir: str, zone: str = "+08:00")
 
 
 def access_pv_uv_by_province_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views and distinct visitor IPs per day and province of the geolocated records."""
     geo = access_geo_records(spark, base_dir)
     return geo.groupBy("day", "province").agg(F.count(F.lit(1)).alias("pv"),
                                               F.count_distinct("ip").alias("uv"))
 
 
 def access_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visit sessions per ip (a gap over ``gap_minutes`` starts a new one)."""
     return sessionize(parse_access_lines(spark, base_dir), gap_minutes)
 
 
 def top_referers_daily(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent referers of each day (empty and '-' left out)."""
     refs = (parse_access_lines(spark, base_dir)
             .where(~F.col("referer").isin("", "-"))
             .groupBy("day", "referer").agg(F.count(F.lit(1)).alias("hits")))

@@ -104,6 +104,7 @@ EVENT_COLUMNS = [c for c in DETAIL_COLUMNS if c not in GEO_COLUMNS]
 
 
 def read_ad_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ad events table of ``base_dir``."""
     return read_table(spark, base_dir, "ad_events")
 
 

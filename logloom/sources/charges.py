@@ -53,6 +53,7 @@ def _clean_field(f: Column) -> Column:
 
 
 def fields_to_row(fields: Column) -> list[Column]:
+    """The 57 charge columns from a parsed field array, by position."""
     return [F.get(fields, i).alias(c) for i, c in enumerate(CHARGE_COLUMNS)]
 
 

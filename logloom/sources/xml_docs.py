@@ -81,4 +81,5 @@ def malformed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def is_blank(text: str | None) -> bool:
+    """True for missing text or text of XML white space only."""
     return text is None or text.strip(XML_WHITESPACE) == ""

@@ -91,6 +91,7 @@ def merge_ledger(current: DataFrame, batch_ledger: DataFrame) -> DataFrame:
 
 
 def merge_counts(current: DataFrame, batch_counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Add a batch's counts to the stored counts per key."""
     return current.unionByName(batch_counts).groupBy(*keys).agg(F.sum(value).alias(value))
 
 
@@ -209,6 +210,7 @@ def stream_access_geo(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def access_offset_ledger(spark: SparkSession, base_dir: str, groupid: str = "access-geo") -> DataFrame:
+    """The stream's offset ledger after consuming the whole topic."""
     return _run(spark, base_dir, groupid).ledger(spark)
 
 

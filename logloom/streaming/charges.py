@@ -107,6 +107,7 @@ def merge_totals(totals: DataFrame, new_state: DataFrame, before: DataFrame, aft
 
 def charge_batch_handler(spark: SparkSession, store: ChargeStore, checkpoint: str,
                          groupid: str = "charge-replica"):
+    """The ``foreachBatch`` function of the change stream: one merge and one commit per batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(checkpoint, batch_id)
         path = begin_version(spark, store.root, tag)
@@ -182,6 +183,7 @@ def replicate_charge_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def charge_offset_ledger(spark: SparkSession, base_dir: str, groupid: str = "charge-replica") -> DataFrame:
+    """The change stream's offset ledger after applying the whole topic."""
     return _run(spark, base_dir, groupid).ledger(spark)
 
 

@@ -35,11 +35,13 @@ def funnel_partials(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def add_partials(current: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Add a batch's funnel partials to the stored ones per group."""
     return (current.unionByName(batch).groupBy(*keys)
             .agg(*[F.sum(m).alias(m) for m in STORED_MEASURES]))
 
 
 def report_from_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """The area report (rates and filter) from stored funnel partials."""
     spend = [(F.col(f"{m}_raw") / MONEY_UNIT).alias(m) for m in RAW_SPEND]
     return funnel_report(partials.select(*keys, *COUNT_MEASURES, *spend), keys)
 
@@ -72,6 +74,7 @@ def run_area_report_stream(spark: SparkSession, events_source: str, events_schem
 
 
 def geolocate_with_plan(events: DataFrame, ranges: DataFrame, plan) -> DataFrame:
+    """Left range join of events to rules with a block plan made once for the stream."""
     points = events.withColumn("ip_long", ip_to_long("ip"))
     named = ranges.select("start_ip", "end_ip", F.col("province").alias("provincename"),
                           F.col("city").alias("cityname"), "isp")

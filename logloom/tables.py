@@ -30,6 +30,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, hpath, _ = _fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -77,6 +78,7 @@ def _version_path(root: str, version: int) -> str:
 
 
 def committed_tag(spark: SparkSession, root: str, version: int) -> str:
+    """The tag written with a committed version."""
     return _read_text(spark, f"{_version_path(root, version)}/{_COMMIT}")
 
 
