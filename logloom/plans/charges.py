@@ -99,20 +99,25 @@ def change_effects(events: DataFrame) -> DataFrame:
     """What each event does to which key: ``(key, ORDER..., deleted, row)``.
 
     c/u/r upsert their after-image; d deletes its before key; an update whose before key differs
-    from its after key also deletes the before key.
+    from its after key also deletes the before key. All effects come from one pass over the events
+    (an array of one or two effects per event, exploded), so the envelopes are decoded once.
     """
-    order = [F.col(c) for c in ORDER]
-    upserts = events.where(F.col("op").isin(*UPSERT_OPS)).select(
-        F.col(f"after.{KEY}").alias("key"), *order, F.lit(False).alias("deleted"),
-        F.col("after").alias("row"))
-    deletes = events.where(F.col("op") == "d").select(
-        F.col(f"before.{KEY}").alias("key"), *order, F.lit(True).alias("deleted"),
-        F.lit(None).cast(events.schema["after"].dataType).alias("row"))
-    moved = events.where((F.col("op") == "u") & F.col(f"before.{KEY}").isNotNull()
-                         & (F.col(f"before.{KEY}") != F.col(f"after.{KEY}"))).select(
-        F.col(f"before.{KEY}").alias("key"), *order, F.lit(True).alias("deleted"),
-        F.lit(None).cast(events.schema["after"].dataType).alias("row"))
-    return upserts.unionByName(deletes).unionByName(moved)
+    row_type = events.schema["after"].dataType
+    op = F.col("op")
+    before_key, after_key = F.col(f"before.{KEY}"), F.col(f"after.{KEY}")
+
+    def effect(key, deleted: bool, row):
+        return F.struct(key.alias("key"), F.lit(deleted).alias("deleted"), row.cast(row_type).alias("row"))
+
+    upsert = effect(after_key, False, F.col("after"))
+    delete = effect(before_key, True, F.lit(None))
+    moved = op.eqNullSafe("u") & before_key.isNotNull() & (before_key != after_key)
+    effects = (F.when(moved, F.array(upsert, delete))
+               .when(op.isin(*UPSERT_OPS), F.array(upsert))
+               .when(op == "d", F.array(delete)))
+    exploded = events.select(*[F.col(c) for c in ORDER], F.explode(effects).alias("e"))
+    return exploded.select(F.col("e.key").alias("key"), *[F.col(c) for c in ORDER],
+                           F.col("e.deleted").alias("deleted"), F.col("e.row").alias("row"))
 
 
 def apply_changes(target: DataFrame, effects: DataFrame) -> DataFrame:
