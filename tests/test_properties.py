@@ -1,13 +1,18 @@
-"""Hypothesis properties: sessions and JVM-style splitting against plain-Python models."""
+"""Hypothesis properties: sessions, JVM-style splitting, CSV fields and log times against
+plain-Python models."""
 
+import csv
 import datetime
+import io
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logloom.functions.text import split_jvm
+from logloom.functions.times import MONTHS, bracket_time_text
 from logloom.plans.weblog import sessionize
+from logloom.sources.charges import parse_csv_lines
 
 
 def java_split(text: str, sep: str) -> list[str]:
@@ -52,3 +57,41 @@ def test_sessions_match_brute_force(spark, events):
               for ip, s, url in events]
     df = spark.createDataFrame(visits, "ip string, url string, time string")
     assert sorted(tuple(r) for r in sessionize(df).collect()) == brute_sessions(visits, 1800)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(st.text(alphabet='ab ,"x', max_size=6), min_size=1, max_size=6), min_size=1, max_size=12))
+def test_csv_fields_match_python_csv(spark, records):
+    lines = []
+    for rec in records:
+        buf = io.StringIO()
+        csv.writer(buf).writerow(rec)
+        lines.append(buf.getvalue().rstrip("\r\n"))
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = {r["line"]: r["fields"] for r in parse_csv_lines(df).collect()}
+    for line in lines:
+        if not line.strip():
+            assert line not in got
+            continue
+        expected = [None if v == "" else v for v in next(csv.reader(io.StringIO(line)))]
+        assert got[line] == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 31), st.integers(1, 12), st.integers(1990, 2030), st.integers(0, 23),
+                          st.integers(0, 59), st.integers(0, 59), st.integers(-12, 14)), min_size=1, max_size=20))
+def test_bracket_time_matches_datetime(spark, parts):
+    texts, expected = [], []
+    for d, mo, y, h, mi, s, off in parts:
+        text = f"[{d:02d}/{MONTHS[(mo - 1) * 3:mo * 3]}/{y}:{h:02d}:{mi:02d}:{s:02d} {'+' if off >= 0 else '-'}{abs(off):02d}00]"
+        texts.append(text)
+        try:
+            wall = datetime.datetime(y, mo, d, h, mi, s)
+        except ValueError:
+            expected.append(None)
+            continue
+        at8 = wall - datetime.timedelta(hours=off) + datetime.timedelta(hours=8)
+        expected.append(at8.strftime("%Y-%m-%d %H:%M:%S"))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["v"] for r in df.select("i", bracket_time_text(F.col("t")).alias("v")).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
