@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import split_jvm
 from logloom.functions.times import MONTHS, bracket_time_text
+from logloom.operators.funnel import funnel
+from logloom.operators.keyed import upsert_rows
 from logloom.plans.weblog import sessionize
 from logloom.sources.charges import parse_csv_lines
 
@@ -95,3 +97,73 @@ def test_bracket_time_matches_datetime(spark, parts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r["i"]: r["v"] for r in df.select("i", bracket_time_text(F.col("t")).alias("v")).collect()}
     assert [got[i] for i in range(len(texts))] == expected
+
+
+FUNNEL_FIELDS = ("requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin",
+                 "adplatformproviderid", "adorderid")
+
+
+def funnel_model(rows):
+    def eq(v, x):
+        return v is not None and v == x
+
+    def ge(v, x):
+        return v is not None and v >= x
+
+    out = {}
+    for g, mode, node, eff, bill, bid, win, prov, order, price, pay in rows:
+        m = out.setdefault(g, {k: 0 for k in ("origin_request", "valid_request", "ad_request", "bid_cnt",
+                                                "bid_success_cnt", "ad_display_cnt", "ad_click_cnt",
+                                                "medium_display_cnt", "medium_click_cnt")} | {"c": 0.0, "p": 0.0})
+        billed = eq(eff, 1) and eq(bill, 1)
+        auction = billed and ge(prov, 100000)
+        m["origin_request"] += eq(mode, 1) and ge(node, 1)
+        m["valid_request"] += eq(mode, 1) and ge(node, 2)
+        m["ad_request"] += eq(mode, 1) and eq(node, 3)
+        m["bid_cnt"] += auction and eq(bid, 1) and order is not None and order != 0
+        m["bid_success_cnt"] += auction and eq(win, 1)
+        m["ad_display_cnt"] += eq(mode, 2) and eq(eff, 1)
+        m["ad_click_cnt"] += eq(mode, 3) and eq(node, 1)
+        m["medium_display_cnt"] += eq(mode, 2) and billed
+        m["medium_click_cnt"] += eq(mode, 3) and billed
+        if auction and eq(win, 1) and ge(order, 20001):
+            m["c"] += price or 0.0
+            m["p"] += pay or 0.0
+    return out
+
+
+small = st.one_of(st.none(), st.integers(0, 3))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["g1", "g2"]), small, small, small, small, small, small,
+                          st.one_of(st.none(), st.sampled_from([99999, 100000, 100001])),
+                          st.one_of(st.none(), st.sampled_from([0, 20000, 20001])),
+                          st.one_of(st.none(), st.integers(0, 9000).map(float)),
+                          st.one_of(st.none(), st.integers(0, 9000).map(float))), min_size=1, max_size=40))
+def test_funnel_matches_model(spark, rows):
+    schema = "g string, " + ", ".join(f"{c} bigint" for c in FUNNEL_FIELDS) + ", winprice double, adpayment double"
+    got = {r["g"]: r.asDict() for r in funnel(spark.createDataFrame(rows, schema), ["g"]).collect()}
+    model = funnel_model(rows)
+    assert got.keys() == model.keys()
+    for g, m in model.items():
+        for k, v in m.items():
+            if k in ("c", "p"):
+                continue
+            assert got[g][k] == v, (g, k)
+        assert abs(got[g]["ad_consumption"] - m["c"] / 1000) < 1e-9
+        assert abs(got[g]["ad_cost"] - m["p"] / 1000) < 1e-9
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 100)), max_size=10, unique_by=lambda t: t[0]),
+       st.lists(st.tuples(st.integers(0, 9), st.integers(0, 100)), max_size=15))
+def test_upsert_matches_dict_model(spark, target, rows):
+    t = spark.createDataFrame(target, "k int, v int")
+    r = spark.createDataFrame(rows, "k int, v int")
+    latest = {}
+    for k, v in rows:
+        latest[k] = max(v, latest.get(k, v))
+    expected = dict(target) | latest
+    got = {row["k"]: row["v"] for row in upsert_rows(t, r, ["k"], ["v"]).collect()}
+    assert got == expected
