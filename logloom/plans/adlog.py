@@ -310,7 +310,7 @@ def rtb_province_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bid_requests_features(events: DataFrame) -> DataFrame:
-    """Auction bids (the rows a win can follow) with numeric features for the win model."""
+    """Auction bids (the rows a win can follow) whose outcome is known: the win model's rows."""
     cond = funnel_conditions()["bid_cnt"]
     return events.where(cond & F.col("iswin").isNotNull())
 
