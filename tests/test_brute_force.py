@@ -82,3 +82,16 @@ def test_identity_clusters_equal_union_find_on_events(spark, sf001):
     expected = {n: min(group) for group in members.values() for n in group}
     got = {f"{r['id_type']}:{r['id_value']}": r["cluster"] for r in adlog.device_identity_clusters(spark, sf001).collect()}
     assert got == expected
+
+
+def test_region_rejects_are_the_unparseable_bodies(spark, sf001):
+    docs = duckdb.sql(f"SELECT doc_id, body FROM '{sf001}/region_docs.parquet'").fetchall()
+    expected = []
+    for doc_id, body in docs:
+        try:
+            if not isinstance(json.loads(body), dict):
+                expected.append(doc_id)
+        except (json.JSONDecodeError, TypeError):
+            expected.append(doc_id)
+    got = sorted(r["doc_id"] for r in documents.region_rejects(spark, sf001).collect())
+    assert got == sorted(expected) and got
