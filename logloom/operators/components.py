@@ -8,6 +8,10 @@ component size, and at the fixed point every component is a star around its smal
 Nodes are compared as values (strings compare by code point), so the component label is the
 smallest node of the component. Every round's edges are checkpointed to the shared checkpoint
 folder, which cuts the lineage and lets a lost executor recompute only the last round.
+
+One node may have a large share of all edges, such as an identifier that many devices share. The
+few nodes with more than ``HUB_EDGES`` edges get their neighbourhood's minimum from a broadcast
+table, so their edges stay where they are; only the edges of the others are shuffled by node.
 """
 
 from __future__ import annotations
@@ -15,7 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+from logloom.session import shared_dir
+
+#: A node with more edges than this is joined by broadcast. For n edges there are at most
+#: n / HUB_EDGES such nodes, so the table stays small: 20,000 rows for ten billion edges.
+HUB_EDGES = 500_000
 
 
 def _adjacent(edges: DataFrame) -> DataFrame:
@@ -23,44 +31,53 @@ def _adjacent(edges: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))))
 
 
-def large_star(edges: DataFrame) -> DataFrame:
+def _with_smallest(pairs: DataFrame, hub_edges: int) -> tuple[DataFrame, DataFrame]:
+    """``pairs`` (u, v) with ``m``, the smallest of u's neighbours, and the table of u and m."""
+    smallest = pairs.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    hubs = smallest.where(F.col("n") > hub_edges).select("u", F.col("m").alias("hub_m"))
+    marked = pairs.join(F.broadcast(hubs), "u", "left")
+    at_hub = marked.where("hub_m is not null").select("u", "v", F.col("hub_m").alias("m"))
+    others = marked.where("hub_m is null").select("u", "v").join(smallest.select("u", "m"), "u")
+    return at_hub.unionByName(others), smallest.select("u", "m")
+
+
+def large_star(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
     """Connect every larger neighbour of ``u`` to the smallest node of ``u``'s neighbourhood."""
-    adj = _adjacent(edges)
-    smallest = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (adj.join(smallest, "u").where(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct())
+    adj, _ = _with_smallest(_adjacent(edges), hub_edges)
+    return (adj.where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("src"), F.least("m", "u").alias("dst")).distinct())
 
 
-def small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
     """Connect ``u`` and its smaller neighbours to the smallest of them."""
     oriented = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = oriented.join(smallest, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    centre = smallest.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return spokes.unionByName(centre).where(F.col("src") != F.col("dst")).distinct()
+    spokes, smallest = _with_smallest(oriented, hub_edges)
+    return (spokes.select(F.col("v").alias("src"), F.col("m").alias("dst"))
+            .unionByName(smallest.select(F.col("u").alias("src"), F.col("m").alias("dst")))
+            .where(F.col("src") != F.col("dst")).distinct())
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _fingerprint(edges: DataFrame) -> tuple:
+    """The number of edges and a sum of their hashes, which tell whether a round changed anything."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
+                         hub_edges: int = HUB_EDGES) -> DataFrame:
     """``node, component`` for every node in ``edges`` (columns ``src, dst``) and ``nodes``.
 
     The component is the smallest node of the node's component; a node without edges is its own.
     """
+    shared_dir(edges.sparkSession)
     current = (edges.where(F.col("src") != F.col("dst"))
-               .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+               .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
                .distinct().checkpoint())
-    for _ in range(MAX_ROUNDS):
-        nxt = small_star(large_star(current)).checkpoint()
-        if _same(nxt, current):
-            break
-        current = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
-    labels = (_adjacent(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
-              .select(F.col("u").alias("node"), "component"))
+    before, now = None, _fingerprint(current)
+    while now != before:
+        current = small_star(large_star(current, hub_edges), hub_edges).checkpoint()
+        before, now = now, _fingerprint(current)
+    labels = current.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+        current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct())
     if nodes is None:
         return labels
     alone = nodes.select(F.col("node")).distinct().join(labels, "node", "left_anti")
