@@ -27,8 +27,8 @@ def ids_of(tokenizer, text):
 def test_segments_give_the_tokenizers_ids(tokenizer):
     encoder = SegmentTokenizer(tokenizer, cached=3)
     for _ in range(2):
-        found = encoder.encode(TEXTS)
-        assert [list(memoryview(f).cast("I")) for f in found] == [ids_of(tokenizer, t) for t in TEXTS]
+        for text in TEXTS:
+            assert list(memoryview(encoder.encode(text)).cast("I")) == ids_of(tokenizer, text)
 
 
 def test_best_fit_and_topping_up():
