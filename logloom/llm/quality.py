@@ -28,7 +28,7 @@ STEPS = 3
 CORE = 0.75
 #: The largest distance that is kept. Texts are far from normally distributed, so it is well beyond the
 #: usual limit for outliers; of the labelled texts, it keeps the good ones.
-MAX_DISTANCE = 10.5
+MAX_DISTANCE = 6.0
 #: Sources with fewer texts are pooled by language, and what is still fewer across languages.
 MIN_GROUP = 200
 
@@ -165,10 +165,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     # All groups but the pool over everything are large enough.
     few = usable.groupBy("grp").agg(F.count("*").alias("n")).where(F.col("n") < min_group).select("grp")
     estimates = robust_estimates(usable.join(F.broadcast(few), "grp", "left_anti"))
-    # Scaled so that the median is that of normal vectors; a group of all but equal texts isn't stretched.
+    # Scaled down if the median lies beyond that of normal vectors, never up.
     p = len(FEATURES)
     usual = p * (1 - 2 / (9 * p)) ** 3
-    distance = F.sqrt(_squared_distance() / F.greatest(F.col("median") / usual, F.lit(0.25)))
+    distance = F.sqrt(_squared_distance() / F.greatest(F.col("median") / usual, F.lit(1.0)))
     near = F.coalesce(F.col("distance") <= max_distance, F.lit(True))
     return placed.join(broadcast_if_small(estimates), "grp", "left").withColumn("distance", distance).select(
         *stats.columns, "distance", (~F.col("base_failed") & near).alias("kept"))

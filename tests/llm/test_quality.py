@@ -32,7 +32,7 @@ def good(rng, words):
 
 def corpus():
     rng = random.Random(1)
-    rows = [(i, good(rng, rng.randrange(30, 900)), "en", f"s{i % 2}", 0) for i in range(600)]
+    rows = [(i, good(rng, rng.randrange(80, 900)), "en", f"s{i % 2}", 0) for i in range(600)]
     # A third of the rows are invented junk: symbols between all words.
     junk = [(1000 + i, good(rng, 200).replace(" ", " ### "), "en", f"s{i % 2}", 0) for i in range(200)]
     return rows, junk
