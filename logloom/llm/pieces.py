@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import codecs
 import re
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -46,7 +47,7 @@ class PieceEncoder:
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.finder = ahocorasick.Automaton()
         for piece in self.ids:
-            self.finder.add_word(piece, piece)
+            self.finder.add_word(piece, (len(piece) - 1, piece))
         self.finder.make_automaton()
         self.texts = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         self.texts[model.unk_id()] = " ⁇ ".encode()
@@ -72,53 +73,56 @@ class PieceEncoder:
 
     def compatible(self, left: str, right: str) -> bool:
         """Whether two neighbouring pieces stay apart when their text is merged anew."""
-        found = self.pairs.get((left, right))
-        if found is None:
-            if len(self.pairs) > self.cached:
-                self.pairs.clear()
-            found = self.pairs[left, right] = self.merge(left + right) == [left, right]
+        if len(self.pairs) > self.cached:
+            self.pairs.clear()
+        found = self.pairs[left, right] = self.merge(left + right) == [left, right]
         return found
 
     def prefix(self, piece: str) -> str | None:
         """The next shorter piece that ``piece`` begins with; a single character always counts as one."""
-        if piece not in self.shorter:
+        found = self.shorter.get(piece, piece)
+        if found is piece:
             lengths = (n for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.ids)
-            self.shorter[piece] = piece[:next(lengths, 0)] or None
-        return self.shorter[piece]
+            found = self.shorter[piece] = piece[:next(lengths, 0)] or None
+        return found
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text."""
+        if not text:
+            return []
         longest = list(text)
-        for end, piece in self.finder.iter(text):
-            longest[end - len(piece) + 1] = piece  # later matches at a position are longer
-        failed = bytearray(len(text) // 8 + 1)
-        pieces, at = [], 0
-        piece = longest[0] if text else None
-        while piece:
+        for end, (back, piece) in self.finder.iter(text):
+            longest[end - back] = piece  # later matches at a position are longer
+        pairs, size = self.pairs, len(text)
+        failed = 0  # bit i: no encoding goes on from position i
+        pieces, at, piece = [""], 0, longest[0]
+        while True:
             end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not pieces or self.compatible(pieces[-1], piece)):
+            before = pieces[-1]
+            if not failed >> end & 1 and (not before or (
+                    known if (known := pairs.get((before, piece))) is not None else self.compatible(before, piece))):
                 pieces.append(piece)
-                at = end
-                piece = longest[at] if at < len(text) else None
+                if end == size:
+                    return pieces[1:]
+                at, piece = end, longest[end]
             elif (shorter := self.prefix(piece)) is not None:
                 piece = shorter
             else:
-                failed[at >> 3] |= 1 << (at & 7)
+                failed |= 1 << at
                 piece = pieces.pop()
                 at -= len(piece)
-        return pieces
 
     def part_ids(self, part: str) -> bytes:
         """The ids of a part of a text as 32-bit integers; characters without a piece become bytes."""
-        ids: list[int] = []
-        for piece in self.split(part):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            elif self.bytes:
-                ids += [self.bytes[b] for b in piece.encode()]
-            else:
-                ids.append(self.model.unk_id())
-        return np.array(ids, np.int32).tobytes()
+        pieces = self.split(part)
+        ids = [*map(self.ids.get, pieces)]
+        if None in ids:
+            ids = [i for piece in pieces for i in ((self.ids[piece],) if piece in self.ids else self.missing(piece))]
+        return array("i", ids).tobytes()
+
+    def missing(self, character: str) -> list[int]:
+        """The ids of a character that is no piece."""
+        return [self.bytes[b] for b in character.encode()] if self.bytes else [self.model.unk_id()]
 
     def segment_ids(self, segment: str) -> bytes:
         """The ids of a part between two spaces, from its words' remembered ids."""

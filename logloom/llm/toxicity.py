@@ -10,6 +10,7 @@ weighs the sums.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -25,13 +26,15 @@ HELD_OUT_FOLD = 2
 THRESHOLD = 0.3
 #: The model is fitted on at most so many labelled texts, those with the smallest hashes of their ids.
 TRAINING_TEXTS = 20_000
-#: An entry occurs in at least so many toxic texts, at least so many times as often as in clean ones.
-MIN_TEXTS = 5
+#: An entry occurs in toxic texts at least so many times as often as in clean ones, and there after at
+#: least so many different words. That leaves out words that only a few copied texts have.
 MIN_RATIO = 20
+MIN_CONTEXTS = 5
 MIN_LETTERS = 4
-MAX_ENTRIES = 2000
-#: Letters that an entry needs for one and for two edits.
-ONE_EDIT, TWO_EDITS = 5, 9
+MAX_ENTRIES = 500
+#: Letters from which on an entry also matches with one edit.
+EDIT_LETTERS = 5
+MAX_STATES = 50_000
 
 WINDOW = 8
 QUOTES = frozenset("\"“”„«»‹›")
@@ -44,71 +47,84 @@ _KNOWN = 300_000
 
 
 class Lexicon:
-    """Entries as a trie. Each is a word's beginning, or a whole word if it ends with ``$``."""
+    """Entries as a trie. Each is a word's beginning, or a whole word if it ends with ``$``.
+
+    The automaton's states are the trie's nodes that a word so far may stand for, each with the fewest
+    edits. They are worked out when a word first leads to them.
+    """
 
     def __init__(self, entries: list[str]):
         self.children: list[dict[str, int]] = [{}]
         self.entry: list[str | None] = [None]
-        self.edits: list[int] = [0]  # the most edits that an entry below the node allows
+        self.edits = [0]  # 1 if an entry below the node is long enough to be misspelt
         for entry in entries:
-            letters = entry.rstrip("$")
-            allowed, node = (len(letters) >= ONE_EDIT) + (len(letters) >= TWO_EDITS), 0
+            letters, node = entry.rstrip("$"), 0
+            path = [0]
             for c in letters:
-                self.edits[node] = max(self.edits[node], allowed)
                 if c not in self.children[node]:
                     self.children[node][c] = len(self.children)
                     self.children.append({})
                     self.entry.append(None)
                     self.edits.append(0)
-                node = self.children[node][c]
-            self.edits[node] = max(self.edits[node], allowed)
-            self.entry[node] = entry
-        self.steps: dict[tuple[frozenset, str], frozenset] = {}
-        self.start = self._close({(0, 0)})
+                path.append(node := self.children[node][c])
+            if self.entry[node] is None or entry == letters:
+                self.entry[node] = entry
+            for node in path if len(letters) >= EDIT_LETTERS else ():
+                self.edits[node] = 1
         self.known: dict[str, int | None] = {}
-
-    def _close(self, states: set[tuple[int, int]]) -> frozenset:
-        """Adds the states that leaving out letters leads to; keeps the fewest edits for each node."""
+        self._restart()
+
+    def _restart(self) -> None:
+        self.ids: dict[frozenset, int] = {}
+        self.moves: list[dict[str, int]] = []
+        self.begun: list[bool] = []
+        self.ended: list[int | None] = []
+        self.nodes: list[frozenset] = []
+        self._state({(0, 0)})
+
+    def _state(self, reached: set[tuple[int, int]]) -> int:
+        """The number of the state that holds these nodes and all that left-out letters lead to."""
         best: dict[int, int] = {}
-        todo = list(states)
+        todo = list(reached)
         while todo:
             node, edits = todo.pop()
-            if edits > self.edits[node] or best.get(node, 9) <= edits:
-                continue
-            best[node] = edits
-            todo += [(child, edits + 1) for child in self.children[node].values()]
-        return frozenset(best.items())
-
-    def _step(self, states: frozenset, letter: str) -> frozenset:
-        """The automaton's next state: all trie nodes that the word so far may stand for."""
-        found = self.steps.get((states, letter))
-        if found is None:
-            reached = set()
-            for node, edits in states:
-                reached.add((node, edits + 1))
-                reached.update((child, edits + (c != letter)) for c, child in self.children[node].items())
-            if len(self.steps) > _KNOWN:
-                self.steps.clear()
-            found = self.steps[states, letter] = self._close(reached)
-        return found
-
-    def _accepted(self, states: frozenset, ended: bool) -> int | None:
-        return min((edits for node, edits in states
-                    if (entry := self.entry[node]) and (ended or edits == 0 and entry[-1] != "$")), default=None)
+            if edits <= self.edits[node] and edits < best.get(node, 9):
+                best[node] = edits
+                todo += [(child, edits + 1) for child in self.children[node].values()]
+        nodes = frozenset(best.items())
+        if not nodes:
+            return -1
+        if nodes not in self.ids:
+            self.ids[nodes] = len(self.nodes)
+            self.nodes.append(nodes)
+            self.moves.append({})
+            entries = [(edits, entry) for node, edits in nodes if (entry := self.entry[node])
+                       and (edits == 0 or len(entry.rstrip("$")) >= EDIT_LETTERS)]
+            self.begun.append(any(edits == 0 and entry[-1] != "$" for edits, entry in entries))
+            self.ended.append(min((edits for edits, _ in entries), default=None))
+        return self.ids[nodes]
 
     def match(self, word: str) -> int | None:
         """The fewest edits between the word and an entry, None without a match.
 
         The beginnings among the entries match longer words as well, but only as they are written.
         """
-        states = self.start
-        for letter in word:
-            states = self._step(states, letter)
-            if not states:
+        if len(self.nodes) > MAX_STATES:
+            self._restart()
+        state = 0
+        for c in word:
+            to = self.moves[state].get(c)
+            if to is None:
+                reached = {(node, edits + 1) for node, edits in self.nodes[state]}
+                reached.update((child, edits + (c != letter)) for node, edits in self.nodes[state]
+                               for letter, child in self.children[node].items())
+                to = self.moves[state][c] = self._state(reached)
+            if to < 0:
                 return None
-            if self._accepted(states, ended=False) == 0:
+            if self.begun[to]:
                 return 0
-        return self._accepted(states, ended=True)
+            state = to
+        return self.ended[state]
 
     def features(self, text: str) -> list[float]:
         """The sums of ``FEATURES`` over a text's matches."""
@@ -141,22 +157,33 @@ class Lexicon:
 
 
 def _beginnings(texts: DataFrame) -> DataFrame:
-    """``entry, toxic, clean``: in how many texts words begin with it, or are it if it ends with ``$``."""
+    """``entry, toxic, clean, contexts``: in how many texts words begin with it, or are it if it ends with
+    ``$``, and after how many different words (up to 64) in toxic ones."""
     def count(batches):
-        counts = {0: Counter(), 1: Counter()}
-        for batch in slices(batches):
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = {w for w in _TOKEN.findall((text or "").lower()) if len(w) >= MIN_LETTERS}
-                found = {w[:n] for w in words for n in range(MIN_LETTERS, min(len(w), 24) + 1)}
-                counts[toxic].update(found)
-                counts[toxic].update(w + "$" for w in words)
-        entries = list(counts[0].keys() | counts[1].keys())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(entries, pa.string()), *(pa.array([counts[t][e] for e in entries], pa.int64()) for t in (1, 0))],
-            names=["entry", "toxic", "clean"])
-
-    counted = texts.select("text", "toxic").mapInArrow(count, "entry string, toxic bigint, clean bigint")
-    return counted.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        for batch in slices(batches, 500):
+            toxic, clean, contexts = Counter(), Counter(), Counter()
+            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found: dict[str, int] = {}
+                before = ""
+                for word in _TOKEN.findall((text or "").lower()):
+                    place = 1 << zlib.crc32(before.encode()) % 63
+                    before = word
+                    if len(word) >= MIN_LETTERS:
+                        for entry in (*(word[:n] for n in range(MIN_LETTERS, min(len(word), 16) + 1)), word + "$"):
+                            found[entry] = found.get(entry, 0) | place
+                (toxic if label else clean).update(found.keys())
+                if label:
+                    for entry, places in found.items():
+                        contexts[entry] |= places
+            entries = list(toxic.keys() | clean.keys())
+            yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), *(
+                pa.array([counts[e] for e in entries], pa.int64()) for counts in (toxic, clean, contexts))],
+                names=["entry", "toxic", "clean", "places"])
+
+    counted = texts.select("text", "toxic").mapInArrow(
+        count, "entry string, toxic bigint, clean bigint, places bigint")
+    return counted.groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
+                                        F.bit_count(F.bit_or("places")).alias("contexts"))
 
 
 def learn_lexicon(texts: DataFrame) -> list[str]:
@@ -167,7 +194,7 @@ def learn_lexicon(texts: DataFrame) -> list[str]:
     sizes = texts.agg(F.sum("toxic"), F.count("*")).first()
     toxic, clean = sizes[0] or 0, sizes[1] - (sizes[0] or 0)
     ratio = F.col("toxic") * (clean + 1) / ((F.col("clean") + 0.5) * (toxic + 1))
-    rows = (_beginnings(texts).where((F.col("toxic") >= MIN_TEXTS) & (ratio >= MIN_RATIO))
+    rows = (_beginnings(texts).where((F.col("contexts") >= MIN_CONTEXTS) & (ratio >= MIN_RATIO))
             .orderBy(F.desc("toxic"), F.length("entry"), "entry").limit(20 * MAX_ENTRIES).collect())
     found = {r.entry: r.toxic for r in rows}
     chosen: dict[str, None] = {}
