@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -188,6 +188,20 @@ def fit_pieces(words: DataFrame, model: str, steps: int = FITTING_STEPS) -> Piec
     return Pieces(names, logp)
 
 
+def _level() -> Column:
+    """A word's frequency on a logarithmic scale of a few hundred levels."""
+    return F.floor(8 * F.log2("total"))
+
+
+def _frequent_level(words: DataFrame, most: int) -> int:
+    """The level above which there are at most ``most`` words."""
+    for level, n in words.groupBy(_level().alias("level")).count().orderBy(F.desc("level")).collect():
+        most -= n
+        if most < 0:
+            return level
+    return -1
+
+
 def score_texts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text",
                 frequent_words: int = FREQUENT_WORDS, steps: int = FITTING_STEPS) -> DataFrame:
     """For each row: ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
@@ -215,7 +229,7 @@ def score_texts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: s
 
     scored = stored(words.mapInArrow(score_words, "word binary, trained bigint, total bigint, lm double")
                     .select(F.xxhash64("word").alias("key"), "*"), "scored-words")
-    frequent = scored.orderBy(F.desc("total"), "word").limit(frequent_words).select("word", "trained", "lm").toPandas()
+    frequent = scored.where(_level() > _frequent_level(scored, frequent_words)).select("word", "trained", "lm").toPandas()
     trained = frequent["trained"].to_numpy()
     sent = spark.sparkContext.broadcast((
         [bytes(word) for word in frequent["word"]], np.log10(trained + 0.5), trained > 0, frequent["lm"].to_numpy()))
