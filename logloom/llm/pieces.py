@@ -13,6 +13,7 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -25,7 +26,7 @@ from logloom.llm.common import read_corpus, slices
 from logloom.llm.packing import tokenizer_file
 
 SPACE = "▁"  # stands for a space inside pieces
-CACHED = 400_000
+CACHED = 700_000
 
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -158,6 +159,12 @@ class PieceEncoder:
         return text[1:] if first in self.spaced else text
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> PieceEncoder:
+    """The encoder of this Python process: Spark reuses workers, and with them the words they know."""
+    return PieceEncoder(path)
+
+
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each row: ``doc_id, ids`` (array of int) and ``decoded``, the text that the ids decode to.
 
@@ -166,7 +173,7 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     Other columns are ignored.
     """
     def run(batches):
-        encoder = PieceEncoder(model)
+        encoder = _encoder(model)
         for batch in slices(batches, 200):
             ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
