@@ -18,7 +18,7 @@ from logloom.functions.text import ColumnOrName, _col
 MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 
 # [dd/MMM/yyyy:HH:mm:ss Z], e.g. [10/Nov/2016:00:01:02 +0800]
-BRACKET_TIME = r"^\[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})\]$"
+BRACKET_TIME = r"^\[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])([01]\d|2[0-3])([0-5]\d)\]$"
 
 # yyyy-MM-dd HH:mm:ss with an optional fraction, or yyyy/MM/dd HH:mm:ss
 DASH_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(\.\d+)?$"

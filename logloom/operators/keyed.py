@@ -35,10 +35,15 @@ def upsert_rows(target: DataFrame, rows: DataFrame, key: list[str],
                 order: list[str | Column] | None = None) -> DataFrame:
     """Write ``rows`` into a primary-key table: incoming rows replace stored rows with the same key.
 
-    When several incoming rows share a key, the greatest by ``order`` wins (``order`` is required
-    then, so the outcome never depends on row order).
+    With ``order``, the greatest row by it wins among incoming and stored rows alike, so loading an
+    older batch later changes nothing; of equals, the incoming one wins. Without, ``rows`` must hold one
+    row per key.
     """
-    incoming = latest_per_key(rows, key, order) if order else rows
+    if order:
+        both = (target.withColumn(_PRIORITY, F.lit(0))
+                .unionByName(rows.select(*target.columns).withColumn(_PRIORITY, F.lit(1))))
+        return latest_per_key(both, key, [*order, _PRIORITY]).select(*target.columns)
+    incoming = rows
     kept = target.join(incoming.select(*key), on=key, how="left_anti").select(*target.columns)
     return kept.unionByName(incoming.select(*target.columns))
 

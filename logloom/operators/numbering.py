@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.session import shared_dir
+
 _PART = "__part"
 _LOCAL = "__local"
 
@@ -21,6 +23,7 @@ def with_position(df: DataFrame, order: list[str], name: str = "pos",
     """Add ``name``: the row's 0-based position when sorted by ``order`` (ties broken arbitrarily
     but consistently, so ``order`` should be unique)."""
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
     local = ranged.withColumn(

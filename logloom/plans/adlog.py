@@ -7,6 +7,7 @@ Every public job takes ``(spark, base_dir)`` where ``base_dir`` holds ``ad_event
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -111,6 +112,17 @@ def area_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return funnel_report(funnel(geolocated_events(spark, base_dir), AREA_KEYS), AREA_KEYS)
 
 
+def area_report_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The area report of the storable detail per local request day.
+
+    A request date that is no time gives a NULL day, which is a group of its own.
+    """
+    detail = detail_split(geolocated_events(spark, base_dir))[0]
+    keys = ["day", *AREA_KEYS]
+    day = F.date_format(request_wall_time("requestdate"), "yyyyMMdd")
+    return funnel_report(funnel(detail.withColumn("day", day), keys), keys)
+
+
 def app_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """App funnel with win and click rates, for apps that had both bids and displays."""
     return funnel_report(funnel(geolocated_events(spark, base_dir), APP_KEYS), APP_KEYS)
@@ -154,7 +166,8 @@ def app_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def salted_app_spend(spark: SparkSession, base_dir: str, salts: int = 16) -> DataFrame:
     """Event count and win-price total per app, with hot apps spread over ``salts`` partial groups."""
-    events = read_ad_events(spark, base_dir)
+    # The salt is a hash of the row, so one well-spread column is enough beside the two that are summed.
+    events = read_ad_events(spark, base_dir).select("appid", "winprice", "sessionid")
     out = agg.salted_aggregate(events, "appid", "winprice", salts)
     return out.select("appid", "events", F.col("total").alias("total_winprice"))
 
@@ -394,10 +407,10 @@ REPORT_TABLES = ("detail", "province_city_stat", "area_stat", "app_stat")
 
 def check_batch_date(batch_date: str | None) -> str:
     """``yyyyMMdd`` naming a real date; anything else raises before any work is done."""
-    text = (batch_date or "").strip()
-    if not text:
+    text = batch_date or ""
+    if not text.strip():
         raise ValueError("batch_date is blank")
-    if len(text) != 8 or not text.isdigit():
+    if not re.fullmatch("[0-9]{8}", text):
         raise ValueError(f"batch_date must be yyyyMMdd, got {batch_date!r}")
     try:
         datetime.datetime.strptime(text, "%Y%m%d")
@@ -416,27 +429,17 @@ def daily_ad_reports(spark: SparkSession, base_dir: str, batch_date: str = "2026
     day = check_batch_date(batch_date)
     root = (warehouse or run_dir(spark, "ad_warehouse")).rstrip("/")
     detail, rejects = detail_split(geolocated_events(spark, base_dir))
-    dated = detail.withColumn("batch_date", F.lit(day))
-    write_day_partition(dated, f"{root}/detail")
-    write_day_partition(rejects.withColumn("batch_date", F.lit(day)), f"{root}/detail_rejects")
-    schemas = {"detail": dated.schema}
-
-    def stored_day(name: str) -> DataFrame:
-        # An explicit schema also reads a day that wrote no rows.
-        return (spark.read.schema(schemas[name]).parquet(f"{root}/{name}")
-                .where(F.col("batch_date") == day))
-
-    stored = stored_day("detail").drop("batch_date")
+    write_day_partition(detail, f"{root}/detail", day)
+    write_day_partition(rejects, f"{root}/detail_rejects", day)
+    stored = spark.read.schema(detail.schema).parquet(f"{root}/detail/batch_date={day}")
     reports = {
         "province_city_stat": province_city_counts(stored),
         "area_stat": funnel_report(funnel(stored, AREA_KEYS), AREA_KEYS),
         "app_stat": funnel_report(funnel(stored, APP_KEYS), APP_KEYS),
     }
     for name, df in reports.items():
-        out = df.withColumn("batch_date", F.lit(day))
-        schemas[name] = out.schema
-        write_day_partition(out, f"{root}/{name}")
-    counts = [(name, day, stored_day(name).count()) for name in REPORT_TABLES]
+        write_day_partition(df, f"{root}/{name}", day)
+    counts = [(name, day, spark.read.parquet(f"{root}/{name}/batch_date={day}").count()) for name in REPORT_TABLES]
     return spark.createDataFrame(counts, "table_name string, batch_date string, rows bigint")
 
 

@@ -3,7 +3,7 @@
 The replica starts from the CSV extract. Change messages carry a JSON envelope
 ``{before, after, source{..., change_lsn, commit_lsn}, op, ts_ms}``. An event's key is
 ``after.detail_sn`` for ``c``/``u``/``r`` and ``before.detail_sn`` for ``d``. Per key, events are
-ordered by ``(commit_lsn, change_lsn, partition, offset)`` and the last one decides, so the result
+ordered by ``(commit_lsn, change_lsn, offset, partition)`` and the last one decides, so the result
 does not depend on delivery order, batch boundaries or replays.
 """
 
@@ -21,7 +21,7 @@ from logloom.sources.tables import read_table
 POSITION = ["topic", "partition", "offset"]
 UPSERT_OPS = ("c", "u", "r")
 KNOWN_OPS = UPSERT_OPS + ("d",)
-ORDER = ["commit_lsn", "change_lsn", "partition", "offset"]
+ORDER = ["commit_lsn", "change_lsn", "offset", "partition"]
 ORDER_TYPES = {"commit_lsn": "string", "change_lsn": "string", "partition": "int", "offset": "bigint"}
 
 
@@ -179,6 +179,12 @@ def insert_new_charges(spark: SparkSession, base_dir: str) -> DataFrame:
     return insert_charges(charge_table(spark, base_dir), events)[0]
 
 
+def insert_charge_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The created rows that ``insert_new_charges`` leaves out, as their key is already in the table."""
+    events = valid_events(_messages(spark, base_dir))
+    return insert_charges(charge_table(spark, base_dir), events)[1]
+
+
 def update_charges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Update-only load: the last update's after-image replaces existing rows, NULLs included."""
     events = valid_events(_messages(spark, base_dir))
@@ -208,9 +214,12 @@ def charge_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     events = valid_events(_messages(spark, base_dir))
     effects = change_effects(events)
+    # Only these fields go through the window, not the whole row.
+    kept = ("charge_status", "charge_amount", "charge_price", "ward_sn")
+    effects = effects.withColumn("row", F.struct(*(F.col(f"row.{c}").alias(c) for c in kept)))
     initial = charge_table(spark, base_dir).select(
         F.col(KEY).alias("key"), *[F.lit(None).cast(ORDER_TYPES[c]).alias(c) for c in ORDER],
-        F.lit(False).alias("deleted"), F.struct(*CHARGE_COLUMNS).alias("row"),
+        F.lit(False).alias("deleted"), F.struct(*kept).alias("row"),
         F.lit(0).alias("phase"))
     steps = initial.unionByName(effects.withColumn("phase", F.lit(1)))
     w = Window.partitionBy("key").orderBy("phase", *ORDER)

@@ -48,7 +48,7 @@ def classify_course_lines(lines: DataFrame, zone: str = "+08:00",
     short = F.coalesce(F.size("_t"), F.lit(0)) < MIN_TOKENS
     url = F.col("url")
     pos = F.instr(url, site_prefix)
-    rest = F.substring(url, pos + len(site_prefix), 1 << 30)
+    rest = F.substr(url, pos + len(site_prefix))
     stage2 = with_computed(stage1, _p=F.when(pos > 0, split_jvm(rest, "/")))
     has_content = F.coalesce(F.size("_p"), F.lit(0)) >= 2
     id_text = F.when(has_content, F.get("_p", 1))

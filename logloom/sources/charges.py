@@ -24,12 +24,18 @@ ROW_SCHEMA = "struct<" + ", ".join(f"`{c}`: string" for c in CHARGE_COLUMNS) + "
 SOURCE_FIELDS = ["version", "connector", "name", "ts_ms", "change_lsn", "commit_lsn", "snapshot"]
 ENVELOPE_SCHEMA = (f"before {ROW_SCHEMA}, after {ROW_SCHEMA}, "
                    "source struct<" + ", ".join(f"`{c}`: string" for c in SOURCE_FIELDS) + ">, "
-                   "op string, ts_ms string, _corrupt_record string")
+                   "op string, ts_ms string")
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+# A number after a key. All strings before it are passed over whole, so nothing inside them matches.
+_NUMBER_FIELD = (rf'\G([^"]*+(?:{_STRING}(?!\s*+:\s*+{_NUMBER})[^"]*+)*+{_STRING}\s*+:\s*+)({_NUMBER})')
+
 CHARGE_TABLE_SCHEMA = ", ".join(f"`{c}` string" for c in CHARGE_COLUMNS)
 
 # One CSV field after the comma that precedes it: a quoted field (doubled quotes inside) that ends at
 # a comma or the end, or else anything up to the next comma.
-_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 
 def parse_csv_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -60,10 +66,12 @@ def fields_to_row(fields: Column) -> list[Column]:
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """Parse message values into change envelopes with a declared schema.
 
-    Adds ``env`` (NULL when the value is not a JSON object) next to the message columns. Every row
-    field is read as text; a JSON number keeps its JSON text.
+    Adds ``env`` (NULL when the value is not exactly one JSON object) next to the message columns.
+    Every row field is read as text. Numbers are put in quotes first, as the JSON reader would write
+    them anew: 12.50 as 12.5, and a long one with an exponent.
     """
-    parsed = F.from_json("value", ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    quoted = F.regexp_replace("value", _NUMBER_FIELD, '$1"$2"')
+    # As the only element of an array, an object with more text after it does not parse.
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), f"array<struct<{ENVELOPE_SCHEMA}>>")
     decoded = with_computed(messages, _env=parsed)
-    ok = F.col("_env").isNotNull() & F.col("_env._corrupt_record").isNull()
-    return decoded.withColumn("env", F.when(ok, F.col("_env"))).drop("_env")
+    return decoded.withColumn("env", F.when(F.size("_env") == 1, F.get("_env", 0))).drop("_env")

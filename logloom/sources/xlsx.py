@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import io
 import re
+import struct
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
@@ -25,6 +27,11 @@ ROW_SCHEMA = "path string, sheet_row int, date_field string, other_field string"
 REJECT_SCHEMA = "path string, error string"
 
 
+# What a damaged archive, an encrypted one (RuntimeError) or one with an unknown compression raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, OSError, EOFError, KeyError,
+              ET.ParseError, ValueError, IndexError, struct.error)
+
+
 class WorkbookError(ValueError):
     """The bytes are not a readable .xlsx workbook with a worksheet."""
 
@@ -52,7 +59,13 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{NS_MAIN}t")) for si in root.iter(f"{NS_MAIN}si")]
+    return [_rich_text(si) for si in root.iter(f"{NS_MAIN}si")]
+
+
+def _rich_text(item: ET.Element) -> str:
+    """The text of a string item and its runs, without phonetic guides."""
+    texts = [*item.findall(f"{NS_MAIN}t"), *item.findall(f"{NS_MAIN}r/{NS_MAIN}t")]
+    return "".join(t.text or "" for t in texts)
 
 
 def number_text(raw: str) -> str:
@@ -79,7 +92,7 @@ def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
         inline = cell.find(f"{NS_MAIN}is")
-        return None if inline is None else "".join(t.text or "" for t in inline.iter(f"{NS_MAIN}t"))
+        return None if inline is None else _rich_text(inline)
     v = cell.find(f"{NS_MAIN}v")
     if v is None or v.text is None:
         return None
@@ -99,7 +112,7 @@ def read_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
         part = _first_sheet_part(z)
         shared = _shared_strings(z)
         sheet = ET.fromstring(z.read(part))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, EOFError, ValueError, IndexError) as exc:
+    except UNREADABLE as exc:
         raise WorkbookError(str(exc)) from exc
     data = sheet.find(f"{NS_MAIN}sheetData")
     rows = []
@@ -149,5 +162,5 @@ def unreadable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 read_first_sheet(bytes(content))
             except WorkbookError as exc:
-                out.append((path, str(exc)[:200]))
+                out.append((path, str(exc)))
         yield pd.DataFrame(out, columns=["path", "error"])

@@ -76,7 +76,7 @@ def malformed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 parse_document(text)
             except (ET.ParseError, TypeError) as exc:
-                out.append((doc_id, str(exc)[:200]))
+                out.append((doc_id, str(exc)))
         yield pd.DataFrame(out, columns=["doc_id", "error"])
 
 

@@ -1,15 +1,13 @@
 """The access-log stream: parse, geolocate and append visit records, with quarantine, an offset
 ledger, per-batch message counts and incrementally updated 10-minute window counts.
 
-Layout under ``root``:
+Each micro-batch writes all of its parts to folders of its own, ``{part}/batch=<tag>/`` under ``root``,
+and then one marker in ``_batches``. The marker makes the rows, the counts and the next offsets visible
+together, so a stop at any moment leaves either all of a batch or nothing. Markers are numbered; the
+newest one's ``ledger`` part holds the next offsets so far, and window counts are the sums of all batches'.
 
-* ``records/batch=<tag>/``, ``rejects/batch=<tag>/``, ``batch_counts/batch=<tag>/`` - one folder
-  per micro-batch, visible once ``_batches/<tag>`` exists. A replayed batch rewrites its own folder
-  and then finds its marker, so nothing is appended twice.
-* ``ledger/`` and ``window_counts/`` - versioned tables updated after each batch's data.
-
-A message whose (topic, partition, offset) is already in the sink (a replay) adds nothing; the
-check is an anti-join against stored positions at or above the batch's smallest offset.
+A message whose (topic, partition, offset) an earlier batch took in (a replay) adds nothing; the check is
+an anti-join against the stored positions at or above the batch's smallest offset.
 """
 
 from __future__ import annotations
@@ -29,9 +27,10 @@ from logloom.plans.weblog import (GEO_RECORD_COLUMNS, POSITION, access_rejects,
 from logloom.session import run_dir
 from logloom.sources.tables import stream_path
 from logloom.streaming.common import batch_tag, message_stream, run_to_end
-from logloom.tables import _fs, commit_version, path_exists, read_part
+from logloom.tables import _fs, path_exists
 
-LEDGER_SCHEMA = "topic string, groupid string, partition int, next_offset bigint"
+LEDGER_SCHEMA = "topic string, groupid string, partition int, next_offset bigint, messages bigint"
+POSITION_SCHEMA = "topic string, partition int, offset bigint"
 WINDOW_SCHEMA = "window_start string, province string, hits bigint"
 RECORD_SCHEMA = ("topic string, partition int, offset bigint, url string, traffic string, "
                  "referer string, ip string, time string, day string, ip_long bigint, "
@@ -48,17 +47,17 @@ class AccessStreamStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def committed_tags(self, spark: SparkSession) -> list[str]:
+        """The tags of the committed batches, oldest first."""
         fs, hpath, _ = _fs(spark, self.path("_batches"))
         if not fs.exists(hpath):
             return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
-
-    def is_committed(self, spark: SparkSession, tag: str) -> bool:
-        return path_exists(spark, self.path(f"_batches/{tag}"))
+        return [name.split(".", 1)[1] for name in sorted(s.getPath().getName() for s in fs.listStatus(hpath))]
 
     def mark(self, spark: SparkSession, tag: str) -> None:
-        fs, hpath, _ = _fs(spark, self.path(f"_batches/{tag}"))
-        fs.create(hpath, True).close()
+        """Commit the batch written under ``tag``."""
+        number = len(self.committed_tags(spark))
+        fs, hpath, _ = _fs(spark, self.path(f"_batches/{number:012d}.{tag}"))
+        fs.create(hpath, False).close()
 
     def appended(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """Rows of all committed batches of an append-only part."""
@@ -76,23 +75,28 @@ class AccessStreamStore:
     def batch_counts(self, spark: SparkSession) -> DataFrame:
         return self.appended(spark, "batch_counts", COUNT_SCHEMA)
 
+    def positions(self, spark: SparkSession) -> DataFrame:
+        """The position of every message taken in."""
+        return self.appended(spark, "positions", POSITION_SCHEMA)
+
     def ledger(self, spark: SparkSession) -> DataFrame:
-        return read_part(spark, self.path("ledger"), schema=LEDGER_SCHEMA)
+        """Next offset and number of messages so far for each topic partition and consumer group."""
+        tags = self.committed_tags(spark)
+        if not tags:
+            return spark.createDataFrame([], LEDGER_SCHEMA)
+        return spark.read.schema(LEDGER_SCHEMA).parquet(self.path(f"ledger/batch={tags[-1]}"))
 
     def window_counts(self, spark: SparkSession) -> DataFrame:
-        return read_part(spark, self.path("window_counts"), schema=WINDOW_SCHEMA)
+        return (self.appended(spark, "window_counts", WINDOW_SCHEMA)
+                .groupBy("window_start", "province").agg(F.sum("hits").alias("hits")))
 
 
 def merge_ledger(current: DataFrame, batch_ledger: DataFrame) -> DataFrame:
     """Upsert next offsets: one row per (topic, groupid, partition), never moving backwards."""
+    added = [F.sum("messages").alias("messages")] if "messages" in batch_ledger.columns else []
     return (current.unionByName(batch_ledger)
-            .groupBy("topic", "groupid", "partition").agg(F.max("next_offset").alias("next_offset"))
-            .select("topic", "groupid", "partition", "next_offset"))
-
-
-def merge_counts(current: DataFrame, batch_counts: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Add a batch's counts to the stored counts per key."""
-    return current.unionByName(batch_counts).groupBy(*keys).agg(F.sum(value).alias(value))
+            .groupBy("topic", "groupid", "partition").agg(F.max("next_offset").alias("next_offset"), *added)
+            .select(*batch_ledger.columns))
 
 
 def from_ledger(messages: DataFrame, ledger: DataFrame, groupid: str) -> DataFrame:
@@ -120,7 +124,7 @@ def unseen_messages(spark: SparkSession, store: AccessStreamStore, batch: DataFr
     The ledger's next offset is one past the largest offset ever read in a partition, so a message
     at or beyond it is new without further checks. Only messages below it (replays, or arrivals out
     of offset order) are looked up among the stored positions, and only when there are any, so the
-    usual batch never reads the sink.
+    usual batch never reads them.
     """
     starts = F.broadcast(store.ledger(spark).where(F.col("groupid") == groupid)
                          .select("topic", "partition", "next_offset"))
@@ -131,9 +135,7 @@ def unseen_messages(spark: SparkSession, store: AccessStreamStore, batch: DataFr
     if maybe.isEmpty():
         return new
     low = maybe.agg(F.min("offset")).first()[0]
-    seen = (store.records(spark).select(*POSITION)
-            .unionByName(store.rejects(spark).select(*POSITION))
-            .where(F.col("offset") >= low).distinct())
+    seen = store.positions(spark).where(F.col("offset") >= low)
     return new.unionByName(maybe.join(seen, POSITION, "left_anti"))
 
 
@@ -144,26 +146,30 @@ def access_batch_handler(spark: SparkSession, store: AccessStreamStore, checkpoi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = batch_tag(checkpoint, batch_id)
-        if store.is_committed(spark, tag):
+        if tag in store.committed_tags(spark):
             return
+
+        def write(part: str, rows: DataFrame) -> DataFrame:
+            path = store.path(f"{part}/batch={tag}")
+            rows.write.mode("overwrite").parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
         batch = batch.persist()
         try:
             n = batch.count()
             if n == 0:
                 return
             fresh = unseen_messages(spark, store, one_per_key(batch, POSITION), groupid)
-            geo = geolocate_records(access_records(fresh, zone), rules_loader()).select(*GEO_RECORD_COLUMNS)
-            geo.write.mode("overwrite").parquet(store.path(f"records/batch={tag}"))
-            access_rejects(fresh, zone).write.mode("overwrite").parquet(store.path(f"rejects/batch={tag}"))
-            (spark.createDataFrame([(batch_id, n)], COUNT_SCHEMA)
-             .write.mode("overwrite").parquet(store.path(f"batch_counts/batch={tag}")))
-            windows = access_window_counts(spark.read.parquet(store.path(f"records/batch={tag}")),
-                                           window_minutes)
-            commit_version(spark, store.path("window_counts"),
-                           {"data": merge_counts(store.window_counts(spark), windows,
-                                                 ["window_start", "province"], "hits")}, tag)
-            commit_version(spark, store.path("ledger"),
-                           {"data": merge_ledger(store.ledger(spark), offset_ledger(batch, groupid))}, tag)
+            taken = write("positions", fresh.select(*POSITION))
+            located = geolocate_records(access_records(fresh, zone), rules_loader())
+            records = write("records", located.select(*GEO_RECORD_COLUMNS))
+            write("rejects", access_rejects(fresh, zone))
+            write("batch_counts", spark.createDataFrame([(batch_id, n)], COUNT_SCHEMA))
+            write("window_counts", access_window_counts(records, window_minutes))
+            new = taken.groupBy("topic", "partition").agg(F.count("*").alias("messages"))
+            offsets = (offset_ledger(batch, groupid).join(new, ["topic", "partition"], "left")
+                       .select("topic", "groupid", "partition", "next_offset", F.coalesce("messages", F.lit(0)).alias("messages")))
+            write("ledger", merge_ledger(store.ledger(spark), offsets))
             store.mark(spark, tag)
         finally:
             batch.unpersist()
@@ -211,7 +217,7 @@ def stream_access_geo(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def access_offset_ledger(spark: SparkSession, base_dir: str, groupid: str = "access-geo") -> DataFrame:
     """The stream's offset ledger after consuming the whole topic."""
-    return _run(spark, base_dir, groupid).ledger(spark)
+    return _run(spark, base_dir, groupid).ledger(spark).drop("messages")
 
 
 def access_batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,11 +30,12 @@ from logloom.plans.charges import (ORDER, ORDER_TYPES, POSITION, change_effects,
 from logloom.session import run_dir
 from logloom.sources.charges import CHARGE_COLUMNS, KEY
 from logloom.sources.tables import stream_path
-from logloom.streaming.access import LEDGER_SCHEMA, from_ledger, kafka_starting_offsets, merge_ledger
+from logloom.streaming.access import from_ledger, kafka_starting_offsets, merge_ledger
 from logloom.streaming.common import batch_tag, message_stream, run_to_end
 from logloom.tables import (begin_version, committed_versions, finish_version,
                             path_exists, read_part, write_part)
 
+LEDGER_SCHEMA = "topic string, groupid string, partition int, next_offset bigint"
 STATE_ORDER = ["phase"] + ORDER
 REJECT_SCHEMA = "topic string, partition int, offset bigint, op string, reason string"
 GROUP = ["ward_sn", "happen_date"]

@@ -7,8 +7,8 @@ Two layouts are used:
   a ``_COMMIT`` marker. One version may hold several parts (a table and its offset ledger) that
   become visible together. A reader never sees a half-written version, the plan never overwrites a
   path it is reading, and a crashed write leaves the previous version current.
-* **Day-partitioned tables** - ``partitionBy("batch_date")`` with dynamic partition overwrite, so a
-  rerun of one day replaces that day only.
+* **Day-partitioned tables** - one folder for each ``batch_date``, so a rerun of one day replaces that
+  day only.
 
 Listing goes through Hadoop's FileSystem API so the same code works on local disk, HDFS or an
 object store.
@@ -161,12 +161,12 @@ def upsert_table(spark: SparkSession, root: str, rows: DataFrame, key: list[str]
     return spark.read.parquet(path)
 
 
-def write_day_partition(df: DataFrame, root: str, day_col: str = "batch_date") -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(day_col)
-       .parquet(root))
+def write_day_partition(df: DataFrame, root: str, day: str, day_col: str = "batch_date") -> None:
+    """Replace the partition of one day with ``df``, which lacks the day's column.
+
+    The rows go straight to the day's folder, so a day without rows ends up empty.
+    """
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{day_col}={day}")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str, bucket_column: str, buckets: int = 3) -> None:

@@ -111,6 +111,26 @@ def test_cyclic_lookup_positions(spark):
 def test_merge_statement_only_moves_forward():
     sql = merge_state_statement("replica_state", "batch_changes")
     assert sql.startswith("MERGE INTO replica_state t USING batch_changes s ON t.key = s.key")
-    assert "WHEN MATCHED AND struct(s.`phase`, s.`commit_lsn`, s.`change_lsn`, s.`partition`, s.`offset`) > " \
-           "struct(t.`phase`, t.`commit_lsn`, t.`change_lsn`, t.`partition`, t.`offset`) THEN UPDATE SET *" in sql
+    assert "WHEN MATCHED AND struct(s.`phase`, s.`commit_lsn`, s.`change_lsn`, s.`offset`, s.`partition`) > " \
+           "struct(t.`phase`, t.`commit_lsn`, t.`change_lsn`, t.`offset`, t.`partition`) THEN UPDATE SET *" in sql
     assert sql.endswith("WHEN NOT MATCHED THEN INSERT *")
+
+
+def test_long_quoted_fields_load(spark):
+    fields = record("k1")
+    fields[0] = 'a,"' * 300_000
+    loaded, rejects = classify_csv(spark.createDataFrame([(csv_line(fields),)], "line string"))
+    assert loaded.first()["patient_id"] == fields[0] and rejects.count() == 0
+
+
+def test_change_values_stay_as_written_and_only_whole_objects_count(spark):
+    after = ('{"detail_sn": 12345678901234567890.12, "charge_price": 12.50, "charge_fee":1e3, "flag": -0.0, '
+             '"dt": "a \\"b\\": 5, \\\\", "ward_sn": "7\\": 8", "serial": null}')
+    good = '{"before": null, "after": ' + after + ', "source": {"ts_ms": 5}, "op": "c", "ts_ms": 1}'
+    frame = change_frame(spark, [good, good + " x", good + "}", good + "," + good, "5", '"text"', "[]", "", "{"])
+    rows = classify_changes(frame).collect()
+    assert sorted(r.reason or "" for r in rows) == [""] + ["bad_json"] * 8
+    row = next(r for r in rows if r.reason is None).after
+    assert (row.detail_sn, row.charge_price, row.charge_fee, row.flag, row.serial) == (
+        "12345678901234567890.12", "12.50", "1e3", "-0.0", None)
+    assert (row.dt, row.ward_sn) == ('a "b": 5, \\', '7": 8')

@@ -1,6 +1,7 @@
 """XML, workbook and region-tree readers on small inputs built here."""
 
 import io
+import json
 import zipfile
 
 from logloom.plans.documents import car_names, read_catalogue, write_catalogue, xml_children, xml_elements
@@ -96,3 +97,32 @@ def test_xml_children_skips_malformed(spark):
     assert names == [" R1 ", "C<2>", "N1"]
     first = [tuple(r) for r in xml_children(frame, "supercars", "carname", first_only=True).collect()]
     assert first == [(1, " R1 ")]
+
+
+def test_region_trees_of_any_depth_with_text_leaves(spark):
+    tree = {"adcode": "40", "name": "leaf", "districts": ""}
+    for level in range(39, 0, -1):
+        tree = {"adcode": str(level), "name": f"n{level}", "districts": [tree, {"adcode": f"{level}x", "districts": "none"}]}
+    body = json.dumps({"districts": [tree]})
+    docs = spark.createDataFrame([(1, body)], "doc_id bigint, body string")
+    nodes = {r.adcode: r.parent_adcode for r in region_tree.flatten(region_tree.parse_responses(docs)).collect()}
+    expected = {str(i): str(i - 1) if i > 1 else None for i in range(1, 41)} | {f"{i}x": str(i) for i in range(1, 40)}
+    assert nodes == expected
+
+
+def test_damaged_workbooks_are_named_and_others_load():
+    good = xlsx_bytes('<row r="1"><c r="A1" t="inlineStr"><is><t>a</t></is></c></row>')
+    unread = 0
+    for at in range(0, len(good) - 4, 7):
+        damaged = good[:at] + bytes(b ^ 0x5A for b in good[at:at + 4]) + good[at + 4:]
+        try:
+            read_first_sheet(damaged)
+        except WorkbookError:
+            unread += 1
+    assert unread > 10
+
+
+def test_phonetic_guides_are_no_text():
+    content = xlsx_bytes('<row r="1"><c r="A1" t="inlineStr"><is><r><t>東</t></r><r><t>京</t></r>'
+                         '<rPh sb="0" eb="2"><t>トウキョウ</t></rPh></is></c></row>')
+    assert read_first_sheet(content) == [(1, ["東京"])]

@@ -123,9 +123,13 @@ def test_top_n_and_first_rows(spark):
 
 def test_keyed_changes(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
-    rows = spark.createDataFrame([(2, "B"), (4, "D"), (4, "E")], "k int, v string")
-    up = {r["k"]: r["v"] for r in upsert_rows(target, rows, ["k"], ["v"]).collect()}
-    assert up == {1: "a", 2: "B", 3: "c", 4: "E"}
+    once = spark.createDataFrame([(2, "B"), (4, "D")], "k int, v string")
+    assert {r["k"]: r["v"] for r in upsert_rows(target, once, ["k"]).collect()} == {1: "a", 2: "B", 3: "c", 4: "D"}
+    stored = spark.createDataFrame([(1, 5, "a"), (2, 5, "b"), (3, 5, "c")], "k int, at int, v string")
+    batch = spark.createDataFrame([(1, 4, "older"), (2, 6, "newer"), (3, 5, "as old"), (4, 1, "D"), (4, 2, "E")],
+                                  "k int, at int, v string")
+    up = {r["k"]: r["v"] for r in upsert_rows(stored, batch, ["k"], ["at"]).collect()}
+    assert up == {1: "a", 2: "newer", 3: "as old", 4: "E"}
     table, rejects = insert_rows(target, spark.createDataFrame([(3, "x"), (5, "e")], "k int, v string"), ["k"])
     assert sorted(tuple(r) for r in table.collect()) == [(1, "a"), (2, "b"), (3, "c"), (5, "e")]
     assert [tuple(r) for r in rejects.collect()] == [(3, "x")]
@@ -133,7 +137,7 @@ def test_keyed_changes(spark):
     assert sorted(tuple(r) for r in upd.collect()) == [(1, None), (2, "b"), (3, "c")]
     gone = delete_rows(target, spark.createDataFrame([(2,), (7,)], "k int"), ["k"])
     assert sorted(tuple(r) for r in gone.collect()) == [(1, "a"), (3, "c")]
-    latest = latest_per_key(rows, ["k"], ["v"])
+    latest = latest_per_key(spark.createDataFrame([(2, "B"), (4, "D"), (4, "E")], "k int, v string"), ["k"], ["v"])
     assert sorted(tuple(r) for r in latest.collect()) == [(2, "B"), (4, "E")]
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs end where the batch jobs do, whatever the micro-batching, and replays add nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from logloom.plans import adlog, charges, weblog
@@ -30,7 +31,7 @@ def test_access_stream_in_batches_equals_batch(spark, sf001):
     assert store.batch_counts(spark).count() == 3
     msgs = spark.read.parquet(f"{sf001}/access_messages.parquet")
     expected = msgs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-    assert same_rows(store.ledger(spark).drop("groupid"), expected.select("topic", "partition", "next_offset"))
+    assert same_rows(store.ledger(spark).drop("groupid", "messages"), expected.select("topic", "partition", "next_offset"))
     windows = weblog.access_window_counts(weblog.access_geo_records(spark, sf001))
     assert same_rows(store.window_counts(spark), windows)
 
@@ -62,3 +63,48 @@ def test_area_report_stream_equals_batch(spark, sf001):
     got = reports.run_area_report_stream(spark, stream_path(sf001, "ad_events"), schema,
                                          adlog.load_rules(spark, sf001), run_dir(spark, "area-test"))
     assert same_rows(got, adlog.area_report(spark, sf001))
+
+
+def test_a_stop_after_any_write_loses_and_repeats_nothing(spark, sf001, monkeypatch):
+    """The first batch fails after its nth write; the stream then goes on with its old or a new checkpoint."""
+    folder = split_topic(spark, sf001, "access_messages", 2)
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{sf001}/access_messages.parquet")
+    expected = messages.select("topic", "partition", "offset").distinct().groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("next_offset"), F.count("*").alias("messages"))
+    rules = adlog.load_rules(spark, sf001).cache()
+    whole = weblog.access_geo_records(spark, sf001).count()
+
+    class Stop(Exception):
+        pass
+
+    parts = ["positions", "records", "rejects", "batch_counts", "window_counts", "ledger", "marker"]
+    path, mark = access.AccessStreamStore.path, access.AccessStreamStore.mark
+    for stop, name in enumerate(parts):
+        root = run_dir(spark, f"stop-{name}")
+        store = access.AccessStreamStore(root)
+        handler = access.access_batch_handler(spark, store, f"{root}/checkpoint", lambda: rules)
+        half = messages.where(F.col("offset") % 2 == 0)
+
+        def path_or_stop(self, part, following=parts[min(stop + 1, 5)]):
+            if part.startswith(f"{following}/batch="):
+                raise Stop
+            return path(self, part)
+
+        def mark_or_stop(self, session, tag, marked=name == "marker"):
+            if marked:
+                mark(self, session, tag)
+            raise Stop
+
+        with monkeypatch.context() as patch:
+            if name in ("ledger", "marker"):
+                patch.setattr(access.AccessStreamStore, "mark", mark_or_stop)
+            else:
+                patch.setattr(access.AccessStreamStore, "path", path_or_stop)
+            with pytest.raises(Stop):
+                handler(half, 0)
+        if stop % 2:
+            handler(half, 0)  # the old checkpoint delivers the batch again
+        access.run_access_stream(spark, folder, lambda: rules, root, f"{root}/new-checkpoint")
+        handler(messages, 1)  # all messages again, out of order with what the ledger holds
+        assert same_rows(store.ledger(spark).drop("groupid"), expected), name
+        assert store.records(spark).count() == whole, name
