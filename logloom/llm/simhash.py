@@ -76,7 +76,7 @@ def _keys(number: int, low: int, width: int, radius: int) -> tuple[Column, Colum
     ball = F.transform(F.array(*(F.lit(f).cast("bigint") for f in flips)), lambda f: value.bitwiseXOR(f))
 
     def keyed(v: Column) -> Column:
-        return F.struct(F.lit(number).alias("segment"), v.alias("value"))
+        return v.bitwiseXOR(F.lit(number << 58).cast("bigint"))  # segments use the bits below
 
     # Of two different values, only the larger one has to look for the other.
     return keyed(value), F.transform(F.filter(ball, lambda v: v <= value), keyed)
@@ -92,8 +92,7 @@ def similar_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, segments
     table = distinct.select(F.col("fp").alias("dst"), F.explode(F.array(*entries)).alias("key"))
     asked = distinct.select(F.col("fp").alias("src"), F.explode(F.concat(*probes)).alias("key"))
     near = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))).between(1, max_bits)
-    same = (F.col("a.key.segment") == F.col("t.key.segment")) & (F.col("a.key.value") == F.col("t.key.value"))
-    return asked.alias("a").join(table.alias("t"), same & near).select("src", "dst")
+    return asked.join(table, "key").where(near).select("src", "dst")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
