@@ -1,8 +1,8 @@
 """Exact deduplication by merging sorted digest runs in a tree.
 
 Texts count as equal when they are identical without white space. Every input partition makes one
-run: its digests, each with the best row so far and the number of rows. Runs are then merged
-``fan_in`` at a time until one is left. A merge task gets the rows of neighbouring runs for its share
+run. Before runs leave their tasks, each digest is reduced to its best row and the number of rows. They
+are then merged ``fan_in`` at a time until one is left. A merge task gets the rows of neighbouring runs for its share
 of the digests, sorted by digest, and keeps one row for each. However many copies a text has, a merge
 therefore sees at most ``fan_in`` rows of it, and no task ever holds a group's members.
 """
@@ -47,10 +47,10 @@ def merge_runs(digests: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     Digests only match if the numbers of bytes behind them match as well.
     """
     last = digests.agg(F.max("run")).first()[0] or 0
-    runs = digests.groupBy("run", "digest", "n_bytes").agg(
-        F.min(F.expr(_BEST)).alias("best"), F.count("*").alias("size"))
-    while last:
-        last //= fan_in
+    runs = digests.select("run", "digest", "n_bytes", F.expr(_BEST).alias("best"), F.lit(1).alias("size"))
+    merged = False
+    while last or not merged:
+        last, merged = last // fan_in, True
         runs = (runs.withColumn("run", F.floor(F.col("run") / fan_in).cast("int"))
                 .groupBy("run", "digest", "n_bytes")
                 .agg(F.min("best").alias("best"), F.sum("size").alias("size")))
