@@ -125,13 +125,15 @@ def sanitise(docs: DataFrame, text_col: str = "text", generalise: float = GENERA
         F.concat(F.substring(text, F.greatest(s["start"] - CONTEXT_CHARACTERS, F.lit(0)).cast("int") + 1,
                              F.least(s["start"], F.lit(CONTEXT_CHARACTERS)).cast("int")), F.lit(" "),
                  F.substring(text, s["end"].cast("int") + 1, F.lit(CONTEXT_CHARACTERS))).alias("context")))
-    marked = stored(found.where(F.size("__found") > 0).select(key.alias("key"), name.alias("places"), _words(text).alias("words"))
-                    .groupBy("key").agg(F.first("places").alias("places"), F.first("words").alias("words"),
-                                        F.count("*").alias("n")), "texts-with-entities")
-    places = marked.select("key", "n", F.inline("places"))
+    marked = stored(found.where(F.size("__found") > 0).select(key.alias("key"), name.alias("places"), _words(text).alias("words")),
+                    "texts-with-entities")
+    places = stored(marked.groupBy("key").agg(F.first("places").alias("places"), F.count("*").alias("n"))
+                    .select("key", "n", F.inline("places")), "places-of-entities")
     disclosing = stored(disclosing_terms(places, docs.select(text.alias("text")), generalise, min_contexts), "disclosing-terms")
-    terms = (places.select("key", "entity").distinct().join(marked.select("key", "words"), "key")
-             .select("key", "entity", F.explode("words").alias("term")).join(disclosing, ["entity", "term"])
+    # The words of a text stay where they are unless one of them discloses something.
+    suspects = marked.select("key", F.explode("words").alias("term")).join(
+        broadcast_if_small(stored(disclosing.select("term").distinct(), "disclosing-words")), "term", "left_semi").distinct()
+    terms = (places.select("key", "entity").distinct().join(suspects, "key").join(disclosing, ["entity", "term"])
              .groupBy("key", "term").agg(F.max("disclosure").alias("disclosure")).groupBy("key").agg(
                  F.array_join(F.collect_list(F.when(F.col("disclosure") < remove, F.col("term"))), "|").alias("__some"),
                  F.array_join(F.collect_list(F.when(F.col("disclosure") >= remove, F.col("term"))), "|").alias("__all")))
