@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators.aggregates import one_per_key
 from logloom.plans.adlog import load_rules
@@ -26,7 +27,7 @@ from logloom.plans.weblog import (GEO_RECORD_COLUMNS, POSITION, access_rejects,
                                   access_window_counts, geolocate_records)
 from logloom.session import run_dir
 from logloom.sources.tables import stream_path
-from logloom.streaming.common import batch_tag, message_stream, run_to_end
+from logloom.streaming.common import DEFAULT_INTERVAL, batch_tag, finish, message_stream, start
 from logloom.tables import _fs, path_exists
 
 LEDGER_SCHEMA = "topic string, groupid string, partition int, next_offset bigint, messages bigint"
@@ -177,11 +178,12 @@ def access_batch_handler(spark: SparkSession, store: AccessStreamStore, checkpoi
     return handle
 
 
-def run_access_stream(spark: SparkSession, source: str, rules_loader: Callable[[], DataFrame],
-                      root: str, checkpoint: str | None = None, groupid: str = "access-geo",
-                      zone: str = "+08:00", fmt: str = "parquet", options: dict | None = None,
-                      max_files_per_trigger: int | None = None) -> AccessStreamStore:
-    """Consume ``source`` to its current end (``availableNow``) into the store at ``root``.
+def start_access_stream(spark: SparkSession, source: str, rules_loader: Callable[[], DataFrame],
+                        root: str, checkpoint: str | None = None, groupid: str = "access-geo",
+                        zone: str = "+08:00", fmt: str = "parquet", options: dict | None = None,
+                        max_files_per_trigger: int | None = None, interval: str | None = DEFAULT_INTERVAL
+                        ) -> tuple[AccessStreamStore, StreamingQuery]:
+    """Consume ``source`` into the store at ``root``, in micro-batches until the query is stopped.
 
     A checkpoint that does not exist yet starts each partition from the ledger's next offset,
     so a lost checkpoint neither repeats nor skips messages.
@@ -196,7 +198,13 @@ def run_access_stream(spark: SparkSession, source: str, rules_loader: Callable[[
     if fmt != "kafka" and fresh_checkpoint:
         stream = from_ledger(stream, store.ledger(spark), groupid)
     handler = access_batch_handler(spark, store, checkpoint, rules_loader, groupid, zone)
-    run_to_end(stream, handler, checkpoint)
+    return store, start(stream, handler, checkpoint, interval)
+
+
+def run_access_stream(*args, **options) -> AccessStreamStore:
+    """``start_access_stream`` up to the current end of the source."""
+    store, query = start_access_stream(*args, **options, interval=None)
+    finish(query)
     return store
 
 

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators.joins import broadcast_join
 from logloom.operators.keyed import latest_per_key
@@ -29,9 +30,9 @@ from logloom.plans.charges import (ORDER, ORDER_TYPES, POSITION, change_effects,
                                    classify_changes, offset_ledger, ward_totals)
 from logloom.session import run_dir
 from logloom.sources.charges import CHARGE_COLUMNS, KEY
-from logloom.sources.tables import stream_path
+from logloom.sources.tables import read_table, stream_path
 from logloom.streaming.access import from_ledger, kafka_starting_offsets, merge_ledger
-from logloom.streaming.common import batch_tag, message_stream, run_to_end
+from logloom.streaming.common import DEFAULT_INTERVAL, batch_tag, finish, message_stream, start
 from logloom.tables import (begin_version, committed_versions, finish_version,
                             path_exists, read_part, write_part)
 
@@ -139,16 +140,8 @@ def charge_batch_handler(spark: SparkSession, store: ChargeStore, checkpoint: st
     return handle
 
 
-def run_charge_stream(spark: SparkSession, source: str, initial_rows: DataFrame, root: str,
-                      checkpoint: str | None = None, groupid: str = "charge-replica",
-                      fmt: str = "parquet", options: dict | None = None,
-                      max_files_per_trigger: int | None = None) -> ChargeStore:
-    """Consume the change topic to its current end into the store at ``root``.
-
-    On the first run the store is seeded with ``initial_rows`` (the bulk-loaded table). A new
-    checkpoint over an existing store starts from the ledger, as the access stream does.
-    """
-    store = ChargeStore(root)
+def seeded_store(spark: SparkSession, root: str, initial_rows: DataFrame) -> ChargeStore:
+    """The store at ``root``; a new one starts as ``initial_rows``."""
     if not committed_versions(spark, root):
         path = begin_version(spark, root)
         state = write_part(spark, path, "state", initial_state(initial_rows))
@@ -156,6 +149,20 @@ def run_charge_stream(spark: SparkSession, source: str, initial_rows: DataFrame,
         write_part(spark, path, "ledger", spark.createDataFrame([], LEDGER_SCHEMA))
         write_part(spark, path, "rejects", spark.createDataFrame([], REJECT_SCHEMA))
         finish_version(spark, path, "initial")
+    return ChargeStore(root)
+
+
+def start_charge_stream(spark: SparkSession, source: str, initial_rows: DataFrame, root: str,
+                        checkpoint: str | None = None, groupid: str = "charge-replica",
+                        fmt: str = "parquet", options: dict | None = None,
+                        max_files_per_trigger: int | None = None, interval: str | None = DEFAULT_INTERVAL
+                        ) -> tuple[ChargeStore, StreamingQuery]:
+    """Consume the change topic into the store at ``root``, in micro-batches until the query is stopped.
+
+    On the first run the store is seeded with ``initial_rows`` (the bulk-loaded table). A new
+    checkpoint over an existing store starts from the ledger, as the access stream does.
+    """
+    store = seeded_store(spark, root, initial_rows)
     checkpoint = checkpoint or f"{root.rstrip('/')}/_checkpoint"
     options = dict(options or {})
     fresh_checkpoint = not path_exists(spark, checkpoint)
@@ -164,7 +171,13 @@ def run_charge_stream(spark: SparkSession, source: str, initial_rows: DataFrame,
     stream = message_stream(spark, source, fmt, options, max_files_per_trigger)
     if fmt != "kafka" and fresh_checkpoint:
         stream = from_ledger(stream, store.ledger(spark), groupid)
-    run_to_end(stream, charge_batch_handler(spark, store, checkpoint, groupid), checkpoint)
+    return store, start(stream, charge_batch_handler(spark, store, checkpoint, groupid), checkpoint, interval)
+
+
+def run_charge_stream(*args, **options) -> ChargeStore:
+    """``start_charge_stream`` up to the current end of the topic."""
+    store, query = start_charge_stream(*args, **options, interval=None)
+    finish(query)
     return store
 
 
@@ -183,6 +196,20 @@ def replicate_charge_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run(spark, base_dir).replica(spark)
 
 
+def charge_replica_by_batches(spark: SparkSession, base_dir: str, batches: int = 10) -> DataFrame:
+    """The replica after the topic's messages are applied in ``batches`` micro-batches, cut by a hash of
+    their positions and so in no order. It equals the replica of any other cut."""
+    if batches < 1:
+        raise ValueError("batches must be at least 1")
+    root = run_dir(spark, "charge_batches")
+    store = seeded_store(spark, root, charge_table(spark, base_dir))
+    handle = charge_batch_handler(spark, store, f"{root}/_checkpoint")
+    messages = read_table(spark, base_dir, "change_messages")
+    for i in range(batches):
+        handle(messages.where(F.pmod(F.xxhash64(*POSITION), F.lit(batches)) == i), i)
+    return store.replica(spark)
+
+
 def charge_offset_ledger(spark: SparkSession, base_dir: str, groupid: str = "charge-replica") -> DataFrame:
     """The change stream's offset ledger after applying the whole topic."""
     return _run(spark, base_dir, groupid).ledger(spark)

@@ -45,23 +45,19 @@ def batch_tag(checkpoint: str, batch_id: int) -> str:
 
 
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-          available_now: bool = True, interval: str = DEFAULT_INTERVAL,
-          name: str | None = None) -> StreamingQuery:
+          interval: str | None = None) -> StreamingQuery:
     """Start ``handler`` as a ``foreachBatch`` sink.
 
-    ``available_now`` consumes what is there and stops (batch back-fills and tests); otherwise the
-    query runs in ``interval`` micro-batches until stopped.
+    With an ``interval`` such as ``DEFAULT_INTERVAL``, the query takes in what arrives in micro-batches
+    until it is stopped. Without, it consumes what is there and ends.
     """
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).start()
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Consume everything available, then stop; errors in a batch fail the call."""
-    query = start(stream, handler, checkpoint, available_now=True)
+def finish(query: StreamingQuery) -> None:
+    """Wait for a query that ends by itself; errors in a batch fail the call."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators.funnel import COUNT_MEASURES, MONEY_UNIT, funnel_aggs, funnel_conditions, funnel_report
 from logloom.functions.ip import ip_to_long
@@ -19,7 +20,7 @@ from logloom.operators.range_join import plan_blocks, range_join
 from logloom.plans.adlog import AREA_KEYS, load_rules
 from logloom.session import run_dir
 from logloom.sources.tables import stream_path, table_path
-from logloom.streaming.common import batch_tag, run_to_end
+from logloom.streaming.common import DEFAULT_INTERVAL, batch_tag, finish, start
 from logloom.tables import begin_version, finish_version, read_part, write_part
 
 RAW_SPEND = {"ad_consumption": "winprice", "ad_cost": "adpayment"}
@@ -46,10 +47,20 @@ def report_from_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
     return funnel_report(partials.select(*keys, *COUNT_MEASURES, *spend), keys)
 
 
-def run_area_report_stream(spark: SparkSession, events_source: str, events_schema,
-                           rules: DataFrame, root: str, checkpoint: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume the events source to its end into the funnel store; return the report."""
+_FUNNEL_SCHEMA = ", ".join([f"{k} string" for k in AREA_KEYS] + [f"{m} bigint" for m in COUNT_MEASURES]
+                           + [f"{m}_raw double" for m in RAW_SPEND])
+
+
+def current_area_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report over all batches so far."""
+    return report_from_partials(read_part(spark, root, "data", _FUNNEL_SCHEMA), AREA_KEYS)
+
+
+def start_area_report_stream(spark: SparkSession, events_source: str, events_schema,
+                             rules: DataFrame, root: str, checkpoint: str | None = None,
+                             max_files_per_trigger: int | None = None,
+                             interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Consume the events source into the funnel store, in micro-batches until the query is stopped."""
     checkpoint = checkpoint or f"{root.rstrip('/')}/_checkpoint"
     reader = spark.readStream.schema(events_schema)
     if max_files_per_trigger:
@@ -57,20 +68,24 @@ def run_area_report_stream(spark: SparkSession, events_source: str, events_schem
     events = reader.parquet(events_source)
     ranges = rules.select("start_ip", "end_ip", "province", "city", "isp")
     plan = plan_blocks(ranges, "start_ip", "end_ip")
-    empty = ", ".join([f"{k} string" for k in AREA_KEYS] + [f"{m} bigint" for m in COUNT_MEASURES]
-                      + [f"{m}_raw double" for m in RAW_SPEND])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         path = begin_version(spark, root, batch_tag(checkpoint, batch_id))
         if path is None:
             return
         geo = geolocate_with_plan(batch, ranges, plan)
-        current = read_part(spark, root, "data", empty)
+        current = read_part(spark, root, "data", _FUNNEL_SCHEMA)
         write_part(spark, path, "data", add_partials(current, funnel_partials(geo, AREA_KEYS), AREA_KEYS))
         finish_version(spark, path, batch_tag(checkpoint, batch_id))
 
-    run_to_end(events, handle, checkpoint)
-    return report_from_partials(read_part(spark, root, "data", empty), AREA_KEYS)
+    return start(events, handle, checkpoint, interval)
+
+
+def run_area_report_stream(spark: SparkSession, events_source: str, events_schema, rules: DataFrame, root: str,
+                           **options) -> DataFrame:
+    """``start_area_report_stream`` up to the current end of the source; returns the report."""
+    finish(start_area_report_stream(spark, events_source, events_schema, rules, root, **options, interval=None))
+    return current_area_report(spark, root)
 
 
 def geolocate_with_plan(events: DataFrame, ranges: DataFrame, plan) -> DataFrame:

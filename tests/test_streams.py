@@ -108,3 +108,43 @@ def test_a_stop_after_any_write_loses_and_repeats_nothing(spark, sf001, monkeypa
         handler(messages, 1)  # all messages again, out of order with what the ledger holds
         assert same_rows(store.ledger(spark).drop("groupid"), expected), name
         assert store.records(spark).count() == whole, name
+
+
+def test_streams_take_in_what_arrives_until_they_are_stopped(spark, sf001):
+    rules = adlog.load_rules(spark, sf001)
+    access_in, change_in, event_in = (run_dir(spark, name) for name in ("access-in", "changes-in", "events-in"))
+    tables = {access_in: "access_messages", change_in: "change_messages", event_in: "ad_events"}
+
+    def arrive(odd):
+        for folder, table in tables.items():
+            rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+            part = F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == odd
+            rows.where(part).coalesce(1).write.mode("append").parquet(folder)
+
+    arrive(0)
+    access_store, first = access.start_access_stream(spark, access_in, lambda: rules, run_dir(spark, "live-access"), interval="1 second")
+    charge_store, second = charge_stream.start_charge_stream(
+        spark, change_in, charges.charge_table(spark, sf001), run_dir(spark, "live-charges"), interval="1 second")
+    area = run_dir(spark, "live-area")
+    third = reports.start_area_report_stream(spark, event_in, spark.read.parquet(event_in).schema, rules, area, interval="1 second")
+    queries = [first, second, third]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        arrive(1)
+        for query in queries:
+            query.processAllAvailable()
+            assert query.isActive
+    finally:
+        for query in queries:
+            query.stop()
+    assert same_rows(access_store.records(spark), weblog.access_geo_records(spark, sf001))
+    assert same_rows(charge_store.replica(spark), charges.replicate_charge_changes(spark, sf001))
+    assert same_rows(reports.current_area_report(spark, area), adlog.area_report(spark, sf001))
+
+
+def test_replica_is_the_same_for_any_number_of_batches(spark, sf001):
+    expected = charges.replicate_charge_changes(spark, sf001)
+    assert same_rows(charge_stream.charge_replica_by_batches(spark, sf001, batches=4), expected)
+    with pytest.raises(ValueError, match="batches"):
+        charge_stream.charge_replica_by_batches(spark, sf001, batches=0)
