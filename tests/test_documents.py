@@ -31,7 +31,8 @@ def test_xml_walk_and_names(spark):
 
 
 def test_catalogue_round_trip(spark):
-    rows = [("A & B", "rally", " R1 "), ("A & B", None, "C<2>"), (None, "gt", "N1"), ("Z", "x", "")]
+    rows = [("A & B", "rally", " R1 "), ("A & B", None, "C<2>"), (None, "gt", "N1"), ("Z", "x", ""),
+            ("two\nlines", "tab\there", "a\r\nb\nc")]
     names = spark.createDataFrame(rows, "company string, type string, carname string")
     path = run_dir(spark, "catalogue-test")
     write_catalogue(names, path)
