@@ -28,16 +28,16 @@ STEPS = 3
 CORE = 0.75
 #: The largest distance that is kept. Texts are far from normally distributed, so it is well beyond the
 #: usual limit for outliers; of the labelled texts, it keeps the good ones.
-MAX_DISTANCE = 6.0
+MAX_DISTANCE = 5.5
 #: Sources with fewer texts are pooled by language, and what is still fewer across languages.
 MIN_GROUP = 200
 
-#: The vector: logs of the words, of the different words, of the characters a word and of the symbols a
-#: word, and the shares of lines and of words that are repeated. Next to each the least spread that
+#: The vector: logs of the words, of the share of different words, of the characters a word and of the
+#: symbols a word, and the shares of lines and of words that are repeated. Next to each the least spread that
 #: counts as usual; it is wide for the length, as long texts are no worse than short ones.
 FEATURES = (
     ("log1p(n_words)", 1.0),
-    ("log1p(n_distinct)", 0.1),
+    ("ln((n_distinct + 1) / (n_words + 1))", 0.2),
     ("ln((word_chars + 1) / (n_words + 1))", 0.1),
     ("log1p(n_symbols / greatest(n_words, 1))", 0.05),
     ("n_dup_lines / greatest(n_lines, 1)", 0.1),
