@@ -161,9 +161,11 @@ def test_funnel_matches_model(spark, rows):
 def test_upsert_matches_dict_model(spark, target, rows):
     t = spark.createDataFrame(target, "k int, v int")
     r = spark.createDataFrame(rows, "k int, v int")
-    latest = {}
+    latest = dict(target)
     for k, v in rows:
         latest[k] = max(v, latest.get(k, v))
-    expected = dict(target) | latest
     got = {row["k"]: row["v"] for row in upsert_rows(t, r, ["k"], ["v"]).collect()}
-    assert got == expected
+    assert got == latest
+    last = dict(rows)
+    once = spark.createDataFrame(list(last.items()), "k int, v int")
+    assert {row["k"]: row["v"] for row in upsert_rows(t, once, ["k"]).collect()} == dict(target) | last
