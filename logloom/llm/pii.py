@@ -11,6 +11,8 @@ Everything is built from Spark's own functions. Positions count characters from
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,10 @@ KINDS = tuple(PATTERNS)
 
 #: Shares of an entity's information from which a term is generalised and removed.
 GENERALISE, REMOVE = 0.6, 0.9
-#: A term counts as evidence if it is seen near an entity in so many different surroundings.
-MIN_CONTEXTS = 3
+#: How likely a term and an entity may meet as often by chance.
+MAX_CHANCE = 0.01
+#: Hashes that are kept of a text to tell its near copies, and those of them that near copies are looked up by.
+SKETCH, PROBES = 32, 8
 CONTEXT_CHARACTERS = 80
 
 _BREAK = r"[^\p{L}\p{N}]+"
@@ -83,33 +87,91 @@ def _words(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), _BREAK)), lambda w: w != "")
 
 
-def disclosing_terms(marked: DataFrame, texts: DataFrame, generalise: float = GENERALISE,
-                     min_contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """``entity, term, disclosure`` for the terms that carry at least the share ``generalise`` of an
-    entity's information.
+def _entity(found: Column) -> Column:
+    """``entity, related`` of a span: a name for its value, and one for the mail domain, the address block or
+    the range of phone numbers that it belongs to."""
+    kind, value = found["kind"], F.lower(found["value"])
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    name = F.when(kind.isin("phone", "card"), digits).otherwise(value)
+    wider = F.when(kind == "email", F.substring_index(value, "@", -1)).when(kind == "ip", F.substring_index(value, ".", 3)).when(
+        kind == "phone", F.regexp_replace(digits, "....$", ""))
+    return F.struct(F.concat(kind, F.lit(":"), name).alias("entity"), F.concat(kind, F.lit(":"), wider, F.lit("*")).alias("related"))
+
+
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of the text's word pairs; near copies have most of them in common."""
+    words = F.split(F.lower(text), _BREAK)
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH)
+
+
+def _families(sketches: DataFrame) -> DataFrame:
+    """``key, family`` for rows of ``key, sketch``: near copies get the same family."""
+    probes = sketches.select("key", "sketch", F.explode(F.slice("sketch", 1, PROBES)).alias("probe"))
+    first = stored(probes.groupBy("probe").agg(F.min(F.struct("key", "sketch")).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").select("probe", "first"), "first-texts")
+    alike = 2 * F.size(F.array_intersect("sketch", "first.sketch")) >= F.greatest(F.size("sketch"), F.size("first.sketch"))
+    return probes.join(broadcast_if_small(first, 100_000), "probe", "left").groupBy("key").agg(
+        F.coalesce(F.min(F.when(alike, F.col("first.key"))), F.col("key")).alias("family"))
+
 
-    ``marked`` has ``entity, context, n`` for each place of an entity in each different text, and how many
-    rows have that text; ``texts`` holds all rows' ``text``.
+def disclosing_terms(marked: DataFrame, texts: DataFrame, generalise: float = GENERALISE) -> DataFrame:
+    """``key, term, disclosure`` for the terms that carry at least the share ``generalise`` of the information
+    of an entity in the same text.
+
+    ``marked`` has ``key, places, sketch`` for each row with entities, and its ``words``; ``contexts`` are the
+    ``entity, related, context`` of each place; ``texts`` holds all rows' ``text``.
+
+    How likely an entity is beside a term is estimated from the other texts with the term, near copies left
+    out, and one more text that has the entity as often as any. An entity that no other text has borrows from
+    its related ones: the term tells their common part, and the entity is one among them. What may well have
+    met by chance doesn't count.
     """
-    near = marked.select("entity", "key", "n", F.xxhash64(_words(F.col("context"))).alias("around"),
-                         F.explode(_words(F.col("context"))).alias("term"))
-    pairs = near.groupBy("entity", "term", "key").agg(F.first("n").alias("n"), F.collect_set("around").alias("around"))
-    seen = pairs.groupBy("entity", "term").agg(
-        F.sum("n").alias("both"), F.approx_count_distinct(F.col("around")[0]).alias("contexts"))
-    candidates = stored(seen.where(F.col("contexts") >= min_contexts), "disclosure-candidates")
+    total = float(max(texts.count(), 1))
+    places = stored(marked.select("key", F.inline("places")), "places-of-entities")
+    units = places.select("key", "entity", F.explode(F.array_compact(F.array("entity", "related"))).alias("unit"))
+    sizes = stored(units.select("key", "unit", "entity").groupBy("unit", "entity").agg(
+        F.count("*").alias("own"), F.min("key").alias("low"), F.max("key").alias("high")), "sizes-of-entities")
+    # The least chance of the unit beside a term with which the term discloses one of its entities.
+    needed = F.col("all") / F.col("own") * F.pow(F.col("own") / total, F.lit(1 - generalise))
+    live = stored(sizes.groupBy("unit").agg(F.sum("own").alias("all"), F.max("own").alias("own"), F.min("low").alias("low"),
+                                            F.max("high").alias("high"))
+                  .where((F.col("low") < F.col("high")) & (F.col("own") < total) & (needed <= 1))
+                  .select("unit", "all", needed.alias("needed")), "entities-in-several-texts")
+    placed = stored(units.join(broadcast_if_small(live), "unit").select("key", "unit", "entity").distinct(), "texts-of-entities")
+    keys = stored(placed.select("key").distinct(), "texts-with-common-entities")
+    families = stored(_families(marked.join(broadcast_if_small(keys), "key", "left_semi").groupBy("key").agg(
+        F.first("sketch").alias("sketch"))), "near-copies")
+    near = placed.select("key", "unit").distinct().join(broadcast_if_small(families), "key", "left").select(
+        "key", "unit", F.coalesce("family", "key").alias("family"))
+    around = marked.select("key", F.inline("contexts"))
+    around = around.select("key", F.explode(F.array_compact(F.array("entity", "related"))).alias("unit"), "context")
+    seen = around.join(broadcast_if_small(near), ["key", "unit"]).groupBy("key", "unit", "family").agg(
+        F.array_join(F.collect_set("context"), " ").alias("context")).select(
+        "unit", "family", F.explode(_words(F.col("context"))).alias("term"))
+    pairs = seen.groupBy("unit", "term", "family").agg(F.count("*").alias("n")).groupBy("unit", "term").agg(
+        F.sum("n").alias("both"), F.count("*").alias("families"))
+    candidates = stored(pairs.where("families > 1"), "disclosure-candidates")
     terms = stored(candidates.select("term").distinct(), "candidate-terms")
     spread = (texts.select(F.explode(_words(F.col("text"))).alias("term"))
               .join(broadcast_if_small(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts")))
-    entities = marked.select("entity", "key", "n").distinct().groupBy("entity").agg(F.sum("n").alias("with_entity"))
-    total = texts.count()
-    information = -F.log2(F.col("with_entity") / F.lit(float(max(total, 1))))
-    share = 1 + F.log2(F.col("both") / F.col("texts")) / information
-    return (candidates.join(spread, "term").join(entities, "entity").where(information > 0)
-            .select("entity", "term", share.alias("disclosure")).where(F.col("disclosure") >= generalise))
+    left_out, usual = F.col("both") / F.col("families"), F.col("all") / total
+    both, texts_left = F.col("both") - left_out, F.col("texts") - left_out
+    chance = (both + usual) / (texts_left + 1)
+    # Chernoff's bound for a binomial count, as a logarithm.
+    apart = texts_left - both
+    luck = -both * F.log(both / texts_left / usual) - F.when(apart > 0, apart * F.log(apart / texts_left / (1 - usual))).otherwise(0.0)
+    telling = stored(candidates.join(spread, "term").join(broadcast_if_small(live), "unit").withColumn("chance", chance)
+                     .where((F.col("chance") >= F.col("needed")) & (luck <= math.log(MAX_CHANCE))).select("unit", "term", "chance", "all"), "telling-terms")
+    # The words of a text stay where they are unless one of them discloses something.
+    suspects = marked.select("key", F.explode("words").alias("term")).join(
+        broadcast_if_small(stored(telling.select("term").distinct(), "telling-words")), "term", "left_semi").distinct()
+    share = 1 - F.log(F.col("chance") * F.col("own") / F.col("all")) / F.log(F.col("own") / total)
+    return (placed.join(suspects, "key").join(telling, ["unit", "term"]).join(sizes.select("unit", "entity", "own"), ["unit", "entity"])
+            .groupBy("key", "term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= generalise))
 
 
-def sanitise(docs: DataFrame, text_col: str = "text", generalise: float = GENERALISE, remove: float = REMOVE,
-             min_contexts: int = MIN_CONTEXTS) -> DataFrame:
+def sanitise(docs: DataFrame, text_col: str = "text", generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """``docs`` with ``pii_spans`` (``start, rank, kind, end, value`` in order) and ``clean_text``.
 
     Kinds are those of ``PATTERNS``, ``term`` for generalised and ``removed`` for removed terms; terms never
@@ -120,23 +182,18 @@ def sanitise(docs: DataFrame, text_col: str = "text", generalise: float = GENERA
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = find_entities(docs, text_col)
     key = F.sha2(text, 256)
-    name = F.transform("__found", lambda s: F.struct(
-        F.concat(s["kind"], F.lit(":"), F.lower(F.regexp_replace(s["value"], "[ ().+-]", ""))).alias("entity"),
-        F.concat(F.substring(text, F.greatest(s["start"] - CONTEXT_CHARACTERS, F.lit(0)).cast("int") + 1,
-                             F.least(s["start"], F.lit(CONTEXT_CHARACTERS)).cast("int")), F.lit(" "),
-                 F.substring(text, s["end"].cast("int") + 1, F.lit(CONTEXT_CHARACTERS))).alias("context")))
-    marked = stored(found.where(F.size("__found") > 0).select(key.alias("key"), name.alias("places"), _words(text).alias("words")),
-                    "texts-with-entities")
-    places = stored(marked.groupBy("key").agg(F.first("places").alias("places"), F.count("*").alias("n"))
-                    .select("key", "n", F.inline("places")), "places-of-entities")
-    disclosing = stored(disclosing_terms(places, docs.select(text.alias("text")), generalise, min_contexts), "disclosing-terms")
-    # The words of a text stay where they are unless one of them discloses something.
-    suspects = marked.select("key", F.explode("words").alias("term")).join(
-        broadcast_if_small(stored(disclosing.select("term").distinct(), "disclosing-words")), "term", "left_semi").distinct()
-    terms = (places.select("key", "entity").distinct().join(suspects, "key").join(disclosing, ["entity", "term"])
-             .groupBy("key", "term").agg(F.max("disclosure").alias("disclosure")).groupBy("key").agg(
-                 F.array_join(F.collect_list(F.when(F.col("disclosure") < remove, F.col("term"))), "|").alias("__some"),
-                 F.array_join(F.collect_list(F.when(F.col("disclosure") >= remove, F.col("term"))), "|").alias("__all")))
+    context = lambda s: F.concat(
+        F.substring(text, F.greatest(s["start"] - CONTEXT_CHARACTERS, F.lit(0)).cast("int") + 1,
+                    F.least(s["start"], F.lit(CONTEXT_CHARACTERS)).cast("int")), F.lit(" "),
+        F.substring(text, s["end"].cast("int") + 1, F.lit(CONTEXT_CHARACTERS)))
+    marked = stored(found.where(F.size("__found") > 0).select(
+        key.alias("key"), F.array_distinct(F.transform("__found", _entity)).alias("places"), _words(text).alias("words"),
+        F.transform("__found", lambda s: F.struct(_entity(s)["entity"].alias("entity"), _entity(s)["related"].alias("related"),
+                                                  context(s).alias("context"))).alias("contexts"),
+        _sketch(text).alias("sketch")), "texts-with-entities")
+    terms = disclosing_terms(marked, docs.select(text.alias("text")), generalise).groupBy("key").agg(
+        F.array_join(F.collect_list(F.when(F.col("disclosure") < remove, F.col("term"))), "|").alias("__some"),
+        F.array_join(F.collect_list(F.when(F.col("disclosure") >= remove, F.col("term"))), "|").alias("__all"))
     terms = stored(terms.withColumnRenamed("key", "__key"), "terms-of-texts")
 
     # Texts without an entity match nothing, under keys that spread them evenly.

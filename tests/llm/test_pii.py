@@ -84,3 +84,38 @@ def test_overlapping_spans_and_empty_tables(spark):
     r = pii.sanitise(docs).first()
     assert [tuple(s) for s in r.pii_spans] == plain_spans(text)
     assert pii.sanitise(docs.limit(0)).count() == 0
+
+
+def prose(rng, n):
+    return " ".join("".join(rng.choices("aeinrst", k=6)) for _ in range(n))
+
+
+def cleaned(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.clean_text for r in pii.sanitise(docs).collect()}
+    return [found[i] for i in range(len(texts))]
+
+
+def test_two_texts_or_related_entities_are_evidence(spark):
+    rng = random.Random(4)
+    texts = [f"{prose(rng, 20)} Zebulon z@mail.test {prose(rng, 20)}" for _ in range(2)]
+    texts += [f"{prose(rng, 20)} Acmeco {name}@acme.test {prose(rng, 20)} Once{name}" for name in "abcd"]
+    texts += [prose(rng, 40) for _ in range(2000)]
+    clean = cleaned(spark, texts)
+    for before, after in zip(texts[:2], clean):
+        assert after == before.replace("Zebulon", "[NAME]").replace("z@mail.test", "[EMAIL]")
+    for before, after in zip(texts[2:6], clean[2:6]):
+        assert after == re.sub(r"\w@acme.test", "[EMAIL]", before).replace("Acmeco", "[NAME]")
+    assert clean[6:] == texts[6:]
+
+
+def test_near_copies_are_no_evidence(spark):
+    rng = random.Random(5)
+    letter = f"{prose(rng, 60)} Zebulon z@mail.test {prose(rng, 60)}".split()
+    texts = []
+    for _ in range(8):
+        copy = list(letter)
+        copy[rng.randrange(55)] = copy[70 + rng.randrange(50)] = "changed"
+        texts.append(" ".join(copy))
+    clean = cleaned(spark, texts + [prose(rng, 40) for _ in range(500)])
+    assert clean[:8] == [text.replace("z@mail.test", "[EMAIL]") for text in texts]
