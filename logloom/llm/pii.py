@@ -12,6 +12,7 @@ Everything is built from Spark's own functions. Positions count characters from
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,6 @@ GENERALISE, REMOVE = 0.6, 0.9
 MAX_CHANCE = 0.01
 #: Hashes that are kept of a text to tell its near copies, and those of them that near copies are looked up by.
 SKETCH, PROBES = 32, 8
-CONTEXT_CHARACTERS = 80
 
 _BREAK = r"[^\p{L}\p{N}]+"
 
@@ -119,8 +119,7 @@ def disclosing_terms(marked: DataFrame, texts: DataFrame, generalise: float = GE
     """``key, term, disclosure`` for the terms that carry at least the share ``generalise`` of the information
     of an entity in the same text.
 
-    ``marked`` has ``key, places, sketch`` for each row with entities, and its ``words``; ``contexts`` are the
-    ``entity, related, context`` of each place; ``texts`` holds all rows' ``text``.
+    ``marked`` has ``key, places, sketch`` for each row with entities, and its ``words`` outside them; ``texts`` holds all rows' ``text``.
 
     How likely an entity is beside a term is estimated from the other texts with the term, near copies left
     out, and one more text that has the entity as often as any. An entity that no other text has borrows from
@@ -144,11 +143,7 @@ def disclosing_terms(marked: DataFrame, texts: DataFrame, generalise: float = GE
         F.first("sketch").alias("sketch"))), "near-copies")
     near = placed.select("key", "unit").distinct().join(broadcast_if_small(families), "key", "left").select(
         "key", "unit", F.coalesce("family", "key").alias("family"))
-    around = marked.select("key", F.inline("contexts"))
-    around = around.select("key", F.explode(F.array_compact(F.array("entity", "related"))).alias("unit"), "context")
-    seen = around.join(broadcast_if_small(near), ["key", "unit"]).groupBy("key", "unit", "family").agg(
-        F.array_join(F.collect_set("context"), " ").alias("context")).select(
-        "unit", "family", F.explode(_words(F.col("context"))).alias("term"))
+    seen = marked.join(broadcast_if_small(near), "key").select("unit", "family", F.explode("words").alias("term"))
     pairs = seen.groupBy("unit", "term", "family").agg(F.count("*").alias("n")).groupBy("unit", "term").agg(
         F.sum("n").alias("both"), F.count("*").alias("families"))
     candidates = stored(pairs.where("families > 1"), "disclosure-candidates")
@@ -182,14 +177,9 @@ def sanitise(docs: DataFrame, text_col: str = "text", generalise: float = GENERA
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     found = find_entities(docs, text_col)
     key = F.sha2(text, 256)
-    context = lambda s: F.concat(
-        F.substring(text, F.greatest(s["start"] - CONTEXT_CHARACTERS, F.lit(0)).cast("int") + 1,
-                    F.least(s["start"], F.lit(CONTEXT_CHARACTERS)).cast("int")), F.lit(" "),
-        F.substring(text, s["end"].cast("int") + 1, F.lit(CONTEXT_CHARACTERS)))
+    outside = _replaced(text, F.col("__found"), lambda s: F.lit(" "))
     marked = stored(found.where(F.size("__found") > 0).select(
-        key.alias("key"), F.array_distinct(F.transform("__found", _entity)).alias("places"), _words(text).alias("words"),
-        F.transform("__found", lambda s: F.struct(_entity(s)["entity"].alias("entity"), _entity(s)["related"].alias("related"),
-                                                  context(s).alias("context"))).alias("contexts"),
+        key.alias("key"), F.array_distinct(F.transform("__found", _entity)).alias("places"), _words(outside).alias("words"),
         _sketch(text).alias("sketch")), "texts-with-entities")
     terms = disclosing_terms(marked, docs.select(text.alias("text")), generalise).groupBy("key").agg(
         F.array_join(F.collect_list(F.when(F.col("disclosure") < remove, F.col("term"))), "|").alias("__some"),
@@ -205,7 +195,7 @@ def sanitise(docs: DataFrame, text_col: str = "text", generalise: float = GENERA
         spans = F.concat(spans, F.when(F.length(column) > 0, _free(located(
             text, F.regexp_extract_all(text, pattern, F.lit(0)), pattern), kind, rank)).otherwise(F.slice("__found", 1, 0)))
     marked_up = joined.withColumn("pii_spans", F.array_sort(spans))
-    return marked_up.withColumn("clean_text", F.when(F.col(text_col).isNotNull(), _replaced(text))).select(
+    return marked_up.withColumn("clean_text", F.when(F.col(text_col).isNotNull(), _replaced(text, F.col("pii_spans")))).select(
         *docs.columns, "pii_spans", "clean_text")
 
 
@@ -216,18 +206,22 @@ def _free(spans: Column, kind: str, rank: int) -> Column:
         s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
 
 
-def _replaced(text: Column) -> Column:
-    """The text with each span's class in its place, nothing for removed terms."""
+def _label(s: Column) -> Column:
+    """A span's class, nothing for removed terms."""
+    term = F.when(s["value"].rlike("^[0-9]+$"), "[NUMBER]").when(s["value"].rlike(r"^\p{Lu}"), "[NAME]").otherwise("[TERM]")
+    return F.when(s["kind"] == "removed", "").when(s["kind"] == "term", term).otherwise(
+        F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
+
+
+def _replaced(text: Column, spans: Column, label: Callable[[Column], Column] = _label) -> Column:
+    """The text with each span's label in its place."""
     def step(done: Column, s: Column) -> Column:
-        term = F.when(s["value"].rlike("^[0-9]+$"), "[NUMBER]").when(s["value"].rlike(r"^\p{Lu}"), "[NAME]").otherwise("[TERM]")
-        label = F.when(s["kind"] == "removed", "").when(s["kind"] == "term", term).otherwise(
-            F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
         before = F.substring(text, done["at"].cast("int") + 1, (s["start"] - done["at"]).cast("int"))
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= done["at"], F.concat(done["out"], before, label)).otherwise(done["out"]).alias("out"))
+                        F.when(s["start"] >= done["at"], F.concat(done["out"], before, label(s))).otherwise(done["out"]).alias("out"))
 
     begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    return F.when(F.size("pii_spans") == 0, text).otherwise(F.aggregate("pii_spans", begin, step, lambda done: F.concat(
+    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, step, lambda done: F.concat(
         done["out"], F.substring(text, done["at"].cast("int") + 1, F.length(text)))))
 
 

@@ -119,3 +119,13 @@ def test_near_copies_are_no_evidence(spark):
         texts.append(" ".join(copy))
     clean = cleaned(spark, texts + [prose(rng, 40) for _ in range(500)])
     assert clean[:8] == [text.replace("z@mail.test", "[EMAIL]") for text in texts]
+
+
+def test_a_name_far_from_the_entity_is_found(spark):
+    rng = random.Random(6)
+    footer = "sent from the office of the harbour master on the northern quay between the two old cranes"
+    texts = [f"Dear Zebulon {prose(rng, 60)} {footer} z@mail.test" for _ in range(20)]
+    texts += [f"Dear all {prose(rng, 60)} {footer}" for _ in range(400)]
+    clean = cleaned(spark, texts)
+    assert clean[:20] == [text.replace("Zebulon", "").replace("z@mail.test", "[EMAIL]") for text in texts[:20]]
+    assert clean[20:] == texts[20:]
