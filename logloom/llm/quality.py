@@ -29,7 +29,8 @@ CORE = 0.75
 #: The largest distance that is kept. Texts are far from normally distributed, so it is well beyond the
 #: usual limit for outliers; of the labelled texts, it keeps the good ones.
 MAX_DISTANCE = 5.5
-#: Sources with fewer texts are pooled by language, and what is still fewer across languages.
+#: Sources with fewer texts are pooled by language, and what is still fewer across languages. If that pool is
+#: small as well, its texts are judged by estimates from all texts.
 MIN_GROUP = 200
 
 #: The vector: logs of the words, of the share of different words, of the characters a word and of the
@@ -143,8 +144,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     Texts with under ``MIN_WORDS`` words, or too many in repeated passages, fail the base rules. Of the
     others, those that lie too far out in their group are rejected as well. Null texts count as empty;
-    null languages and sources form groups of their own. Small groups are pooled, and if fewer than
-    ``min_group`` texts are left for a pool over everything, the base rules alone decide. An empty table
+    null languages and sources form groups of their own. Groups of under ``min_group`` texts are pooled, and
+    what is left in a pool that is still too small is judged by estimates from all texts. An empty table
     gives an empty result. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("bigint"), F.col(lang_col).cast("string"), F.col(source_col).cast("string"),
@@ -162,9 +163,11 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     placed = stats.join(broadcast_if_small(groups), same, "left").select(*stats.columns, "grp", x)
 
     usable = stored(placed.where("not base_failed").select("grp", "x"), "vectors")
-    # All groups but the pool over everything are large enough.
-    few = usable.groupBy("grp").agg(F.count("*").alias("n")).where(F.col("n") < min_group).select("grp")
-    estimates = robust_estimates(usable.join(F.broadcast(few), "grp", "left_anti"))
+    # All groups but the pool across languages are large enough.
+    vectors = usable
+    if 0 < usable.where("grp = ''").count() < min_group:
+        vectors = usable.where("grp <> ''").unionByName(usable.withColumn("grp", F.lit("")))
+    estimates = robust_estimates(vectors)
     # Scaled down if the median lies beyond that of normal vectors, never up.
     p = len(FEATURES)
     usual = p * (1 - 2 / (9 * p)) ** 3

@@ -63,6 +63,19 @@ def test_small_sources_are_judged_together(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows}
 
 
+def test_few_texts_of_rare_languages_are_judged_by_all(spark):
+    rows, junk = corpus()
+    rare = [(i + 5000, t, f"l{i % 7}", "s", 0) for i, t, *_ in rows[:20] + junk[:10]]
+    kept = quality.keep_good(spark.createDataFrame(rows + rare, SCHEMA))
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows + rare[:20]}
+
+
+def test_a_small_corpus_is_judged(spark):
+    rows, junk = corpus()
+    kept = quality.keep_good(spark.createDataFrame(rows[:100] + junk[:10], SCHEMA))
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows[:100]}
+
+
 def test_estimates_equal_the_core_of_the_data(spark):
     rng = np.random.default_rng(2)
     p = len(quality.FEATURES)
