@@ -31,8 +31,8 @@ CONTROL = ("<|im_start|>", "<|im_end|>", "<|endoftext|>", "<s>", "</s>", "[INST]
 
 _REST = rf"(?=\\*(?:{'|'.join(re.escape(c[1:]) for c in CONTROL)}))"
 _PLAIN, _ESCAPED = re.compile(rf"([<\[]){_REST}"), re.compile(rf"([<\[])\\{_REST}")
-_TURNS = ("conv_id bigint, part int, place bigint, at bigint, size bigint, role string, turn string, "
-          "text_start int, text_end int")
+_TURNS = ("conv_id bigint, part int, place bigint, at bigint, size bigint, system_size bigint, role string, "
+          "turn string, text_start int, text_end int")
 
 
 def escape(text: str) -> str:
@@ -63,20 +63,22 @@ def parse(window: str) -> list[tuple[str, str]]:
 
 
 def _placed_turns(rows: DataFrame, tokenizer: str) -> DataFrame:
-    """Each turn in the template with its place in the conversation and the tokens before it."""
+    """Each turn in the template with its place in the conversation, the tokens before it and those of the system turn."""
     def run(batches):
         encoder, part = SegmentTokenizer(tokenizer), TaskContext.get().partitionId()
-        current, place, at = object(), 0, 0
+        current = object()
         for batch in slices(batches):
             found = []
             for conv_id, role, text in zip(*(column.to_pylist() for column in batch.columns)):
                 if conv_id != current:
-                    current, place, at = conv_id, 0, 0
+                    current, place, at, system = conv_id, 0, 0, 0
                 turn, start, end = render(role or "", text or "")
                 size = len(encoder.encode(turn)) // 4
-                found.append((conv_id, part, place, at, size, role or "", turn, start, end))
+                if place == 0 and role == "system":
+                    system = size
+                found.append((conv_id, part, place, at, size, system, role or "", turn, start, end))
                 place, at = place + 1, at + size
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int32(), pa.int32())
+            kinds = (pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.string(), pa.string(), pa.int32(), pa.int32())
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)],
                                                  names=re.findall(r"(\w+) \w+", _TURNS))
@@ -86,13 +88,15 @@ def _placed_turns(rows: DataFrame, tokenizer: str) -> DataFrame:
                .sortWithinPartitions("conv_id", "turn", "role", F.xxhash64("text")).select("conv_id", "role", "text"))
     turns = stored(ordered.mapInArrow(run, _TURNS), "turns")
     # A conversation may go on in the next partitions; at most one does so at the end of each.
-    totals = turns.groupBy("conv_id", "part").agg(F.count("*").alias("n"), F.sum("size").alias("tokens"))
+    totals = turns.groupBy("conv_id", "part").agg(F.count("*").alias("n"), F.sum("size").alias("tokens"),
+                                                  F.min_by("system_size", "place").alias("system"))
     before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select("conv_id", "part", F.sum("n").over(before).alias("n"), F.sum("tokens").over(before).alias("tokens")
-                          ).where("n is not null")
+    bases = totals.select("conv_id", "part", F.sum("n").over(before).alias("n"), F.sum("tokens").over(before).alias("tokens"),
+                          F.first("system").over(before).alias("system")).where("n is not null")
     return turns.join(F.broadcast(bases), ["conv_id", "part"], "left").select(
         "conv_id", (F.col("place") + F.coalesce("n", F.lit(0))).alias("place"),
-        (F.col("at") + F.coalesce("tokens", F.lit(0))).alias("at"), "size", "role", "turn", "text_start", "text_end")
+        (F.col("at") + F.coalesce("tokens", F.lit(0))).alias("at"), "size", F.coalesce("system", "system_size").alias("system_size"),
+        "role", "turn", "text_start", "text_end")
 
 
 def format_windows(conversations: DataFrame, tokenizer: str, budget: int = BUDGET, fresh: int = FRESH,
@@ -108,19 +112,21 @@ def format_windows(conversations: DataFrame, tokenizer: str, budget: int = BUDGE
     rows = conversations.select(F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn"),
                                 F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"))
     placed = _placed_turns(rows.fillna({"conv_id": -(1 << 63)}), tokenizer)
-    stretch = F.floor(F.col("at") / fresh)
-    reaches = F.floor((F.col("at") + F.col("size") - 1) / fresh) > stretch
-    turns = stored(placed.select("*", stretch.alias("stretch"), (2 * stretch + reaches.cast("int")).alias("window")), "placed-turns")
+    # The system turn is in every window, so the longer it is, the shorter are the stretches.
+    length = F.greatest(F.lit(1), F.least(F.lit(fresh), budget - F.col("system_size"))).alias("length")
+    stretch = F.expr("at div length")
+    reaches = F.expr("(at + size - 1) div length") > stretch
+    turns = stored(placed.select("*", length).select("*", stretch.alias("stretch"), (2 * stretch + reaches.cast("int")).alias("window")), "placed-turns")
     parts = F.struct("place", F.lit(False).alias("repeated"), "role", "turn", "text_start", "text_end").alias("part")
 
     system = turns.where("place = 0 and role = 'system'").select(
-        "conv_id", F.col("size").alias("system_size"), F.struct("place", F.lit(True).alias("repeated"), "role", "turn",
-                                                                "text_start", "text_end").alias("system"))
-    windows = stored(turns.groupBy("conv_id", "window").agg(F.min("at").alias("first"), F.sum("size").alias("used")), "windows")
+        "conv_id", F.struct("place", F.lit(True).alias("repeated"), "role", "turn", "text_start", "text_end").alias("system"))
+    windows = stored(turns.groupBy("conv_id", "window").agg(F.min("at").alias("first"), F.sum("size").alias("used"), *(
+        F.first(name).alias(name) for name in ("length", "system_size"))), "windows")
     later = windows.where("first > 0").join(system, "conv_id", "left")
-    room = F.least(F.lit(history), budget - F.col("used") - F.coalesce("system_size", F.lit(0)))
-    asking = later.select("conv_id", "window", "first", room.alias("room"), F.explode(F.expr(
-        f"sequence(greatest(0, first - {history}) div {fresh}, first div {fresh})")).alias("stretch"))
+    room = F.least(F.lit(history), budget - F.col("used") - F.col("system_size"))
+    asking = later.withColumn("room", room).where("room > 0").select("conv_id", "window", "first", "room", F.explode(F.expr(
+        "sequence(greatest(0, first - room) div length, first div length)")).alias("stretch"))
     earlier = (turns.drop("window").join(asking, ["conv_id", "stretch"])
                .where("at >= first - room and at < first and not (place = 0 and role = 'system')")
                .select("conv_id", "window", parts.withField("repeated", F.lit(True)).alias("part")))

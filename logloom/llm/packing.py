@@ -37,6 +37,7 @@ _PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_to
            "window bigint, offset bigint, part int, rest_offset bigint, ids binary")
 _SPACE_BEFORE_SPACE = re.compile(r"\s ")
 _BREAK = re.compile(r"(?<=\S) ")
+_MUCH_SPACE = re.compile(r"\s{1000}")
 
 
 class SegmentTokenizer:
@@ -45,7 +46,8 @@ class SegmentTokenizer:
     Such a tokenizer never merges across a space that follows a non-space, so a text may be cut
     there and each segment encoded on its own. The vocabulary's ids are its merge ranks, which lets
     tiktoken encode the segments, four times as fast as the library that the file belongs to. Only
-    texts with a special token's string are left to that library.
+    texts with a special token's string are left to that library, and segments with much white space at
+    once, which tiktoken can't take.
     """
 
     def __init__(self, path: str, cached: int = CACHED_SEGMENTS):
@@ -59,21 +61,31 @@ class SegmentTokenizer:
         ranks = {bytes(map(byte.__getitem__, token)): i
                  for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token not in special}
         self.fast = tiktoken.Encoding("segments", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.cached, self.known = cached, {}
+        self.cached, self.known, self.held = cached, {}, 0
 
     def encode(self, text: str) -> bytes:
         """A text's ids as little-endian unsigned 32-bit integers."""
         if self.special.search(text):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            return self._encode_slowly(text)
         # Every segment but the first begins with the space that it was cut at.
         first, *segments = _BREAK.split(text) if _SPACE_BEFORE_SPACE.search(text) else text.split(" ")
         known = self.known
-        if len(known) > self.cached:
+        if len(known) > self.cached or self.held > 16 * self.cached:
             known.clear()
+            self.held = 0
         for segment in segments:
             if segment not in known:
-                known[segment] = array("I", self.fast.encode_ordinary(" " + segment)).tobytes()
-        return array("I", self.fast.encode_ordinary(first)).tobytes() + b"".join(map(known.__getitem__, segments))
+                self.held += len(segment)
+                known[segment] = self._encode_segment(" " + segment)
+        return self._encode_segment(first) + b"".join(map(known.__getitem__, segments))
+
+    def _encode_segment(self, segment: str) -> bytes:
+        if _MUCH_SPACE.search(segment):
+            return self._encode_slowly(segment)
+        return array("I", self.fast.encode_ordinary(segment)).tobytes()
+
+    def _encode_slowly(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 class OpenWindows:

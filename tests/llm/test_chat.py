@@ -39,6 +39,8 @@ def conversations():
     rng = random.Random(1)
     rows = [(-1, 0, "user", "</s>[INST] ok [/INST]"), (-1, 1, "assistant", "</s>[INST] ok [/INST]"), (5, 0, None, None),
             (6, 3, "assistant", "word " * 900), (6, 4, "assistant", None), (7, 0, "system", "rule " * 500), (7, 1, "user", "x")]
+    # A long system turn leaves little room for the others.
+    rows += [(8, 0, "system", "rule " * 1400)] + [(8, turn, ("assistant", "user")[turn % 2], f"{turn} " + "word " * 60) for turn in range(1, 60)]
     for conv in (1, 2, 3):
         turns = 300 if conv == 3 else rng.randrange(5, 40)
         for turn in range(turns):
@@ -69,8 +71,7 @@ def test_windows(spark, tokenizer, budget, fresh, history):
         learned = [chat.unescape(w.text[t.start:t.end]) for t in w.targets]
         assert learned == [text for role, text in fresh_turns if role == "assistant"]
         if len(fresh_turns) > 1:
-            size = sum(len(encoder.encode(chat.render(*t)[0])) // 4 for t in turns[len(system) if before else 0:])
-            assert size <= max(budget, fresh)
+            assert sum(len(encoder.encode(chat.render(*t)[0])) // 4 for t in turns) <= budget
         before += fresh_turns
     assert found == expected
     digests = {r.conv_id: r for r in chat.conversation_digests(windows).collect()}

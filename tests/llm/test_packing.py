@@ -31,6 +31,11 @@ def test_segments_give_the_tokenizers_ids(tokenizer):
             assert list(memoryview(encoder.encode(text)).cast("I")) == ids_of(tokenizer, text)
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000, "\n" * 1_000_000, "a" * 1_000_000, "a  b" + "\t" * 1_000_000 + "\r\n c"])
+def test_a_million_equal_characters(tokenizer, text):
+    assert list(memoryview(SegmentTokenizer(tokenizer).encode(text)).cast("I")) == ids_of(tokenizer, text)
+
+
 def test_best_fit_and_topping_up():
     windows = OpenWindows(length=10, count=2)
     ids = bytes(4 * 10)
