@@ -9,7 +9,6 @@ from logloom.operators.keyed import update_rows
 from logloom.operators.numbering import with_position
 from logloom.session import run_dir
 from logloom.sources.tables import read_table
-from logloom.tables import write_version
 
 
 def cyclic_lookup(target: DataFrame, source: DataFrame, id_col: str, order: str, value: str) -> DataFrame:
@@ -37,10 +36,11 @@ def backfill_column(target: DataFrame, source: DataFrame, key: str, order: str,
 
 
 def backfill_diag_comment(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
-    """Fill diag_targets.dis_diag_comment from diag_notes (ordered by note_id) and store the result
-    as the next version of the target table."""
+    """Fill diag_targets.dis_diag_comment from diag_notes (ordered by note_id) and store the filled
+    target table in ``table_root``, which must not be the table that is read."""
     source = read_table(spark, base_dir, "diag_notes")
     target = read_table(spark, base_dir, "diag_targets")
     filled = backfill_column(target, source, "id", "note_id", "dis_diag_comment")
     root = table_root or run_dir(spark, "diag_targets")
-    return spark.read.parquet(write_version(spark, root, filled))
+    filled.write.mode("overwrite").parquet(root)
+    return spark.read.schema(filled.schema).parquet(root)

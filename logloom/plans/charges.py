@@ -9,7 +9,7 @@ does not depend on delivery order, batch boundaries or replays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.operators.aggregates import one_per_key
@@ -148,12 +148,6 @@ def charge_change_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(*POSITION, "op", "reason"))
 
 
-def charge_offset_ledger_batch(spark: SparkSession, base_dir: str,
-                               groupid: str = "charge-replica") -> DataFrame:
-    """Next offset per topic partition over every message (tombstones and rejects included)."""
-    return offset_ledger(_messages(spark, base_dir), groupid)
-
-
 def offset_ledger(messages: DataFrame, groupid: str) -> DataFrame:
     """Next offset (largest read + 1) per topic partition for a consumer group."""
     return (messages.groupBy("topic", "partition")
@@ -240,11 +234,15 @@ def charge_history(spark: SparkSession, base_dir: str) -> DataFrame:
 DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
+def valid_fee(column: str) -> Column:
+    """A fee's text as an exact decimal, NULL if it is no plain number."""
+    return F.when(F.col(column).rlike(DECIMAL_TEXT), F.col(column).try_cast("decimal(38,10)"))
+
+
 def ward_totals(rows: DataFrame) -> DataFrame:
     """Lines and fee total per (ward_sn, happen_date); fees are summed exactly as decimals."""
-    fee = F.when(F.col("charge_fee").rlike(DECIMAL_TEXT), F.col("charge_fee").try_cast("decimal(38,10)"))
     return (rows.groupBy("ward_sn", "happen_date")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum(fee).cast("double").alias("total_fee")))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum(valid_fee("charge_fee")).cast("double").alias("total_fee")))
 
 
 def ward_daily_charges(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,66 +1,118 @@
 """Change-data-capture stream for the charge table.
 
-State lives in a versioned store (``logloom.tables``) with these parts, committed together after
-each micro-batch:
-
-* ``state``   - one row per key ever seen: the last applied position ``(phase, commit_lsn,
-  change_lsn, partition, offset)``, a ``deleted`` flag and the row. Deleted keys stay as markers,
-  so a late event older than the delete cannot bring a row back.
-* ``ledger``  - next offset per topic partition for the consumer group.
-* ``rejects`` - undecodable and unknown events.
-* ``totals``  - lines and fee total per (ward_sn, happen_date) of the live rows.
-
-Each batch is one merge by key: batch effects are reduced to the last per key, compared with the
-stored position of the same keys, and only the affected keys and their (ward, day) groups are
-rewritten. Replaying a batch finds its tag committed and does nothing; replaying an event already
-applied leaves the same row.
+The replica is a change table (``logloom.tables``) that starts with the loaded rows. A micro-batch adds one folder,
+written by one Spark job, with these kinds of rows:
+
+* ``state``  - the last change to each key in the batch: its position ``(phase, commit_lsn, change_lsn, offset,
+  partition)``, a ``deleted`` flag and the row. Deletions stay, so a late event older than one can't bring a row back.
+* ``total``  - by how much the lines and fees of a (ward_sn, happen_date) changed, if totals are kept.
+* ``ledger`` - next offset for each topic partition and consumer group.
+* ``reject`` - undecodable and unknown events.
+
+A batch of ten keys so writes ten rows of state, and never reads the replica unless totals are kept; then it looks up
+its own keys only. Readers take the last change of each key. As the last position wins, neither the order of batches
+nor a replayed event matters.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.operators.aggregates import one_per_key
 from logloom.operators.joins import broadcast_join
 from logloom.operators.keyed import latest_per_key
 from logloom.plans.charges import (ORDER, ORDER_TYPES, POSITION, change_effects, charge_table,
-                                   classify_changes, offset_ledger, ward_totals)
+                                   classify_changes, offset_ledger, valid_fee)
 from logloom.session import run_dir
-from logloom.sources.charges import CHARGE_COLUMNS, KEY
+from logloom.sources.charges import CHARGE_COLUMNS, KEY, ROW_SCHEMA
 from logloom.sources.tables import read_table, stream_path
-from logloom.streaming.access import from_ledger, kafka_starting_offsets, merge_ledger
+from logloom.streaming.access import from_ledger, kafka_starting_offsets
 from logloom.streaming.common import DEFAULT_INTERVAL, batch_tag, finish, message_stream, start
-from logloom.tables import (begin_version, committed_versions, finish_version,
-                            path_exists, read_part, write_part)
+from logloom.tables import ChangeTable, path_exists
 
-LEDGER_SCHEMA = "topic string, groupid string, partition int, next_offset bigint"
 STATE_ORDER = ["phase"] + ORDER
-REJECT_SCHEMA = "topic string, partition int, offset bigint, op string, reason string"
 GROUP = ["ward_sn", "happen_date"]
+FEE = "decimal(38,10)"
+
+KINDS = {
+    "state": ["key", *STATE_ORDER, "deleted", "row"],
+    "total": [*GROUP, "lines", "fees", "fee"],
+    "ledger": ["topic", "groupid", "partition", "next_offset"],
+    "reject": [*POSITION, "op", "reason"],
+}
+SCHEMA = (f"key string, phase int, commit_lsn string, change_lsn string, offset bigint, partition int, deleted boolean, "
+          f"row {ROW_SCHEMA}, ward_sn string, happen_date string, lines bigint, fees bigint, fee {FEE}, topic string, "
+          f"groupid string, next_offset bigint, op string, reason string, kind string")
 
 
-@dataclass(frozen=True)
 class ChargeStore:
-    root: str
+    """The replica, its totals, ledger and rejects, as kept in a change table."""
+
+    def __init__(self, root: str):
+        self.table = ChangeTable(root)
+
+    def _rows(self, spark: SparkSession, kind: str) -> DataFrame:
+        return self.table.read(spark, SCHEMA).where(F.col("kind") == kind).select(*KINDS[kind])
 
-    def part(self, spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
-        return read_part(spark, self.root, name, schema)
+    def state(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
+        """The last change of each key, or of those in ``keys`` (few enough to broadcast)."""
+        rows = self._rows(spark, "state")
+        if keys is not None:
+            rows = rows.join(F.broadcast(keys), "key", "left_semi")
+        # Loaded rows have one row a key, so only the changes are grouped.
+        changes = last_changes(rows.where("phase = 1"))
+        return broadcast_join(rows.where("phase = 0"), changes.select("key"), "key", "left_anti").unionByName(changes)
 
     def replica(self, spark: SparkSession) -> DataFrame:
-        state = self.part(spark, "state")
-        return state.where(~F.col("deleted")).select("row.*").select(*CHARGE_COLUMNS)
+        return self.state(spark).where(~F.col("deleted")).select("row.*").select(*CHARGE_COLUMNS)
 
     def ledger(self, spark: SparkSession) -> DataFrame:
-        return self.part(spark, "ledger", LEDGER_SCHEMA)
+        return merged_ledger(self._rows(spark, "ledger"))
 
     def rejects(self, spark: SparkSession) -> DataFrame:
-        return self.part(spark, "rejects", REJECT_SCHEMA)
+        return one_per_key(self._rows(spark, "reject"), POSITION)
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        return self.part(spark, "totals")
+        """Lines and fee total of each ward and day that has lines, as the totals' changes add up."""
+        return merged_totals(self._rows(spark, "total")).where("lines > 0").select(
+            *GROUP, "lines", F.when(F.col("fees") > 0, F.col("fee")).cast("double").alias("total_fee"))
+
+    def write(self, tag: str, **parts: DataFrame) -> None:
+        """Add a batch with rows of each kind."""
+        self.table.write(_together(parts), tag, "kind")
+
+    def compact(self, spark: SparkSession) -> None:
+        self.table.compact(spark, SCHEMA, merge_batches, "kind")
+
+
+def _together(parts: dict[str, DataFrame]) -> DataFrame:
+    whole = None
+    for kind, rows in parts.items():
+        rows = rows.select(*KINDS[kind]).withColumn("kind", F.lit(kind))
+        whole = rows if whole is None else whole.unionByName(rows, allowMissingColumns=True)
+    return whole
+
+
+def last_changes(rows: DataFrame) -> DataFrame:
+    """The last change of each key by position."""
+    return latest_per_key(rows.select(*KINDS["state"]), ["key"], STATE_ORDER)
+
+
+def merged_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*GROUP).agg(F.sum("lines").alias("lines"), F.sum("fees").alias("fees"), F.sum("fee").cast(FEE).alias("fee"))
+
+
+def merged_ledger(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("topic", "groupid", "partition").agg(F.max("next_offset").alias("next_offset"))
+
+
+def merge_batches(rows: DataFrame) -> DataFrame:
+    """Rows that stand for those of several batches."""
+    parts = {kind: rows.where(F.col("kind") == kind).select(*columns) for kind, columns in KINDS.items()}
+    return _together({"state": last_changes(parts["state"]), "total": merged_totals(parts["total"]),
+                      "ledger": merged_ledger(parts["ledger"]), "reject": one_per_key(parts["reject"], POSITION)})
 
 
 def initial_state(rows: DataFrame) -> DataFrame:
@@ -71,98 +123,62 @@ def initial_state(rows: DataFrame) -> DataFrame:
         F.lit(False).alias("deleted"), F.struct(*CHARGE_COLUMNS).alias("row"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        part = F.col(c).eqNullSafe(F.col(f"__r_{c}"))
-        cond = part if cond is None else cond & part
-    out = left.join(renamed, cond, how)
-    return out.drop(*[f"__r_{c}" for c in cols]) if how not in ("left_anti", "left_semi") else out
+def total_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """How the totals of each ward and day change when the state ``before`` becomes ``after``."""
+    def counted(state: DataFrame, sign: int) -> DataFrame:
+        fee = valid_fee("charge_fee")
+        return state.where(~F.col("deleted")).select("row.*").select(
+            *GROUP, F.lit(sign).alias("lines"), (fee.isNotNull().cast("int") * sign).alias("fees"),
+            F.coalesce(fee * sign, F.lit(0)).cast(FEE).alias("fee"))
 
-
-def merge_state(state: DataFrame, effects: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply one batch's effects to the state.
-
-    Returns ``(new_state, before, after)``: the whole new state, and the affected keys' state
-    rows before and after the batch (used to find the totals groups that change).
-    """
-    incoming = effects.withColumn("phase", F.lit(1)).select("key", *STATE_ORDER, "deleted", "row")
-    keys = incoming.select("key").distinct()
-    # A batch touches few keys compared with the state: with the key set broadcast (when its
-    # estimated size allows), the state is filtered where it lies instead of being shuffled.
-    before = broadcast_join(state, keys, "key", "left_semi")
-    after = latest_per_key(before.unionByName(incoming), ["key"], STATE_ORDER)
-    return broadcast_join(state, keys, "key", "left_anti").unionByName(after), before, after
-
-
-def merge_totals(totals: DataFrame, new_state: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Recompute the (ward, day) groups touched by the batch from the new state; groups that lost
-    all their lines disappear."""
-    live_before = before.where(~F.col("deleted")).select("row.*")
-    live_after = after.where(~F.col("deleted")).select("row.*")
-    groups = live_before.select(*GROUP).unionByName(live_after.select(*GROUP)).distinct()
-    live = new_state.where(~F.col("deleted")).select("row.*")
-    recomputed = ward_totals(_null_safe_join(live, groups, GROUP, "left_semi"))
-    return _null_safe_join(totals, groups, GROUP, "left_anti").unionByName(recomputed)
+    both = counted(after, 1) if before is None else counted(after, 1).unionByName(counted(before, -1))
+    return merged_totals(both).where("lines != 0 or fees != 0 or fee != 0")
 
 
 def charge_batch_handler(spark: SparkSession, store: ChargeStore, checkpoint: str,
-                         groupid: str = "charge-replica"):
-    """The ``foreachBatch`` function of the change stream: one merge and one commit per batch."""
+                         groupid: str = "charge-replica", totals: bool = False):
+    """The ``foreachBatch`` function of the change stream: each batch is one write."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(checkpoint, batch_id)
-        path = begin_version(spark, store.root, tag)
-        if path is None:
-            return
         batch = batch.persist()
+        events = classify_changes(batch).persist()
+        valid = events.where(F.col("reason").isNull())
+        changes = last_changes(change_effects(valid).withColumn("phase", F.lit(1))).persist()
+        parts = {"state": changes, "reject": events.where(F.col("reason").isNotNull()), "ledger": offset_ledger(batch, groupid)}
         try:
-            if batch.isEmpty():
-                return
-            classified = write_part(spark, path, "_events", classify_changes(batch))
-            valid = classified.where(F.col("reason").isNull()).drop("reason")
-            new_rejects = (classified.where(F.col("reason").isNotNull())
-                           .select(*POSITION, "op", "reason"))
-            rejects = store.rejects(spark)
-            write_part(spark, path, "rejects", rejects.unionByName(
-                new_rejects.join(rejects.select(*POSITION), POSITION, "left_anti")))
-            new_state, before, after = merge_state(store.part(spark, "state"), change_effects(valid))
-            before = write_part(spark, path, "_before", before)
-            after = write_part(spark, path, "_after", after)
-            new_state = write_part(spark, path, "state", new_state)
-            write_part(spark, path, "totals", merge_totals(store.totals(spark), new_state, before, after))
-            write_part(spark, path, "ledger",
-                       merge_ledger(store.ledger(spark), offset_ledger(batch, groupid)))
-            finish_version(spark, path, tag)
+            if totals:
+                before = store.state(spark, changes.select("key"))
+                after = last_changes(before.unionByName(changes.select(*before.columns)))
+                parts["total"] = total_changes(before, after)
+            store.write(batch_tag(checkpoint, batch_id), **parts)
+            store.compact(spark)
         finally:
-            batch.unpersist()
+            for table in (changes, events, batch):
+                table.unpersist()
 
     return handle
 
 
-def seeded_store(spark: SparkSession, root: str, initial_rows: DataFrame) -> ChargeStore:
+def seeded_store(spark: SparkSession, root: str, initial_rows: DataFrame, totals: bool = False) -> ChargeStore:
     """The store at ``root``; a new one starts as ``initial_rows``."""
-    if not committed_versions(spark, root):
-        path = begin_version(spark, root)
-        state = write_part(spark, path, "state", initial_state(initial_rows))
-        write_part(spark, path, "totals", ward_totals(state.select("row.*")))
-        write_part(spark, path, "ledger", spark.createDataFrame([], LEDGER_SCHEMA))
-        write_part(spark, path, "rejects", spark.createDataFrame([], REJECT_SCHEMA))
-        finish_version(spark, path, "initial")
-    return ChargeStore(root)
+    store = ChargeStore(root)
+    if not store.table.batches(spark):
+        state = initial_state(initial_rows)
+        store.write("initial", state=state, **({"total": total_changes(None, state)} if totals else {}))
+    return store
 
 
 def start_charge_stream(spark: SparkSession, source: str, initial_rows: DataFrame, root: str,
                         checkpoint: str | None = None, groupid: str = "charge-replica",
                         fmt: str = "parquet", options: dict | None = None,
-                        max_files_per_trigger: int | None = None, interval: str | None = DEFAULT_INTERVAL
-                        ) -> tuple[ChargeStore, StreamingQuery]:
+                        max_files_per_trigger: int | None = None, interval: str | None = DEFAULT_INTERVAL,
+                        totals: bool = False) -> tuple[ChargeStore, StreamingQuery]:
     """Consume the change topic into the store at ``root``, in micro-batches until the query is stopped.
 
-    On the first run the store is seeded with ``initial_rows`` (the bulk-loaded table). A new
-    checkpoint over an existing store starts from the ledger, as the access stream does.
+    On the first run the store is seeded with ``initial_rows`` (the bulk-loaded table), and ``totals`` decides
+    whether it keeps the totals of each ward and day. A new checkpoint over an existing store starts from the
+    ledger, as the access stream does.
     """
-    store = seeded_store(spark, root, initial_rows)
+    store = seeded_store(spark, root, initial_rows, totals)
     checkpoint = checkpoint or f"{root.rstrip('/')}/_checkpoint"
     options = dict(options or {})
     fresh_checkpoint = not path_exists(spark, checkpoint)
@@ -171,7 +187,7 @@ def start_charge_stream(spark: SparkSession, source: str, initial_rows: DataFram
     stream = message_stream(spark, source, fmt, options, max_files_per_trigger)
     if fmt != "kafka" and fresh_checkpoint:
         stream = from_ledger(stream, store.ledger(spark), groupid)
-    return store, start(stream, charge_batch_handler(spark, store, checkpoint, groupid), checkpoint, interval)
+    return store, start(stream, charge_batch_handler(spark, store, checkpoint, groupid, totals), checkpoint, interval)
 
 
 def run_charge_stream(*args, **options) -> ChargeStore:
@@ -185,10 +201,9 @@ def run_charge_stream(*args, **options) -> ChargeStore:
 # Jobs over the tables in a folder: the topic is the change_messages table read as a file stream.
 
 
-def _run(spark: SparkSession, base_dir: str, groupid: str = "charge-replica") -> ChargeStore:
+def _run(spark: SparkSession, base_dir: str, **options) -> ChargeStore:
     return run_charge_stream(spark, stream_path(base_dir, "change_messages"),
-                             charge_table(spark, base_dir), run_dir(spark, "charge_replica"),
-                             groupid=groupid)
+                             charge_table(spark, base_dir), run_dir(spark, "charge_replica"), **options)
 
 
 def replicate_charge_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,39 +227,9 @@ def charge_replica_by_batches(spark: SparkSession, base_dir: str, batches: int =
 
 def charge_offset_ledger(spark: SparkSession, base_dir: str, groupid: str = "charge-replica") -> DataFrame:
     """The change stream's offset ledger after applying the whole topic."""
-    return _run(spark, base_dir, groupid).ledger(spark)
+    return _run(spark, base_dir, groupid=groupid).ledger(spark)
 
 
 def stream_ward_daily_charges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ward and day totals kept current batch by batch (updated and deleted lines retracted)."""
-    return _run(spark, base_dir).totals(spark)
-
-
-# ---------------------------------------------------------------------------------------------
-# Merging into a catalog table (Delta Lake, Iceberg or another format that supports MERGE INTO)
-
-
-def merge_state_statement(table: str, source: str) -> str:
-    """One MERGE of a batch's last effect per key into a state table with the same columns.
-
-    A stored row changes only when the incoming position is later, so a replayed or late event
-    never overwrites newer state; deletions stay as markers (``deleted = true``) for the same
-    reason. Only files holding affected keys are rewritten by the table format.
-    """
-    order = ", ".join(f"{{alias}}.`{c}`" for c in STATE_ORDER)
-    later = f"struct({order.format(alias='s')}) > struct({order.format(alias='t')})"
-    return (f"MERGE INTO {table} t USING {source} s ON t.key = s.key "
-            f"WHEN MATCHED AND {later} THEN UPDATE SET * "
-            f"WHEN NOT MATCHED THEN INSERT *")
-
-
-def merge_batch_into_table(spark: SparkSession, table: str, effects: DataFrame) -> None:
-    """Reduce a batch's effects to one per key and merge them into the catalog ``table``."""
-    incoming = effects.withColumn("phase", F.lit(1)).select("key", *STATE_ORDER, "deleted", "row")
-    last = latest_per_key(incoming, ["key"], STATE_ORDER)
-    view = f"charge_changes_{abs(hash((table, id(effects))))}"
-    last.createOrReplaceTempView(view)
-    try:
-        spark.sql(merge_state_statement(table, view))
-    finally:
-        spark.catalog.dropTempView(view)
+    return _run(spark, base_dir, totals=True).totals(spark)

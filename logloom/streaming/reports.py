@@ -2,10 +2,9 @@
 
 Each micro-batch is geolocated against the static rules (a broadcast range join planned once at
 start), reduced to funnel counts and whole-amount spend sums per (provincename, cityname), and
-added to the stored funnel table, which is rewritten as the next version under the batch's tag. The
-table has one row per city, so a batch rewrites a small table; a replayed batch finds its tag and
-adds nothing. The report (rates, and the bids-and-displays filter) is derived from the stored
-funnel, so it equals the batch report whatever the batch boundaries.
+added to a change table under the batch's tag; a replayed batch finds its tag and adds nothing. The
+report (rates, and the bids-and-displays filter) is derived from the sums over all batches, so it
+equals the batch report whatever the batch boundaries.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from logloom.plans.adlog import AREA_KEYS, load_rules
 from logloom.session import run_dir
 from logloom.sources.tables import stream_path, table_path
 from logloom.streaming.common import DEFAULT_INTERVAL, batch_tag, finish, start
-from logloom.tables import begin_version, finish_version, read_part, write_part
+from logloom.tables import ChangeTable
 
 RAW_SPEND = {"ad_consumption": "winprice", "ad_cost": "adpayment"}
 STORED_MEASURES = list(COUNT_MEASURES) + [f"{m}_raw" for m in RAW_SPEND]
@@ -35,10 +34,9 @@ def funnel_partials(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*funnel_aggs(COUNT_MEASURES), *raw)
 
 
-def add_partials(current: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Add a batch's funnel partials to the stored ones per group."""
-    return (current.unionByName(batch).groupBy(*keys)
-            .agg(*[F.sum(m).alias(m) for m in STORED_MEASURES]))
+def add_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """The funnel partials of several batches as one row per group."""
+    return partials.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in STORED_MEASURES])
 
 
 def report_from_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
@@ -53,7 +51,8 @@ _FUNNEL_SCHEMA = ", ".join([f"{k} string" for k in AREA_KEYS] + [f"{m} bigint" f
 
 def current_area_report(spark: SparkSession, root: str) -> DataFrame:
     """The report over all batches so far."""
-    return report_from_partials(read_part(spark, root, "data", _FUNNEL_SCHEMA), AREA_KEYS)
+    partials = ChangeTable(root).read(spark, _FUNNEL_SCHEMA)
+    return report_from_partials(add_partials(partials, AREA_KEYS), AREA_KEYS)
 
 
 def start_area_report_stream(spark: SparkSession, events_source: str, events_schema,
@@ -68,15 +67,12 @@ def start_area_report_stream(spark: SparkSession, events_source: str, events_sch
     events = reader.parquet(events_source)
     ranges = rules.select("start_ip", "end_ip", "province", "city", "isp")
     plan = plan_blocks(ranges, "start_ip", "end_ip")
+    table = ChangeTable(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        path = begin_version(spark, root, batch_tag(checkpoint, batch_id))
-        if path is None:
-            return
         geo = geolocate_with_plan(batch, ranges, plan)
-        current = read_part(spark, root, "data", _FUNNEL_SCHEMA)
-        write_part(spark, path, "data", add_partials(current, funnel_partials(geo, AREA_KEYS), AREA_KEYS))
-        finish_version(spark, path, batch_tag(checkpoint, batch_id))
+        table.write(funnel_partials(geo, AREA_KEYS), batch_tag(checkpoint, batch_id))
+        table.compact(spark, _FUNNEL_SCHEMA, lambda partials: add_partials(partials, AREA_KEYS))
 
     return start(events, handle, checkpoint, interval)
 

@@ -1,26 +1,27 @@
 """Storing job outputs as parquet tables in the shared folder.
 
-Two layouts are used:
-
-* **Versioned keyed tables** - ``{root}/v=00000001/{part}``... Each change writes the next version
-  completely (copy on write) from the previous one, and readers take the newest version that has
-  a ``_COMMIT`` marker. One version may hold several parts (a table and its offset ledger) that
-  become visible together. A reader never sees a half-written version, the plan never overwrites a
-  path it is reading, and a crashed write leaves the previous version current.
-* **Day-partitioned tables** - one folder for each ``batch_date``, so a rerun of one day replaces that
-  day only.
-
-Listing goes through Hadoop's FileSystem API so the same code works on local disk, HDFS or an
-object store.
+* **Change tables** take in batches of changes. A batch is one folder, written by one Spark job, and holds only its
+  own changes; whoever reads the table merges them, for example by keeping each key's last one. So a small batch
+  costs little however large the table is. Spark's ``_SUCCESS`` file completes a folder; one without it is ignored
+  and written anew. Every few batches are merged into a folder that takes their place.
+* **Day-partitioned tables** have one folder for each ``batch_date``, so a rerun of one day replaces that day only.
+
+Listing goes through Hadoop's FileSystem API so the same code works on local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logloom.operators.keyed import upsert_rows
+from logloom.operators.keyed import latest_per_key
 
-_VERSION_PREFIX = "v="
+#: Batches that are merged at a time.
+FAN_IN = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,130 +36,91 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-_COMMIT = "_COMMIT"
-DATA = "data"
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath, jvm = _fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return line or ""
-    finally:
-        stream.close()
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath, _ = _fs(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers whose commit marker exists, ascending."""
-    fs, hpath, jvm = _fs(spark, root)
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _COMMIT)):
-                found.append(int(name[len(_VERSION_PREFIX):]))
-    return sorted(found)
-
-
-def _version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_VERSION_PREFIX}{version:08d}"
-
-
-def committed_tag(spark: SparkSession, root: str, version: int) -> str:
-    """The tag written with a committed version."""
-    return _read_text(spark, f"{_version_path(root, version)}/{_COMMIT}")
-
-
-def find_tag(spark: SparkSession, root: str, tag: str) -> int | None:
-    """The committed version written under ``tag`` (newest first), or None."""
-    for version in reversed(committed_versions(spark, root)):
-        if committed_tag(spark, root, version) == tag:
-            return version
-    return None
-
-
-def read_part(spark: SparkSession, root: str, part: str = DATA, schema: str | None = None,
-              version: int | None = None) -> DataFrame | None:
-    """A part of the newest (or given) committed version; empty of ``schema`` when there is none."""
-    versions = committed_versions(spark, root)
-    if version is None and versions:
-        version = versions[-1]
-    if version is not None:
-        return spark.read.parquet(f"{_version_path(root, version)}/{part}")
-    if schema is not None:
-        return spark.createDataFrame([], schema)
-    return None
-
-
-def begin_version(spark: SparkSession, root: str, tag: str = "") -> str | None:
-    """Folder of the next version, or None when ``tag`` is already committed (a replay)."""
-    if tag and find_tag(spark, root, tag) is not None:
-        return None
-    versions = committed_versions(spark, root)
-    return _version_path(root, (versions[-1] + 1) if versions else 1)
-
-
-def write_part(spark: SparkSession, version_path: str, name: str, df: DataFrame) -> DataFrame:
-    """Write one part of an uncommitted version and return it as read back, so later parts build
-    on the stored rows instead of re-deriving them."""
-    path = f"{version_path}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def finish_version(spark: SparkSession, version_path: str, tag: str = "") -> None:
-    """Commit a version: its parts become visible together."""
-    _write_text(spark, f"{version_path}/{_COMMIT}", tag)
-
-
-def commit_version(spark: SparkSession, root: str, parts: dict[str, DataFrame], tag: str = "") -> int:
-    """Write ``parts`` together as the next version and commit them with one marker.
-
-    The parts become visible at once when the marker is written, so, for example, a replica and
-    its offset ledger always agree. If a version with the same non-empty ``tag`` is already
-    committed (a replayed micro-batch), nothing is written and that version is returned.
-    """
-    path = begin_version(spark, root, tag)
-    if path is None:
-        return find_tag(spark, root, tag)
-    for name, df in parts.items():
-        write_part(spark, path, name, df)
-    finish_version(spark, path, tag)
-    return int(path.rsplit(_VERSION_PREFIX, 1)[1])
-
-
-def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """The newest committed version of a single-part table."""
-    return read_part(spark, root, DATA, schema)
-
-
-def write_version(spark: SparkSession, root: str, df: DataFrame) -> str:
-    """Write ``df`` as the next version of the table at ``root`` and return its data path."""
-    version = commit_version(spark, root, {DATA: df})
-    return f"{_version_path(root, version)}/{DATA}"
+class Batch(NamedTuple):
+    """The changes of one batch, or of all batches from the ``first`` to the ``last`` merged."""
+
+    first: int
+    last: int
+    tag: str
+
+    @property
+    def folder(self) -> str:
+        return f"batch={self.first:010d}-{self.last:010d}.{self.tag}"
+
+
+class ChangeTable:
+    """A table kept as batches of changes in folders below ``root``. One writer at a time is assumed."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self._written: set[Batch] = set()
+        self._replaced: list[Batch] = []
+
+    def batches(self, spark: SparkSession) -> list[Batch]:
+        """The complete batches in order, without those that a merged one holds."""
+        fs, pattern, _ = _fs(spark, f"{self.root}/batch=*/_SUCCESS")
+        names = [status.getPath().getParent().getName() for status in fs.globStatus(pattern) or []]
+        found = [re.fullmatch(r"batch=(\d+)-(\d+)\.(.*)", name) for name in names]
+        kept: list[Batch] = []
+        for batch in sorted((Batch(int(m[1]), int(m[2]), m[3]) for m in found), key=lambda b: (b.first, -b.last)):
+            if not kept or batch.last > kept[-1].last:
+                kept.append(batch)
+        return kept
+
+    def write(self, changes: DataFrame, tag: str, partition_by: str | None = None) -> bool:
+        """Add a batch under ``tag``. A batch that the table already has (a replay) is left as it is."""
+        batches = self.batches(changes.sparkSession)
+        if tag in (batch.tag for batch in batches):
+            return False
+        number = batches[-1].last + 1 if batches else 0
+        self._write(changes, Batch(number, number, tag), partition_by)
+        return True
+
+    def _write(self, changes: DataFrame, batch: Batch, partition_by: str | None) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.root}/{batch.folder}", partitionBy=partition_by)
+        self._written.add(batch)
+
+    def read(self, spark: SparkSession, schema: str, batches: list[Batch] | None = None) -> DataFrame:
+        """The changes of all batches (or the given ones), with ``batch``, which sorts in their order."""
+        paths = [f"{self.root}/{batch.folder}" for batch in (self.batches(spark) if batches is None else batches)]
+        if not paths:
+            return spark.createDataFrame([], f"{schema}, batch string")
+        return spark.read.schema(f"{schema}, batch string").option("basePath", self.root).parquet(*paths)
+
+    def compact(self, spark: SparkSession, schema: str, merge: Callable[[DataFrame], DataFrame],
+                partition_by: str | None = None, fan_in: int = FAN_IN) -> None:
+        """Merge the last ``fan_in`` batches of one length, if there are so many, and go on with longer ones.
+
+        So each change is rewritten as often as the number of batches has digits to the base ``fan_in``. The
+        first batch, which a table starts from, and the newest, which may be replayed, stay alone. ``merge`` must
+        give rows that stand for all it gets. Folders that were replaced are removed at the next merge, so that
+        jobs that still read them can end; those that an earlier process wrote stay, unread.
+        """
+        batches = self.batches(spark)[1:-1]
+        while len(batches) >= fan_in:
+            due = batches[-fan_in:]
+            if len({b.last - b.first for b in due}) > 1:
+                return
+            merged = Batch(due[0].first, due[-1].last, "merged")
+            self._write(merge(self.read(spark, schema, due)).drop("batch"), merged, partition_by)
+            for old in self._replaced:
+                fs, path, _ = _fs(spark, f"{self.root}/{old.folder}")
+                fs.delete(path, True)
+            self._replaced = [batch for batch in due if batch in self._written]
+            batches = [*batches[:-fan_in], merged]
 
 
 def upsert_table(spark: SparkSession, root: str, rows: DataFrame, key: list[str],
                  order: list[str | Column] | None = None) -> DataFrame:
-    """Upsert ``rows`` into the keyed table at ``root`` and return the new current table."""
-    current = read_current(spark, root)
-    if current is None:
-        current = spark.createDataFrame([], rows.schema)
-    path = write_version(spark, root, upsert_rows(current, rows, key, order))
-    return spark.read.parquet(path)
+    """Upsert ``rows`` into the keyed table at ``root`` and return the table.
+
+    With ``order``, a key keeps its greatest row; of equals, and without ``order``, the last one stored. Then
+    ``rows`` must hold one row for each key. Only ``rows`` are written.
+    """
+    table = ChangeTable(root)
+    table.write(rows, f"upsert-{len(table.batches(spark))}")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    return latest_per_key(table.read(spark, schema), key, [*(order or []), F.col("batch")]).drop("batch")
 
 
 def write_day_partition(df: DataFrame, root: str, day: str, day_col: str = "batch_date") -> None:

@@ -6,10 +6,11 @@ import json
 
 from pyspark.sql import functions as F
 
-from logloom.plans.charges import apply_changes, change_effects, classify_changes, classify_csv, valid_events
+from logloom.plans.charges import apply_changes, change_effects, classify_changes, classify_csv, valid_events, ward_totals
 from logloom.plans.backfill import cyclic_lookup
+from logloom.session import run_dir
 from logloom.sources.charges import CHARGE_COLUMNS
-from logloom.streaming.charges import initial_state, merge_state, merge_state_statement
+from logloom.streaming.charges import charge_batch_handler, seeded_store
 
 N = len(CHARGE_COLUMNS)
 KEY_AT = CHARGE_COLUMNS.index("detail_sn")
@@ -89,14 +90,13 @@ def test_stream_merge_equals_batch_for_any_split(spark):
     target = spark.createDataFrame([tuple(record(k, "t")) for k in ("0", "7")],
                                    ", ".join(f"`{c}` string" for c in CHARGE_COLUMNS))
     batch = sorted(tuple(r) for r in apply_changes(target, change_effects(valid_events(msgs))).collect())
-    for split in (3, 13):
-        state = initial_state(target)
+    for split in (1, 3, 13):
+        store = seeded_store(spark, run_dir(spark, "replica"), target, totals=True)
+        handle = charge_batch_handler(spark, store, "checkpoint", totals=True)
         for lo in range(0, len(values), split):
-            part = msgs.where((F.col("offset") >= lo) & (F.col("offset") < lo + split))
-            state, _, _ = merge_state(state, change_effects(valid_events(part)))
-            state = state.checkpoint()
-        live = state.where(~F.col("deleted")).select("row.*").select(*CHARGE_COLUMNS)
-        assert sorted(tuple(r) for r in live.collect()) == batch
+            handle(msgs.where((F.col("offset") >= lo) & (F.col("offset") < lo + split)), lo)
+        assert sorted(tuple(r) for r in store.replica(spark).collect()) == batch
+        assert sorted(map(tuple, store.totals(spark).collect())) == sorted(map(tuple, ward_totals(store.replica(spark)).collect()))
 
 
 def test_cyclic_lookup_positions(spark):
@@ -108,14 +108,6 @@ def test_cyclic_lookup_positions(spark):
     assert got[0] == "p0" and got[-3] == "p0"
 
 
-def test_merge_statement_only_moves_forward():
-    sql = merge_state_statement("replica_state", "batch_changes")
-    assert sql.startswith("MERGE INTO replica_state t USING batch_changes s ON t.key = s.key")
-    assert "WHEN MATCHED AND struct(s.`phase`, s.`commit_lsn`, s.`change_lsn`, s.`offset`, s.`partition`) > " \
-           "struct(t.`phase`, t.`commit_lsn`, t.`change_lsn`, t.`offset`, t.`partition`) THEN UPDATE SET *" in sql
-    assert sql.endswith("WHEN NOT MATCHED THEN INSERT *")
-
-
 def test_long_quoted_fields_load(spark):
     fields = record("k1")
     fields[0] = 'a,"' * 300_000

@@ -11,7 +11,7 @@ from logloom.plans import adlog
 from logloom.session import run_dir
 from logloom.sources.ad_events import EVENT_COLUMNS
 from logloom.sources.jdbc import delete_statement, update_statement
-from logloom.tables import read_current, replace_table, upsert_table
+from logloom.tables import replace_table, upsert_table
 
 
 def test_batch_date_is_checked(spark, sf001):
@@ -82,11 +82,11 @@ def test_jdbc_statements():
     assert delete_statement("t", "s1", ["id"]) == "DELETE FROM t WHERE EXISTS (SELECT 1 FROM s1 s WHERE t.id = s.id)"
 
 
-def test_versioned_table_and_replace(spark):
-    root = run_dir(spark, "versions-test")
-    upsert_table(spark, root, spark.createDataFrame([(1, "a")], "k int, v string"), ["k"])
-    upsert_table(spark, root, spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string"), ["k"])
-    assert sorted(tuple(r) for r in read_current(spark, root).collect()) == [(1, "b"), (2, "c")]
+def test_keyed_and_replaced_tables(spark):
+    root = run_dir(spark, "upserts-test")
+    upsert_table(spark, root, spark.createDataFrame([(1, "a"), (3, "d")], "k int, v string"), ["k"])
+    table = upsert_table(spark, root, spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string"), ["k"])
+    assert sorted(tuple(r) for r in table.collect()) == [(1, "b"), (2, "c"), (3, "d")]
     name = f"bucketed_{os.getpid()}"
     replace_table(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), name, "k", 3)
     replace_table(spark, spark.createDataFrame([(3, "c")], "k int, v string"), name, "k", 3)
