@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+#: Rows of a few short columns that an executor can hold as a broadcast table (about 100 MB).
+BROADCAST_ROWS = 1_000_000
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -25,6 +27,14 @@ def broadcast_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
+def broadcast_if_few(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``table``, which has narrow rows, with a broadcast hint if it has at most ``rows`` of them.
+
+    They are counted, so ``table`` should be stored or persisted.
+    """
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
 def conform_schema(df: DataFrame, spec: list[tuple[str, str]], not_null: list[str] | None = None
                    ) -> tuple[DataFrame, DataFrame]:
     """Match columns by name to ``spec`` (name, type), cast with ``try_cast`` and split rows.

@@ -18,6 +18,7 @@ from logloom.operators import aggregates as agg
 from logloom.operators.components import connected_components
 from logloom.operators.funnel import funnel, funnel_aggs, funnel_conditions, funnel_report
 from logloom.operators.keyed import latest_per_key
+from logloom.operators.overlap import most_similar_sets
 from logloom.operators.range_join import plan_blocks, range_anti_join, range_join
 from logloom.session import run_dir
 from logloom.sources.ad_events import DETAIL_COLUMNS, read_ad_events
@@ -273,6 +274,17 @@ def app_unique_users_approx(spark: SparkSession, base_dir: str, rsd: float = 0.0
         F.count(F.lit(1)).alias("events"))
 
 
+def app_audience_overlap(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """For each app the ``n`` apps whose users are most alike, to extend a campaign to them.
+
+    An app's audience is the set of distinct user ids on its events.
+    """
+    users = _users(spark, base_dir).where(F.col("appid").isNotNull())
+    similar = most_similar_sets(users.select(F.col("appid").alias("name"), F.col("userid").alias("item")), n)
+    return similar.select(F.col("name").alias("appid"), "rank", F.col("other").alias("other_appid"),
+                          F.col("shared").alias("shared_users"), "similarity")
+
+
 def winprice_quantiles_by_province(spark: SparkSession, base_dir: str,
                                    accuracy: int = 10000) -> DataFrame:
     """Approximate median, p90 and p99 of winning prices per province (rank error ~ n/accuracy)."""

@@ -6,7 +6,7 @@ delivered more than once with identical content, so every job reads each positio
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.ip import ip_to_long as ip_to_long_col
@@ -16,6 +16,7 @@ from logloom.functions.times import bracket_time_text, day_key
 from logloom.operators.aggregates import one_per_key, top_n_per_group
 from logloom.operators.range_join import BlockPlan, range_join
 from logloom.plans.adlog import load_rules
+from logloom.session import shared_dir
 from logloom.sources.tables import read_table
 
 POSITION = ["topic", "partition", "offset"]
@@ -75,8 +76,19 @@ def geolocate_records(records: DataFrame, rules: DataFrame, plan: BlockPlan | No
                       plan=plan).select(*GEO_RECORD_COLUMNS)
 
 
-def sessionize(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per ip: a visit more than ``gap_minutes`` after the previous one starts a new one.
+EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def visit_seconds(records: DataFrame) -> DataFrame:
+    """``ip, url, t`` of visit records, stored once; ``t`` is the local time in seconds."""
+    shared_dir(records.sparkSession)
+    wall = F.to_timestamp_ntz(F.col("time"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    return records.select("ip", "url", F.timestamp_diff("SECOND", F.expr(EPOCH), wall).alias("t")).checkpoint()
+
+
+def with_session(visits: DataFrame, gap: int) -> DataFrame:
+    """Adds ``s``, the start of the visit's session: a visit more than ``gap`` seconds after the previous one of
+    its ip starts a new one.
 
     A busy address can hold a large share of all visits, so no step puts all of one address's rows
     in one window. Visits are first reduced to distinct (ip, second) points, which the windows
@@ -88,12 +100,8 @@ def sessionize(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     2. A point's session start is the last start at or before it: the running maximum inside its
        bucket, or else carried from earlier buckets by a window over per-bucket rows, of which an
        address has at most one per ``gap`` of elapsed time.
-    3. Visits join back on (ip, second) and aggregate per (ip, session start).
+    3. Visits join back on (ip, second).
     """
-    gap = gap_minutes * 60
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    secs = F.timestamp_diff("SECOND", epoch, F.to_timestamp_ntz(F.col("time"), F.lit("yyyy-MM-dd HH:mm:ss")))
-    visits = records.select("ip", "url", "time", secs.alias("t"))
     points = visits.select("ip", "t").distinct().withColumn("b", F.floor(F.col("t") / gap))
     last_in_bucket = (points.groupBy("ip", "b").agg(F.max("t").alias("prev_bucket_max"))
                       .withColumn("b", F.col("b") + 1))
@@ -109,11 +117,22 @@ def sessionize(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
     carried = per_bucket.select("ip", "b", F.max("bucket_last_start").over(earlier).alias("carried"))
     session_of = (marked.join(carried, ["ip", "b"], "left")
                   .select("ip", "t", F.coalesce("start_in_bucket", "carried").alias("s")))
-    return (visits.join(session_of, ["ip", "t"])
-            .groupBy("ip", "s")
-            .agg(F.min("time").alias("session_start"), F.max("time").alias("session_end"),
-                 F.count(F.lit(1)).alias("hits"), F.count_distinct("url").alias("pages"))
-            .select("ip", "session_start", "session_end", "hits", "pages"))
+    return visits.join(session_of, ["ip", "t"])
+
+
+def session_rows(sessions: DataFrame) -> DataFrame:
+    """Sessions (``ip, first, last, hits, pages``) with their bounds in seconds as local time texts."""
+    def text(column: str) -> Column:
+        return F.date_format(F.timestamp_add("SECOND", F.col(column), F.expr(EPOCH)), "yyyy-MM-dd HH:mm:ss")
+
+    return sessions.select("ip", text("first").alias("session_start"), text("last").alias("session_end"), "hits", "pages")
+
+
+def sessionize(records: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per ip: a visit more than ``gap_minutes`` after the previous one starts a new one."""
+    visits = with_session(visit_seconds(records), gap_minutes * 60)
+    return session_rows(visits.groupBy("ip", "s").agg(
+        F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("hits"), F.count_distinct("url").alias("pages")))
 
 
 # ---------------------------------------------------------------------------------------------

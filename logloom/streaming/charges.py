@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logloom.operators.aggregates import one_per_key
-from logloom.operators.joins import broadcast_join
+from logloom.operators.joins import broadcast_if_few, broadcast_join
 from logloom.operators.keyed import latest_per_key
 from logloom.plans.charges import (ORDER, ORDER_TYPES, POSITION, change_effects, charge_table,
                                    classify_changes, offset_ledger, valid_fee)
@@ -57,10 +57,10 @@ class ChargeStore:
         return self.table.read(spark, SCHEMA).where(F.col("kind") == kind).select(*KINDS[kind])
 
     def state(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
-        """The last change of each key, or of those in ``keys`` (few enough to broadcast)."""
+        """The last change of each key, or of those in ``keys``."""
         rows = self._rows(spark, "state")
         if keys is not None:
-            rows = rows.join(F.broadcast(keys), "key", "left_semi")
+            rows = rows.join(keys, "key", "left_semi")
         # Loaded rows have one row a key, so only the changes are grouped.
         changes = last_changes(rows.where("phase = 1"))
         return broadcast_join(rows.where("phase = 0"), changes.select("key"), "key", "left_anti").unionByName(changes)
@@ -146,7 +146,7 @@ def charge_batch_handler(spark: SparkSession, store: ChargeStore, checkpoint: st
         parts = {"state": changes, "reject": events.where(F.col("reason").isNotNull()), "ledger": offset_ledger(batch, groupid)}
         try:
             if totals:
-                before = store.state(spark, changes.select("key"))
+                before = store.state(spark, broadcast_if_few(changes.select("key")))
                 after = last_changes(before.unionByName(changes.select(*before.columns)))
                 parts["total"] = total_changes(before, after)
             store.write(batch_tag(checkpoint, batch_id), **parts)
