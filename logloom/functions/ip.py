@@ -35,8 +35,3 @@ def ip_to_long(c: ColumnOrName, strict: bool = False) -> Column:
         return F.when(text.rlike(octets), four)
     return (F.when(text.rlike(r"\A[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\.*\z"), four)
             .when(all_digits, folded))
-
-
-def ip_bucket(c: ColumnOrName, bits: int) -> Column:
-    """The address block of an integer address: ``ip_long >> bits``."""
-    return F.shiftright(_col(c), bits)

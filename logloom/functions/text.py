@@ -40,8 +40,3 @@ def token(tokens: Column, index: int) -> Column:
 def unquote(c: ColumnOrName) -> Column:
     """Remove every double quote from a field, as the log cleaners do."""
     return F.replace(_col(c), F.lit('"'), F.lit(""))
-
-
-def extract_field(c: ColumnOrName, sep: str, index: int) -> Column:
-    """Pick the ``index``-th field of a delimited text (JVM split rules) without its quotes."""
-    return unquote(token(split_jvm(c, sep), index))

@@ -110,18 +110,6 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: st
     return probe.join(build, cond, how).drop(_POINT_BLOCK, _BLOCK)
 
 
-def range_join_left(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: str,
-                    **kwargs) -> DataFrame:
-    """Every point once or more: matching ranges attached, misses with NULL range columns."""
-    return range_join(points, ranges, point, lo, hi, how="left", **kwargs)
-
-
-def range_join_inner(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: str,
-                     **kwargs) -> DataFrame:
-    """Only points inside at least one range, one row per matching range."""
-    return range_join(points, ranges, point, lo, hi, how="inner", **kwargs)
-
-
 def range_anti_join(points: DataFrame, ranges: DataFrame, point: str, lo: str, hi: str,
                     plan: BlockPlan | None = None,
                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

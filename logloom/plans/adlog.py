@@ -9,14 +9,14 @@ from __future__ import annotations
 import datetime
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.ip import ip_to_long as ip_to_long_col
 from logloom.functions.times import request_wall_time
 from logloom.operators import aggregates as agg
 from logloom.operators.components import connected_components
-from logloom.operators.funnel import funnel, funnel_aggs, funnel_conditions, funnel_report
+from logloom.operators.funnel import REPORT_MEASURES, funnel, funnel_aggs, funnel_conditions, funnel_report
 from logloom.operators.keyed import latest_per_key
 from logloom.operators.overlap import most_similar_sets
 from logloom.operators.range_join import plan_blocks, range_anti_join, range_join
@@ -25,7 +25,7 @@ from logloom.sources.ad_events import DETAIL_COLUMNS, read_ad_events
 from logloom.sources.files import scan_ip_rule_file, scan_json
 from logloom.sources.ip_rules import parse_ip_rules as parse_rule_lines
 from logloom.sources.tables import read_table
-from logloom.tables import upsert_table, write_day_partition
+from logloom.tables import list_folders, replace_partitions, upsert_table
 
 AREA_KEYS = ["provincename", "cityname"]
 APP_KEYS = ["appid", "appname"]
@@ -63,19 +63,30 @@ def detail_split(geolocated: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(detail, rejects)``: detail has the 88 columns in table order; rejects carry the
     event's ip, sessionid, requestdate and appid with ``null_columns`` in table order.
     """
+    complete = _complete()
+    detail = geolocated.where(complete).select(*DETAIL_COLUMNS)
+    rejects = geolocated.where(~complete).select(*REJECT_COLUMNS, _null_columns().alias("null_columns"))
+    return detail, rejects
+
+
+REJECT_COLUMNS = ["ip", "sessionid", "requestdate", "appid"]
+
+
+def _complete() -> Column:
+    """Whether a row has a value in every detail column."""
     complete = F.lit(True)
     for c in DETAIL_COLUMNS:
         complete = complete & F.col(c).isNotNull()
-    nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in DETAIL_COLUMNS]))
-    detail = geolocated.where(complete).select(*DETAIL_COLUMNS)
-    rejects = (geolocated.where(~complete)
-               .select("ip", "sessionid", "requestdate", "appid", nulls.alias("null_columns")))
-    return detail, rejects
+    return complete
+
 
+def _null_columns() -> Column:
+    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in DETAIL_COLUMNS]))
 
-def province_city_counts(rows: DataFrame) -> DataFrame:
+
+def province_city_counts(rows: DataFrame, keys: list[str] = AREA_KEYS) -> DataFrame:
     """Rows per (provincename, cityname), NULL geography included."""
-    return rows.groupBy(*AREA_KEYS).agg(F.count(F.lit(1)).alias("cnt"))
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -431,6 +442,35 @@ def check_batch_date(batch_date: str | None) -> str:
     return text
 
 
+def warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the ad warehouse with its ``batch_date``: one of ``REPORT_TABLES``, or ``detail_rejects``."""
+    located = {"detail": "located/rejected=false", "detail_rejects": "located/rejected=true"}
+    table = spark.read.parquet(f"{root.rstrip('/')}/{located.get(name, name)}")
+    table = table.withColumn("batch_date", F.col("batch_date").cast("string"))
+    return table.select(*REJECT_COLUMNS, "null_columns", "batch_date") if name == "detail_rejects" else table.drop("null_columns")
+
+
+def store_reports(spark: SparkSession, geolocated: DataFrame, days: list[str], root: str) -> None:
+    """Replace the detail and the reports of ``days``, the values of ``batch_date`` in ``geolocated``.
+
+    Located rows are written once, those with NULLs apart from the detail. The reports of all days are computed
+    together from the stored detail.
+    """
+    root = root.rstrip("/")
+    located = geolocated.select(*DETAIL_COLUMNS, F.when(~_complete(), _null_columns()).alias("null_columns"),
+                                (~_complete()).alias("rejected"), "batch_date")
+    replace_partitions(located, f"{root}/located", ["rejected", "batch_date"], [(r, day) for r in (False, True) for day in days])
+    stored = warehouse_table(spark, root, "detail").where(F.col("batch_date").isin(days))
+    areas, apps = (["batch_date", *keys] for keys in (AREA_KEYS, APP_KEYS))
+    reports = {
+        "province_city_stat": province_city_counts(stored, areas),
+        "area_stat": funnel_report(funnel(stored, areas), areas),
+        "app_stat": funnel_report(funnel(stored, apps), apps),
+    }
+    for name, report in reports.items():
+        replace_partitions(report, f"{root}/{name}", ["batch_date"], [(day,) for day in days])
+
+
 def daily_ad_reports(spark: SparkSession, base_dir: str, batch_date: str = "20260302",
                      warehouse: str | None = None) -> DataFrame:
     """Nightly job for one day: store the detail, then the three reports computed from the stored
@@ -439,22 +479,30 @@ def daily_ad_reports(spark: SparkSession, base_dir: str, batch_date: str = "2026
     Returns one row per table with the rows written for the day.
     """
     day = check_batch_date(batch_date)
-    root = (warehouse or run_dir(spark, "ad_warehouse")).rstrip("/")
-    detail, rejects = detail_split(geolocated_events(spark, base_dir))
-    write_day_partition(detail, f"{root}/detail", day)
-    write_day_partition(rejects, f"{root}/detail_rejects", day)
-    stored = spark.read.schema(detail.schema).parquet(f"{root}/detail/batch_date={day}")
-    reports = {
-        "province_city_stat": province_city_counts(stored),
-        "area_stat": funnel_report(funnel(stored, AREA_KEYS), AREA_KEYS),
-        "app_stat": funnel_report(funnel(stored, APP_KEYS), APP_KEYS),
-    }
-    for name, df in reports.items():
-        write_day_partition(df, f"{root}/{name}", day)
-    counts = [(name, day, spark.read.parquet(f"{root}/{name}/batch_date={day}").count()) for name in REPORT_TABLES]
+    root = warehouse or run_dir(spark, "ad_warehouse")
+    store_reports(spark, geolocated_events(spark, base_dir).withColumn("batch_date", F.lit(day)), [day], root)
+    counts = [(name, day, warehouse_table(spark, root, name).where(F.col("batch_date") == day).count()) for name in REPORT_TABLES]
     return spark.createDataFrame(counts, "table_name string, batch_date string, rows bigint")
 
 
+def nightly_reports(spark: SparkSession, events_root: str, rules_path: str, warehouse: str) -> DataFrame:
+    """The nightly job from raw files, for every day present: ``events_root`` has a folder of JSON-lines events for
+    each day, named yyyyMMdd, and ``rules_path`` is the rule text file.
+
+    All days run in one plan and replace their partitions of the warehouse's tables; folders of another name are
+    passed over. Returns ``app_stat`` with all its partitions.
+    """
+    days = [name for name in list_folders(spark, events_root) if re.fullmatch("[0-9]{8}", name)]
+    for day in days:
+        check_batch_date(day)
+    if not days:
+        raise ValueError(f"no folder of a day in {events_root}")
+    folder = F.regexp_extract("_metadata.file_path", r"/([0-9]{8})/[^/]*$", 1)
+    events = scan_json(spark, [f"{events_root.rstrip('/')}/{day}" for day in days]).withColumn("batch_date", folder)
+    store_reports(spark, geolocate(events, scan_ip_rule_file(spark, rules_path)), days, warehouse)
+    return warehouse_table(spark, warehouse, "app_stat").select("batch_date", *APP_KEYS, *REPORT_MEASURES)
+
+
 def ad_log_etl(spark: SparkSession, raw_json_path: str, rules_path: str) -> tuple[DataFrame, DataFrame]:
     """The detail build from raw inputs: JSON-lines events and a pipe-delimited rule text file.
 

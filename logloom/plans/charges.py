@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from logloom.operators.aggregates import one_per_key
 from logloom.operators.joins import broadcast_join
 from logloom.operators.keyed import delete_rows, insert_rows, latest_per_key, update_rows
+from logloom.operators.reconcile import differing_rows
 from logloom.sources.charges import CHARGE_COLUMNS, KEY, decode_envelopes, fields_to_row, parse_csv_lines
+from logloom.sources.files import scan_text
 from logloom.sources.tables import read_table
 
 POSITION = ["topic", "partition", "offset"]
@@ -132,6 +134,19 @@ def apply_changes(target: DataFrame, effects: DataFrame) -> DataFrame:
     return kept.select(*CHARGE_COLUMNS).unionByName(upserted.select(*CHARGE_COLUMNS))
 
 
+def reconcile_charges(spark: SparkSession, extract_path: str, replica: DataFrame) -> DataFrame:
+    """How the replica differs from the extract's headerless CSV files: ``detail_sn, difference, changed_columns``.
+
+    ``difference`` is ``extract_only``, ``replica_only`` or ``changed``. NULL and empty text count as equal, as CSV
+    can't tell them apart. Lines that can't be loaded, and rows without a key, are left out.
+    """
+    extract = classify_csv(scan_text(spark, extract_path))[0]
+    keyed = [table.where(F.col(KEY) != "") for table in (extract, replica)]
+    found = differing_rows(*keyed, KEY, [c for c in CHARGE_COLUMNS if c != KEY])
+    side = F.when(F.col("in_left") & F.col("in_right"), "changed").when(F.col("in_left"), "extract_only").otherwise("replica_only")
+    return found.select(KEY, side.alias("difference"), "changed_columns")
+
+
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "change_messages")
 

@@ -108,7 +108,7 @@ def read_ad_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ad_events")
 
 
-def read_json_events(spark: SparkSession, path: str, declared: bool = True) -> DataFrame:
+def read_json_events(spark: SparkSession, path: str | list[str], declared: bool = True) -> DataFrame:
     """Raw JSON-lines events; with ``declared`` the 85 event fields are read with fixed types
     instead of inferring a schema (inference costs a full extra pass over the input)."""
     reader = spark.read

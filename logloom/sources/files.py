@@ -9,7 +9,7 @@ from logloom.sources.ad_events import read_json_events
 from logloom.sources.ip_rules import parse_ip_rules
 
 
-def scan_json(spark: SparkSession, path: str, declared: bool = True) -> DataFrame:
+def scan_json(spark: SparkSession, path: str | list[str], declared: bool = True) -> DataFrame:
     """JSON-lines ad events (declared schema by default; inference costs an extra pass)."""
     return read_json_events(spark, path, declared)
 
@@ -19,32 +19,6 @@ def scan_text(spark: SparkSession, path: str, column: str = "line") -> DataFrame
     return spark.read.text(path).select(F.col("value").alias(column))
 
 
-def scan_csv(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Headerless CSV as ``width`` string columns ``_c0..``; every value stays text."""
-    schema = ", ".join(f"_c{i} string" for i in range(width))
-    return spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE").csv(path)
-
-
-def scan_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:
-    """A catalog table by name, or files of ``fmt`` by path."""
-    if "/" in name_or_path:
-        return spark.read.format(fmt).load(name_or_path)
-    return spark.table(name_or_path)
-
-
-def scan_xml(spark: SparkSession, path: str, row_tag: str, schema: str | None = None) -> DataFrame:
-    """XML files as rows of ``row_tag`` elements (attributes as ``_name`` fields)."""
-    reader = spark.read.option("rowTag", row_tag).option("ignoreSurroundingSpaces", "false")
-    if schema:
-        reader = reader.schema(schema)
-    return reader.xml(path)
-
-
-def scan_binary(spark: SparkSession, glob: str) -> DataFrame:
-    """Whole files as ``path, modification_time, length, content`` rows (one row per file)."""
-    return spark.read.format("binaryFile").load(glob)
-
-
 def scan_ip_rule_file(spark: SparkSession, path: str) -> DataFrame:
     """A pipe-delimited rule text file parsed into ranges."""
     return parse_ip_rules(scan_text(spark, path))

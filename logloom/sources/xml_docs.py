@@ -78,8 +78,3 @@ def malformed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             except (ET.ParseError, TypeError) as exc:
                 out.append((doc_id, str(exc)))
         yield pd.DataFrame(out, columns=["doc_id", "error"])
-
-
-def is_blank(text: str | None) -> bool:
-    """True for missing text or text of XML white space only."""
-    return text is None or text.strip(XML_WHITESPACE) == ""

@@ -4,7 +4,7 @@
   own changes; whoever reads the table merges them, for example by keeping each key's last one. So a small batch
   costs little however large the table is. Spark's ``_SUCCESS`` file completes a folder; one without it is ignored
   and written anew. Every few batches are merged into a folder that takes their place.
-* **Day-partitioned tables** have one folder for each ``batch_date``, so a rerun of one day replaces that day only.
+* **Partitioned tables** have one folder for each day, so a rerun of some days replaces those only.
 
 Listing goes through Hadoop's FileSystem API so the same code works on local disk, HDFS or an object store.
 """
@@ -15,7 +15,7 @@ import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.keyed import latest_per_key
@@ -123,12 +123,26 @@ def upsert_table(spark: SparkSession, root: str, rows: DataFrame, key: list[str]
     return latest_per_key(table.read(spark, schema), key, [*(order or []), F.col("batch")]).drop("batch")
 
 
-def write_day_partition(df: DataFrame, root: str, day: str, day_col: str = "batch_date") -> None:
-    """Replace the partition of one day with ``df``, which lacks the day's column.
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted."""
+    fs, hpath, _ = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())
+
+
+def replace_partitions(df: DataFrame, root: str, by: list[str], partitions: list[tuple]) -> None:
+    """Replace ``partitions``, values of the columns ``by``, with the rows of ``df``, all in one write.
 
-    The rows go straight to the day's folder, so a day without rows ends up empty.
+    Other partitions stay as they are, and a partition without rows ends up empty.
     """
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{day_col}={day}")
+    found = Observation()
+    seen = df.observe(found, F.collect_set(F.concat_ws("/", *by)).alias("names"))
+    seen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(root)
+    written = set(found.get["names"])
+    for values in partitions:
+        texts = [str(value).lower() if isinstance(value, bool) else str(value) for value in values]
+        if "/".join(texts) not in written:
+            folder = "/".join(f"{name}={text}" for name, text in zip(by, texts))
+            df.drop(*by).limit(0).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{folder}")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, name: str, bucket_column: str, buckets: int = 3) -> None:

@@ -28,7 +28,7 @@ def test_rerun_replaces_only_its_day(spark, sf001):
     assert first == again
     for table, rows in first.items():
         days = {str(r["batch_date"]): r["count"] for r in
-                spark.read.parquet(f"{root}/{table}").groupBy("batch_date").count().collect()}
+                adlog.warehouse_table(spark, root, table).groupBy("batch_date").count().collect()}
         assert days == {"20260302": rows, "20260303": rows}
     detail = adlog.ad_detail_etl(spark, sf001)
     assert first["detail"] == detail.count()

@@ -7,7 +7,7 @@ from logloom.functions.times import request_wall_time
 from logloom.operators.funnel import funnel, funnel_report
 from logloom.plans import adlog, charges
 from logloom.session import run_dir
-from logloom.tables import write_day_partition
+from logloom.tables import replace_partitions
 
 
 def test_report_by_day_equals_each_days_report(spark, sf001):
@@ -24,11 +24,29 @@ def test_report_by_day_equals_each_days_report(spark, sf001):
 
 def test_a_day_without_rows_is_emptied(spark):
     root = run_dir(spark, "days")
-    rows = spark.createDataFrame([(1,), (2,)], "n int")
-    write_day_partition(rows, root, "20260302")
-    write_day_partition(rows, root, "20260303")
-    write_day_partition(rows.limit(0), root, "20260302")
-    assert {(r.n, r.batch_date) for r in spark.read.parquet(root).collect()} == {(1, 20260303), (2, 20260303)}
+    rows = spark.createDataFrame([(1, "20260302"), (2, "20260302"), (3, "20260303"), (4, "20260304")], "n int, day string")
+    days = [("20260302",), ("20260303",), ("20260304",)]
+    replace_partitions(rows, root, ["day"], days)
+    replace_partitions(rows.where("n = 3").withColumn("n", F.lit(5)), root, ["day"], days[:2])
+    assert {(r.n, r.day) for r in spark.read.parquet(root).collect()} == {(5, 20260303), (4, 20260304)}
+
+
+def test_all_days_from_raw_files_equal_one_job_a_day(spark, sf001):
+    """Rows of the test tables as files; the second run gets one day only, without rows that can be stored."""
+    work = run_dir(spark, "raw-files")
+    events = spark.read.parquet(f"{sf001}/ad_events.parquet").withColumn("day", F.date_format(request_wall_time("requestdate"), "yyyyMMdd"))
+    for day in ("20260303", "20260304"):
+        events.where(F.col("day") == day).drop("day").write.json(f"{work}/events/{day}")
+    spark.read.parquet(f"{sf001}/ip_rules.parquet").write.text(f"{work}/rules")
+    found = adlog.nightly_reports(spark, f"{work}/events", f"{work}/rules", f"{work}/warehouse").collect()
+    detail = adlog.ad_detail_etl(spark, sf001).withColumn("day", F.date_format(request_wall_time("requestdate"), "yyyyMMdd"))
+    expected = {day: {tuple(r) for r in funnel_report(funnel(detail.where(F.col("day") == day), adlog.APP_KEYS), adlog.APP_KEYS).collect()}
+                for day in ("20260303", "20260304")}
+    for day, rows in expected.items():
+        assert rows and {tuple(r)[1:] for r in found if r.batch_date == day} == rows
+    events.where("day = '20260303'").select("ip").write.json(f"{work}/again/20260303")
+    rerun = adlog.nightly_reports(spark, f"{work}/again", f"{work}/rules", f"{work}/warehouse").collect()
+    assert {r.batch_date for r in rerun} == {"20260304"} and len(rerun) == len(expected["20260304"])
 
 
 @pytest.mark.parametrize("date", [" 20260302 ", "", "2026030", "20260230", "２０２６０３０２"])
