@@ -3,8 +3,9 @@
 An .xlsx file is a zip archive of XML parts. Spark has no reader for it, so each workbook's bytes are
 unpacked inside the task that holds them (``mapInPandas``): the workbook part names the first sheet,
 its relationship gives the sheet's part, and cells are read from that part with shared or inline
-strings resolved. Workbooks are independent, so parallelism is per file and nothing passes through
-the driver.
+strings resolved. Parts are read as events, so a sheet's rows are never held together; a workbook is
+read through once before its rows are returned, as damage may only show at its end. Workbooks are
+independent, so parallelism is per file and nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ ROW_SCHEMA = "path string, sheet_row int, date_field string, other_field string"
 REJECT_SCHEMA = "path string, error string"
 
 
-# What a damaged archive, an encrypted one (RuntimeError) or one with an unknown compression raises.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, OSError, EOFError, KeyError,
-              ET.ParseError, ValueError, IndexError, struct.error)
+# What a damaged archive, an encrypted one (RuntimeError), one with an unknown compression or a part in an
+# unknown encoding (LookupError) raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, RuntimeError, NotImplementedError, OSError, EOFError, LookupError,
+              ET.ParseError, ValueError, struct.error)
+FRAME_ROWS = 10_000
 
 
 class WorkbookError(ValueError):
@@ -58,8 +61,21 @@ def _first_sheet_part(z: zipfile.ZipFile) -> str:
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return [_rich_text(si) for si in root.iter(f"{NS_MAIN}si")]
+    return [_rich_text(item) for item in _elements(z, "xl/sharedStrings.xml", f"{NS_MAIN}si")]
+
+
+def _elements(z: zipfile.ZipFile, part: str, name: str) -> Iterator[ET.Element]:
+    """The elements of one name in a part, each when it ends; it is emptied afterwards."""
+    parents = []
+    with z.open(part) as stream:
+        for event, element in ET.iterparse(stream, ("start", "end")):
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == name:
+                yield element
+                parents[-1].remove(element)
 
 
 def _rich_text(item: ET.Element) -> str:
@@ -105,53 +121,52 @@ def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
     return number_text(v.text)
 
 
-def read_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
+def iter_first_sheet(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     """Rows of the first worksheet as ``(row_number, [cell text by column])``; raises WorkbookError."""
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
         part = _first_sheet_part(z)
         shared = _shared_strings(z)
-        sheet = ET.fromstring(z.read(part))
+        for pos, row in enumerate(_elements(z, part, f"{NS_MAIN}row"), start=1):
+            cells: list[str | None] = []
+            for cpos, cell in enumerate(row.iter(f"{NS_MAIN}c")):
+                col = _column_index(cell.get("r"), cpos)
+                cells += [None] * (col + 1 - len(cells))
+                cells[col] = _cell_text(cell, shared)
+            if cells:
+                yield int(row.get("r") or pos), cells
     except UNREADABLE as exc:
         raise WorkbookError(str(exc)) from exc
-    data = sheet.find(f"{NS_MAIN}sheetData")
-    rows = []
-    if data is None:
-        return rows
-    for pos, row in enumerate(data.iter(f"{NS_MAIN}row"), start=1):
-        number = int(row.get("r") or pos)
-        cells: list[str | None] = []
-        has_cell = False
-        for cpos, cell in enumerate(row.iter(f"{NS_MAIN}c")):
-            has_cell = True
-            col = _column_index(cell.get("r"), cpos)
-            while len(cells) <= col:
-                cells.append(None)
-            try:
-                cells[col] = _cell_text(cell, shared)
-            except (ValueError, IndexError) as exc:
-                raise WorkbookError(str(exc)) from exc
-        if has_cell:
-            rows.append((number, cells))
-    return rows
+
+
+def read_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
+    """All rows of ``iter_first_sheet``."""
+    return list(iter_first_sheet(content))
+
+
+def check_workbook(content: bytes) -> None:
+    """Raises WorkbookError unless the whole first worksheet can be read."""
+    for _ in iter_first_sheet(content):
+        pass
 
 
 def sheet_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """mapInPandas body: workbook rows below the header row, columns A and B."""
+    columns = ["path", "sheet_row", "date_field", "other_field"]
+    out = []
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                rows = read_first_sheet(bytes(content))
+                check_workbook(content)
             except WorkbookError:
                 continue
-            for number, cells in rows:
-                if number <= 1:
-                    continue
-                a = cells[0] if len(cells) > 0 else None
-                b = cells[1] if len(cells) > 1 else None
-                out.append((path, number, a, b))
-        yield pd.DataFrame(out, columns=["path", "sheet_row", "date_field", "other_field"])
+            for number, cells in iter_first_sheet(content):
+                if number > 1:
+                    out.append((path, number, *(cells + [None])[:2]))
+                if len(out) == FRAME_ROWS:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+    yield pd.DataFrame(out, columns=columns)
 
 
 def unreadable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +175,7 @@ def unreadable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                read_first_sheet(bytes(content))
+                check_workbook(content)
             except WorkbookError as exc:
                 out.append((path, str(exc)))
         yield pd.DataFrame(out, columns=["path", "error"])

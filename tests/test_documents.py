@@ -2,12 +2,16 @@
 
 import io
 import json
+import tracemalloc
 import zipfile
 
+import pandas as pd
+import pytest
+
 from logloom.plans.documents import car_names, read_catalogue, write_catalogue, xml_children, xml_elements
 from logloom.session import run_dir
 from logloom.sources import region_tree
-from logloom.sources.xlsx import WorkbookError, number_text, read_first_sheet
+from logloom.sources.xlsx import WorkbookError, number_text, read_first_sheet, sheet_rows, unreadable
 
 DOC = ('<?xml version="1.0" encoding="UTF-8"?>\n<cars><!-- note -->\n'
        '  <supercars company="A &amp; B"><carname type="rally"> R1 </carname>'
@@ -32,7 +36,8 @@ def test_xml_walk_and_names(spark):
 
 def test_catalogue_round_trip(spark):
     rows = [("A & B", "rally", " R1 "), ("A & B", None, "C<2>"), (None, "gt", "N1"), ("Z", "x", ""),
-            ("two\nlines", "tab\there", "a\r\nb\nc")]
+            ("two\nlines", "tab\there", "a\r\nb\nc"),
+            ("Z", " ", "  "), ("Z", "x", " \n ")]
     names = spark.createDataFrame(rows, "company string, type string, carname string")
     path = run_dir(spark, "catalogue-test")
     write_catalogue(names, path)
@@ -111,6 +116,32 @@ def test_region_trees_of_any_depth_with_text_leaves(spark):
     assert nodes == expected
 
 
+@pytest.mark.parametrize("name, old, new", [
+    ("row number", b'r="2"', b'r="x"'), ("column", b'r="A1"', b'r="?"'), ("encoding", b"<worksheet", b'<?xml version="1.0" encoding="no-such"?><worksheet'),
+    ("shared string", b't="s"><v>0', b't="s"><v>9')])
+def test_odd_parts_do_not_end_the_job(name, old, new):
+    cells = '<row r="1"><c r="A1" t="inlineStr"><is><t>h</t></is></c></row><row r="2"><c r="A2" t="s"><v>0</v></c></row>'
+    source, target = zipfile.ZipFile(io.BytesIO(xlsx_bytes(cells))), io.BytesIO()
+    with zipfile.ZipFile(target, "w") as z:
+        for part in source.namelist():
+            data = source.read(part)
+            z.writestr(part, data.replace(old, new) if part.endswith("sheet1.xml") else data)
+    frame = pd.DataFrame({"path": ["a", "b"], "content": [target.getvalue(), xlsx_bytes(cells)]})
+    rejected = pd.concat(unreadable(iter([frame])))["path"].tolist()
+    rows = pd.concat(sheet_rows(iter([frame])))["path"].tolist()
+    assert rejected == ([] if name == "column" else ["a"]) and rows == (["a", "b"] if name == "column" else ["b"])
+
+
+def test_a_sheet_of_many_rows_takes_little_memory():
+    text = "".join(f'<row r="{n}"><c r="A{n}"><v>{n}</v></c><c r="B{n}" t="inlineStr"><is><t>value {n}</t></is></c></row>' for n in range(1, 300_001))
+    frame = pd.DataFrame({"path": ["a"], "content": [xlsx_bytes(text)]})
+    tracemalloc.start()
+    rows = sum(len(part) for part in sheet_rows(iter([frame])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 299_999 and peak < 20_000_000
+
+
 def test_damaged_workbooks_are_named_and_others_load():
     good = xlsx_bytes('<row r="1"><c r="A1" t="inlineStr"><is><t>a</t></is></c></row>')
     unread = 0

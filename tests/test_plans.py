@@ -2,7 +2,7 @@
 
 import pytest
 
-from logloom.plans import adlog, backfill, charges, courselog, weblog
+from logloom.plans import adlog, backfill, charges, courselog, documents, weblog
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
 
@@ -39,3 +39,11 @@ def test_backfill_lookup_is_not_single_partition(spark, sf001):
     # Only the table of per-partition row counts (one row per partition) is gathered in one place.
     single = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert len(single) == 1 and "keys=[__part" in lines[single[0] + 1]
+
+
+def test_car_names_come_from_one_walk(spark, sf001):
+    assert plan_text(documents.xml_car_names(spark, sf001)).count("MapInPandas") == 1
+
+
+def test_sessions_parse_the_log_once(spark, sf001):
+    assert "access_messages" not in plan_text(weblog.access_sessions(spark, sf001))  # they start from stored points
