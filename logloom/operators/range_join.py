@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CANDIDATE_BITS = (16, 20, 24, 28, 32, 40, 48, 56, 62)
@@ -121,3 +121,17 @@ def range_anti_join(points: DataFrame, ranges: DataFrame, point: str, lo: str, h
     probe = points.withColumn(_POINT_BLOCK, F.shiftright(point, plan.bits))
     cond = (F.col(_POINT_BLOCK) == F.col(_BLOCK)) & F.col(point).between(F.col(lo), F.col(hi))
     return probe.join(build, cond, "left_anti").drop(_POINT_BLOCK)
+
+
+def merge_ranges(ranges: DataFrame, keys: list[str], lo: str, hi: str) -> DataFrame:
+    """The union of each key's ranges (both bounds included) as ranges that don't overlap: ``keys, lo, hi``.
+
+    A sweep over the ranges by their start: one that starts after all earlier ones have ended opens a new range. A
+    range with its bounds reversed holds nothing and is left out.
+    """
+    sweep = Window.partitionBy(*keys).orderBy(lo, hi)
+    reached = F.max(hi).over(sweep.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (reached.isNull() | (F.col(lo) > reached)).cast("int")
+    marked = ranges.where(F.col(lo) <= F.col(hi)).select(*keys, lo, hi, opens.alias("__opens"))
+    return (marked.withColumn("__n", F.sum("__opens").over(sweep.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*keys, "__n").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("__n"))

@@ -19,8 +19,8 @@ from logloom.operators.components import connected_components
 from logloom.operators.funnel import REPORT_MEASURES, funnel, funnel_aggs, funnel_conditions, funnel_report
 from logloom.operators.keyed import latest_per_key
 from logloom.operators.overlap import most_similar_sets
-from logloom.operators.range_join import plan_blocks, range_anti_join, range_join
-from logloom.session import run_dir
+from logloom.operators.range_join import merge_ranges, plan_blocks, range_anti_join, range_join
+from logloom.session import run_dir, shared_dir
 from logloom.sources.ad_events import DETAIL_COLUMNS, read_ad_events
 from logloom.sources.files import scan_ip_rule_file, scan_json
 from logloom.sources.ip_rules import parse_ip_rules as parse_rule_lines
@@ -354,27 +354,117 @@ def bid_requests_features(events: DataFrame) -> DataFrame:
 IDENTITY_COLUMNS = ("imei", "idfa", "androidid", "mac", "openudid", "uuid", "userid")
 
 
-def device_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Identifiers that occur together in an event, linked transitively into clusters.
+def _identifiers() -> Column:
+    """The distinct non-empty identifiers of an event as ``type:value`` texts."""
+    return F.array_distinct(F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.concat(F.lit(f"{c}:"), F.col(c))) for c in IDENTITY_COLUMNS])))
+
 
-    Each event links its identifiers (``type:value``) to the smallest of them, a star per event
-    rather than every pair, which keeps the edge count linear in the identifiers seen. The
-    cluster label is the smallest ``type:value`` text of the connected component.
+def identity_labels(events: DataFrame) -> DataFrame:
+    """``node, component``: each identifier with the smallest one that it is linked to.
+
+    Each event links its identifiers to the smallest of them, a star per event rather than every
+    pair, which keeps the edge count linear in the identifiers seen.
     """
-    events = read_ad_events(spark, base_dir).select(*IDENTITY_COLUMNS)
-    tagged = F.filter(F.array(*[F.when(F.col(c).isNotNull() & (F.col(c) != ""),
-                                       F.concat(F.lit(f"{c}:"), F.col(c))) for c in IDENTITY_COLUMNS]),
-                      lambda x: x.isNotNull())
-    ids = events.select(F.array_distinct(tagged).alias("ids")).where(F.size("ids") > 0)
+    ids = events.select(_identifiers().alias("ids")).where(F.size("ids") > 0)
     edges = (ids.where(F.size("ids") > 1)
              .select(F.array_min("ids").alias("dst"), F.explode("ids").alias("src"))
              .where(F.col("src") != F.col("dst")).distinct())
-    nodes = ids.select(F.explode("ids").alias("node")).distinct()
-    labels = connected_components(edges, nodes)
+    return connected_components(edges, ids.select(F.explode("ids").alias("node")).distinct())
+
+
+def device_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Identifiers that occur together in an event, linked transitively into clusters.
+
+    The cluster label is the smallest ``type:value`` text of the connected component.
+    """
     cut = F.instr("node", ":")
-    return labels.select(F.substring("node", F.lit(1), cut - 1).alias("id_type"),
-                         F.expr("substring(node, instr(node, ':') + 1)").alias("id_value"),
-                         F.col("component").alias("cluster"))
+    return identity_labels(read_ad_events(spark, base_dir)).select(
+        F.substring("node", F.lit(1), cut - 1).alias("id_type"),
+        F.expr("substring(node, instr(node, ':') + 1)").alias("id_value"), F.col("component").alias("cluster"))
+
+
+def advertiser_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many people each advertiser's displayed ads reached, and how often at most.
+
+    A person is a cluster of identifiers over all events, so several devices count once. Displays are counted for
+    each advertiser and identifier before they are joined to persons, so a busy one weighs little.
+    """
+    events = read_ad_events(spark, base_dir)
+    shown = (events.where(funnel_conditions()["ad_display_cnt"])
+             .groupBy("advertisersid", F.array_min(_identifiers()).alias("node")).agg(F.count("*").alias("n")))
+    per_person = (shown.join(identity_labels(events), "node", "left")
+                  .groupBy("advertisersid", "component").agg(F.sum("n").alias("n")))
+    known = F.col("component").isNotNull()
+    return per_person.groupBy("advertisersid").agg(
+        F.sum("n").alias("displays"), F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("anonymous_displays"),
+        F.count_if(known).alias("people"), F.coalesce(F.max(F.when(known, F.col("n"))), F.lit(0)).alias("max_frequency"))
+
+
+def rule_coverage_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the rule file is good and where it has gaps: each province's share of the located events, and of the
+    /16 blocks with addresses that no rule covers.
+
+    A province's overlapping ranges are merged first, so each event counts once for it. Blocks without any rule
+    have a NULL province.
+    """
+    rules = load_rules(spark, base_dir).where("start_ip <= end_ip").select("province", "start_ip", "end_ip")
+    addresses = (read_ad_events(spark, base_dir).groupBy(ip_to_long_col("ip").alias("ip_long")).agg(F.count("*").alias("n"))
+                 .where("ip_long is not null"))
+    located = (range_join(addresses, merge_ranges(rules, ["province"], "start_ip", "end_ip"), "ip_long", "start_ip", "end_ip", "inner")
+               .groupBy("province").agg(F.sum("n").alias("events")))
+    all_located = range_join(addresses, merge_ranges(rules, [], "start_ip", "end_ip"), "ip_long", "start_ip", "end_ip", "inner").agg(
+        F.sum("n").alias("all_events"))
+
+    blocks = unmatched_ip_prefixes(spark, base_dir).select("prefix16")
+    spans = rules.select("province", F.shiftright("start_ip", 16).alias("lo"), F.shiftright("end_ip", 16).alias("hi"))
+    touched = (range_join(blocks, merge_ranges(spans, ["province"], "lo", "hi"), "prefix16", "lo", "hi", "left")
+               .groupBy("province").agg(F.count("*").alias("unmatched_blocks")))
+    found = (rules.select("province").distinct().join(located, "province", "left")
+             .join(touched.withColumnRenamed("province", "p"), F.col("province").eqNullSafe(F.col("p")), "full")
+             .select(F.coalesce("province", "p").alias("province"), "events", "unmatched_blocks").fillna(0, ["events", "unmatched_blocks"]))
+    # Both tables have one row.
+    whole = found.join(F.broadcast(all_located), how="cross").join(F.broadcast(blocks.agg(F.count("*").alias("all_blocks"))), how="cross")
+    return whole.select("province", "events", F.coalesce(F.try_divide("events", "all_events"), F.lit(0.0)).alias("event_share"),
+                        "unmatched_blocks", F.coalesce(F.try_divide("unmatched_blocks", "all_blocks"), F.lit(0.0)).alias("block_share"))
+
+
+def seasonal_forecast(counts: DataFrame, group: str, day: datetime.date) -> DataFrame:
+    """``group, hour, forecast``: what to expect on ``day`` from the ``group, date, hour, n`` of the days before.
+
+    The last day gives the level. How it spreads over groups and hours is learned from all days before, half from
+    each cell itself and half from its group's and its hour's share, as single cells have few events.
+    """
+    before = counts.where(F.col("date") < F.lit(day))
+    level = before.groupBy("date").agg(F.sum("n").alias("level")).agg(F.max_by("level", "date").alias("level"), F.sum("level").alias("total"))
+    cells = before.groupBy(group, "hour").agg(F.sum("n").alias("cell"))
+    by_group = before.groupBy(F.col(group).alias("__g")).agg(F.sum("n").alias("in_group"))
+    by_hour = before.groupBy("hour").agg(F.sum("n").alias("in_hour"))
+    grid = (counts.where(F.col("date") <= F.lit(day)).select(group).distinct()
+            .select(F.col(group).alias("__name"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
+    spread = (grid.join(cells.withColumnRenamed("hour", "__h"), F.col("__name").eqNullSafe(F.col(group)) & (F.col("hour") == F.col("__h")), "left")
+              .drop(group, "__h").join(by_group, F.col("__name").eqNullSafe(F.col("__g")), "left").join(by_hour, "hour", "left")
+              .join(F.broadcast(level), how="cross").fillna(0, ["cell", "in_group", "in_hour"]))
+    share = (F.col("cell") + F.col("in_group") * F.col("in_hour") / F.col("total")) / (2 * F.col("total"))
+    return spread.select(F.col("__name").alias(group), "hour", F.coalesce(F.col("level") * share, F.lit(0.0)).alias("forecast"))
+
+
+def hourly_request_forecast(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
+    """Expected and actual ad requests per province and hour of ``day`` (yyyy-MM-dd; the last one by default)."""
+    shared_dir(spark)
+    time = request_wall_time("requestdate")
+    requests = geolocated_events(spark, base_dir).where(funnel_conditions()["origin_request"] & time.isNotNull())
+    counts = (requests.groupBy("provincename", F.to_date(time).alias("date"), F.hour(time).alias("hour"))
+              .agg(F.count("*").alias("n")).checkpoint())
+    last = counts.agg(F.max("date")).first()[0]
+    wanted = datetime.date.fromisoformat(day) if day else last
+    if wanted is None:
+        return spark.createDataFrame([], "day date, provincename string, hour int, requests bigint, forecast double")
+    actual = counts.where(F.col("date") == F.lit(wanted)).select(F.col("provincename").alias("p"), F.col("hour").alias("h"), "n")
+    found = seasonal_forecast(counts, "provincename", wanted).join(
+        actual, F.col("provincename").eqNullSafe(F.col("p")) & (F.col("hour") == F.col("h")), "left")
+    requests = F.coalesce("n", F.lit(0)) if wanted <= last else F.lit(None)
+    return found.select(F.lit(wanted).alias("day"), "provincename", "hour", requests.cast("bigint").alias("requests"), "forecast")
 
 
 WIN_FEATURES = ("bidprice", "bidfloor", "adprice", "adspacetype", "devicetype", "client",
