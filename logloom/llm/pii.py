@@ -36,7 +36,7 @@ MAX_CHANCE = 0.01
 #: Hashes that are kept of a text to tell its near copies, and those of them that near copies are looked up by.
 SKETCH, PROBES = 32, 8
 
-_BREAK = r"[^\p{L}\p{N}]+"
+_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def located(text: Column, matches: Column, pattern: Column) -> Column:
@@ -191,7 +191,7 @@ def sanitise(docs: DataFrame, text_col: str = "text", generalise: float = GENERA
     joined = found.withColumn("__own", own).join(broadcast_if_small(terms, 100_000), F.col("__own") == F.col("__key"), "left")
     spans = F.col("__found")
     for rank, (kind, column) in enumerate((("term", "__some"), ("removed", "__all")), len(KINDS)):
-        pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col(column), F.lit(r")(?![\p{L}\p{N}])"))
+        pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}])(?:"), F.col(column), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
         spans = F.concat(spans, F.when(F.length(column) > 0, _free(located(
             text, F.regexp_extract_all(text, pattern, F.lit(0)), pattern), kind, rank)).otherwise(F.slice("__found", 1, 0)))
     marked_up = joined.withColumn("pii_spans", F.array_sort(spans))

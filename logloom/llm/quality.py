@@ -29,9 +29,9 @@ CORE = 0.75
 #: The largest distance that is kept. Texts are far from normally distributed, so it is well beyond the
 #: usual limit for outliers; of the labelled texts, it keeps the good ones.
 MAX_DISTANCE = 5.5
-#: Sources with fewer texts are pooled by language, and what is still fewer across languages. If that pool is
-#: small as well, its texts are judged by estimates from all texts.
-MIN_GROUP = 200
+#: A source's estimates count as much as those of its language when it has so many texts, less with fewer, and
+#: those of a language likewise beside those of all texts.
+PRIOR_TEXTS = 50
 
 #: The vector: logs of the words, of the share of different words, of the characters a word and of the
 #: symbols a word, and the shares of lines and of words that are repeated. Next to each the least spread that
@@ -138,36 +138,51 @@ def robust_estimates(vectors: DataFrame, steps: int = STEPS, core: float = CORE)
             F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(p) for j in range(p))).alias("q")))
 
 
+def _lean(sources: DataFrame, estimates: DataFrame, sizes: DataFrame, prior: int) -> DataFrame:
+    """Each source's estimates mixed with those of its language, and these with those of all texts.
+
+    Inverse covariances are mixed, so that a few scattered texts can't widen what counts as usual.
+    """
+    def mix(batches):
+        for batch in batches:
+            rows = []
+            for group, found in batch[["grp", "found"]].itertuples(index=False):
+                mixed = None
+                for level in sorted(found, key=lambda level: level["level"]):
+                    own = np.asarray(level["centre"]), np.asarray(level["inverse"]), level["median"]
+                    weight = level["n"] / (level["n"] + prior)
+                    mixed = own if mixed is None else tuple(weight * a + (1 - weight) * b for a, b in zip(own, mixed))
+                rows.append((group, *mixed))
+            yield pd.DataFrame(rows, columns=["grp", "centre", "inverse", "median"])
+
+    levels = sources.select(F.col("grp").alias("source"), F.posexplode("levels").alias("level", "grp"))
+    known = levels.join(estimates, "grp").join(sizes.withColumnRenamed("count", "n"), "grp")
+    found = F.collect_list(F.struct("level", "centre", "inverse", "median", "n")).alias("found")
+    return known.groupBy(F.col("source").alias("grp")).agg(found).mapInPandas(
+        mix, "grp string, centre array<double>, inverse array<double>, median double")
+
+
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          source_col: str = "source", max_distance: float = MAX_DISTANCE, min_group: int = MIN_GROUP) -> DataFrame:
+          source_col: str = "source", max_distance: float = MAX_DISTANCE, prior: int = PRIOR_TEXTS) -> DataFrame:
     """For each row: ``doc_id``, its statistics, ``base_failed``, ``distance`` and ``kept``.
 
     Texts with under ``MIN_WORDS`` words, or too many in repeated passages, fail the base rules. Of the
     others, those that lie too far out in their group are rejected as well. Null texts count as empty;
-    null languages and sources form groups of their own. Groups of under ``min_group`` texts are pooled, and
-    what is left in a pool that is still too small is judged by estimates from all texts. An empty table
-    gives an empty result. Other columns are ignored.
+    null languages and sources form groups of their own. The fewer texts a group has, the more its estimates
+    lean on those of its language and of all texts. An empty table gives an empty result. Other columns are
+    ignored.
     """
     rows = docs.select(F.col(id_col).cast("bigint"), F.col(lang_col).cast("string"), F.col(source_col).cast("string"),
                        F.col(text_col).cast("string"))
     stats = stored(rows.mapInArrow(_measure, _STATS), "text-statistics").withColumn(
         "base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"))
 
-    sizes = stats.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    small = sizes.where(F.col("n") < min_group).groupBy(F.to_json(F.struct("lang")).alias("grp")).agg(F.sum("n").alias("pooled"))
-    groups = stored(sizes.withColumn("grp", F.to_json(F.struct("lang"))).join(small, "grp", "left").selectExpr(
-        "lang as l", "source as s", f"""case when n >= {min_group} then to_json(struct(lang, source))
-        when pooled >= {min_group} then grp else '' end as grp"""), "text-groups")
-    same = F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))
     x = F.array(*(F.expr(f"cast({feature} as double)") for feature, _ in FEATURES)).alias("x")
-    placed = stats.join(broadcast_if_small(groups), same, "left").select(*stats.columns, "grp", x)
-
-    usable = stored(placed.where("not base_failed").select("grp", "x"), "vectors")
-    # All groups but the pool across languages are large enough.
-    vectors = usable
-    if 0 < usable.where("grp = ''").count() < min_group:
-        vectors = usable.where("grp <> ''").unionByName(usable.withColumn("grp", F.lit("")))
-    estimates = robust_estimates(vectors)
+    placed = stats.select("*", F.expr("to_json(struct(lang, source))").alias("grp"), x)
+    levels = F.array(F.lit(""), F.expr("to_json(struct(lang))"), F.col("grp"))
+    vectors = stored(placed.where("not base_failed").select(F.explode(levels).alias("grp"), "x"), "vectors")
+    sources = placed.where("not base_failed").select("grp", levels.alias("levels")).distinct()
+    estimates = stored(_lean(sources, robust_estimates(vectors), vectors.groupBy("grp").count(), prior), "group-estimates")
     # Scaled down if the median lies beyond that of normal vectors, never up.
     p = len(FEATURES)
     usual = p * (1 - 2 / (9 * p)) ** 3
@@ -181,11 +196,13 @@ def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
               source_col: str = "source") -> DataFrame:
     """``docs`` without the rows that the rules reject; columns stay as they are.
 
-    Rows that share an id go together, as soon as the rules reject one of them.
+    Each row is judged by itself, whether or not others share its id.
     """
-    rejected = stored(judge(docs, id_col, text_col, lang_col, source_col).where("not kept")
-                      .select(F.col("doc_id").alias("__id")), "rejected")
-    return docs.join(broadcast_if_small(rejected), F.col(id_col).eqNullSafe(F.col("__id")), "left_anti")
+    seen = [F.col(name).cast("string") for name in (id_col, text_col, lang_col, source_col)]
+    row = F.xxhash64(*seen, *(value.isNull() for value in seen))
+    rejected = stored(judge(docs.withColumn("__row", row), "__row", text_col, lang_col, source_col).where("not kept")
+                      .select(F.col("doc_id").alias("__rejected")), "rejected")
+    return docs.withColumn("__row", row).join(broadcast_if_small(rejected), F.col("__row") == F.col("__rejected"), "left_anti").drop("__row")
 
 
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:

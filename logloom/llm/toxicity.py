@@ -30,8 +30,8 @@ TRAINING_TEXTS = 20_000
 #: least so many different words. That leaves out words that only a few copied texts have.
 MIN_RATIO = 20
 MIN_CONTEXTS = 5
-MIN_LETTERS = 4
-MAX_ENTRIES = 500
+#: Beginnings of words have so many letters; shorter and longer words are entries as a whole.
+MIN_LETTERS, MAX_LETTERS = 4, 32
 #: Letters from which on an entry also matches with one edit.
 EDIT_LETTERS = 5
 MAX_STATES = 50_000
@@ -168,9 +168,8 @@ def _beginnings(texts: DataFrame) -> DataFrame:
                 for word in _TOKEN.findall((text or "").lower()):
                     place = 1 << zlib.crc32(before.encode()) % 63
                     before = word
-                    if len(word) >= MIN_LETTERS:
-                        for entry in (*(word[:n] for n in range(MIN_LETTERS, min(len(word), 16) + 1)), word + "$"):
-                            found[entry] = found.get(entry, 0) | place
+                    for entry in (*(word[:n] for n in range(MIN_LETTERS, min(len(word), MAX_LETTERS) + 1)), word + "$"):
+                        found[entry] = found.get(entry, 0) | place
                 (toxic if label else clean).update(found.keys())
                 if label:
                     for entry, places in found.items():
@@ -189,24 +188,27 @@ def _beginnings(texts: DataFrame) -> DataFrame:
 def learn_lexicon(texts: DataFrame) -> list[str]:
     """The entries that tell toxic from clean among rows of ``text, toxic``.
 
-    Of beginnings of each other, the longest that nearly all of their texts share stands for them.
+    Of beginnings of each other, the longest that nearly all of their texts share stands for them. The number of
+    entries is only bounded by that of the labelled texts.
     """
     sizes = texts.agg(F.sum("toxic"), F.count("*")).first()
     toxic, clean = sizes[0] or 0, sizes[1] - (sizes[0] or 0)
     ratio = F.col("toxic") * (clean + 1) / ((F.col("clean") + 0.5) * (toxic + 1))
     rows = (_beginnings(texts).where((F.col("contexts") >= MIN_CONTEXTS) & (ratio >= MIN_RATIO))
-            .orderBy(F.desc("toxic"), F.length("entry"), "entry").limit(20 * MAX_ENTRIES).collect())
+            .select("entry", "toxic").collect())
     found = {r.entry: r.toxic for r in rows}
+    longer_by_one: dict[str, list[str]] = {}
+    for entry in sorted(found):
+        longer_by_one.setdefault(entry[:-1], []).append(entry)
     chosen: dict[str, None] = {}
     for entry in sorted(found, key=len):
         if any(entry[:n] in chosen for n in range(MIN_LETTERS, len(entry))):
             continue
         longer = entry
         while longer:
-            entry, longer = longer, next((e for e in found if len(e) == len(longer) + 1 and e.startswith(longer)
-                                          and found[e] >= 0.9 * found[longer]), None)
+            entry, longer = longer, next((e for e in longer_by_one.get(longer, []) if found[e] >= 0.9 * found[longer]), None)
         chosen[entry] = None
-    return sorted(chosen, key=lambda e: (-found[e], e))[:MAX_ENTRIES]
+    return sorted(chosen, key=lambda e: (-found[e], e))
 
 
 def measure(texts: DataFrame, lexicon: list[str]) -> DataFrame:

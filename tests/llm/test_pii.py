@@ -6,6 +6,8 @@ All addresses, numbers and names are made up for the test.
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from logloom.llm import pii
 
 PLAIN = {
@@ -129,3 +131,9 @@ def test_a_name_far_from_the_entity_is_found(spark):
     clean = cleaned(spark, texts)
     assert clean[:20] == [text.replace("Zebulon", "").replace("z@mail.test", "[EMAIL]") for text in texts[:20]]
     assert clean[20:] == texts[20:]
+
+
+def test_words_with_vowel_signs_stay_whole(spark):
+    text = "किरण किताब"
+    words = spark.createDataFrame([(text,)], "text string").select(pii._words(F.col("text")).alias("words")).first().words
+    assert sorted(words) == sorted(text.split())

@@ -76,6 +76,23 @@ def test_a_small_corpus_is_judged(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows[:100]}
 
 
+def test_rows_without_or_with_equal_ids_are_judged_one_by_one(spark):
+    rows, junk = corpus()
+    shared = [(None if i % 2 else 7, *row[1:]) for i, row in enumerate(rows[:100] + junk[:10])]
+    kept = quality.keep_good(spark.createDataFrame(shared, SCHEMA))
+    assert sorted(r.text for r in kept.collect()) == sorted(r[1] for r in rows[:100])
+
+
+def test_no_verdict_turns_on_the_size_of_a_group(spark):
+    rows, _ = corpus()
+    distances = []
+    for more in range(4):
+        small = [(i + 9000, t, "en", "small", 0) for i, t, *_ in rows[:48 + more]]
+        found = quality.judge(spark.createDataFrame(rows[100:] + small, SCHEMA)).where("doc_id >= 9000 and doc_id < 9048")
+        distances.append(np.array([r.distance for r in found.orderBy("doc_id").collect()]))
+    assert max(np.abs(a - b).max() for a, b in zip(distances, distances[1:])) < 0.3
+
+
 def test_estimates_equal_the_core_of_the_data(spark):
     rng = np.random.default_rng(2)
     p = len(quality.FEATURES)
