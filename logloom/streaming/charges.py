@@ -24,7 +24,7 @@ from logloom.operators.aggregates import one_per_key
 from logloom.operators.joins import broadcast_if_few, broadcast_join
 from logloom.operators.keyed import latest_per_key
 from logloom.plans.charges import (ORDER, ORDER_TYPES, POSITION, change_effects, charge_table,
-                                   classify_changes, offset_ledger, valid_fee)
+                                   classify_changes, offset_ledger, valid_fee, ward_totals)
 from logloom.session import run_dir
 from logloom.sources.charges import CHARGE_COLUMNS, KEY, ROW_SCHEMA
 from logloom.sources.tables import read_table, stream_path
@@ -34,6 +34,8 @@ from logloom.tables import ChangeTable, path_exists
 
 STATE_ORDER = ["phase"] + ORDER
 GROUP = ["ward_sn", "happen_date"]
+#: Tags of a store's first batch, which says whether it keeps totals.
+LOADED, LOADED_WITH_TOTALS = "loaded", "loaded-with-totals"
 FEE = "decimal(38,10)"
 
 KINDS = {
@@ -74,8 +76,15 @@ class ChargeStore:
     def rejects(self, spark: SparkSession) -> DataFrame:
         return one_per_key(self._rows(spark, "reject"), POSITION)
 
+    def keeps_totals(self, spark: SparkSession) -> bool:
+        """Whether each batch also writes how the totals change."""
+        return [batch.tag for batch in self.table.batches(spark)[:1]] == [LOADED_WITH_TOTALS]
+
     def totals(self, spark: SparkSession) -> DataFrame:
-        """Lines and fee total of each ward and day that has lines, as the totals' changes add up."""
+        """Lines and fee total of each ward and day that has lines: as the kept changes add up, or else counted
+        over the replica."""
+        if not self.keeps_totals(spark):
+            return ward_totals(self.replica(spark))
         return merged_totals(self._rows(spark, "total")).where("lines > 0").select(
             *GROUP, "lines", F.when(F.col("fees") > 0, F.col("fee")).cast("double").alias("total_fee"))
 
@@ -136,7 +145,7 @@ def total_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
 
 
 def charge_batch_handler(spark: SparkSession, store: ChargeStore, checkpoint: str,
-                         groupid: str = "charge-replica", totals: bool = False):
+                         groupid: str = "charge-replica"):
     """The ``foreachBatch`` function of the change stream: each batch is one write."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -145,7 +154,7 @@ def charge_batch_handler(spark: SparkSession, store: ChargeStore, checkpoint: st
         changes = last_changes(change_effects(valid).withColumn("phase", F.lit(1))).persist()
         parts = {"state": changes, "reject": events.where(F.col("reason").isNotNull()), "ledger": offset_ledger(batch, groupid)}
         try:
-            if totals:
+            if store.keeps_totals(spark):
                 before = store.state(spark, broadcast_if_few(changes.select("key")))
                 after = last_changes(before.unionByName(changes.select(*before.columns)))
                 parts["total"] = total_changes(before, after)
@@ -163,7 +172,10 @@ def seeded_store(spark: SparkSession, root: str, initial_rows: DataFrame, totals
     store = ChargeStore(root)
     if not store.table.batches(spark):
         state = initial_state(initial_rows)
-        store.write("initial", state=state, **({"total": total_changes(None, state)} if totals else {}))
+        if totals:
+            store.write(LOADED_WITH_TOTALS, state=state, total=total_changes(None, state))
+        else:
+            store.write(LOADED, state=state)
     return store
 
 
@@ -175,7 +187,7 @@ def start_charge_stream(spark: SparkSession, source: str, initial_rows: DataFram
     """Consume the change topic into the store at ``root``, in micro-batches until the query is stopped.
 
     On the first run the store is seeded with ``initial_rows`` (the bulk-loaded table), and ``totals`` decides
-    whether it keeps the totals of each ward and day. A new checkpoint over an existing store starts from the
+    whether it keeps the totals of each ward and day current. A new checkpoint over an existing store starts from the
     ledger, as the access stream does.
     """
     store = seeded_store(spark, root, initial_rows, totals)
@@ -187,7 +199,7 @@ def start_charge_stream(spark: SparkSession, source: str, initial_rows: DataFram
     stream = message_stream(spark, source, fmt, options, max_files_per_trigger)
     if fmt != "kafka" and fresh_checkpoint:
         stream = from_ledger(stream, store.ledger(spark), groupid)
-    return store, start(stream, charge_batch_handler(spark, store, checkpoint, groupid, totals), checkpoint, interval)
+    return store, start(stream, charge_batch_handler(spark, store, checkpoint, groupid), checkpoint, interval)
 
 
 def run_charge_stream(*args, **options) -> ChargeStore:

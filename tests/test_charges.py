@@ -92,7 +92,7 @@ def test_stream_merge_equals_batch_for_any_split(spark):
     batch = sorted(tuple(r) for r in apply_changes(target, change_effects(valid_events(msgs))).collect())
     for split in (1, 3, 13):
         store = seeded_store(spark, run_dir(spark, "replica"), target, totals=True)
-        handle = charge_batch_handler(spark, store, "checkpoint", totals=True)
+        handle = charge_batch_handler(spark, store, "checkpoint")
         for lo in range(0, len(values), split):
             handle(msgs.where((F.col("offset") >= lo) & (F.col("offset") < lo + split)), lo)
         assert sorted(tuple(r) for r in store.replica(spark).collect()) == batch
