@@ -36,20 +36,36 @@ MAX_CHANCE = 0.01
 #: Hashes that are kept of a text to tell its near copies, and those of them that near copies are looked up by.
 SKETCH, PROBES = 32, 8
 
+#: Long texts are cut in blocks of so many characters, so that a place is found without counting from the start.
+BLOCK = 1000
+
 _BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each value of an array merged with all values before it.
+
+    Every pass merges over twice the distance of the one before, so a million values take twenty passes.
+    """
+    def passes(values: Column) -> Column:
+        distances = F.filter(F.array(*(F.lit(1 << i) for i in range(31))), lambda d: d < F.size(values))
+        return F.aggregate(distances, values, lambda done, d: F.transform(
+            done, lambda x, i: F.when(i >= d, merge(x, done[i - d])).otherwise(x)))
+
+    return _bound(values, passes)
+
+
 def located(text: Column, matches: Column, pattern: Column) -> Column:
     """``start, end, value`` of a pattern's ``matches``, from the lengths of what lies between them."""
-    gaps = F.split(text, pattern, -1)
-    sizes = F.zip_with(gaps, matches, lambda gap, match: F.struct(
-        F.length(gap).cast("bigint").alias("gap"), F.length(match).cast("bigint").alias("size")))
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<bigint>").alias("starts"))
-    starts = F.aggregate(F.filter(sizes, lambda x: x["size"].isNotNull()), begin, lambda done, x: F.struct(
-        (done["at"] + x["gap"] + x["size"]).alias("at"),
-        F.concat(done["starts"], F.array(done["at"] + x["gap"])).alias("starts")))["starts"]
-    found = F.zip_with(starts, matches, lambda start, match: F.struct(
-        start.alias("start"), (start + F.length(match)).alias("end"), match.alias("value")))
+    sizes = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: (F.length(gap) + F.length(match)).cast("bigint"))
+    ends = running(F.filter(sizes, lambda size: size.isNotNull()), Column.__add__)
+    found = F.zip_with(ends, matches, lambda end, match: F.struct(
+        (end - F.length(match)).alias("start"), end.alias("end"), match.alias("value")))
     return F.when(F.size(matches) > 0, found).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,value:string>>"))
 
 
@@ -78,8 +94,11 @@ def find_entities(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _spans(text: Column, kind: str, rank: int, pattern: str) -> Column:
-    valid = F.filter(located(text, F.col(f"__{kind}"), F.lit(pattern)), lambda s: _valid(kind, s["value"]))
-    return F.transform(valid, lambda s: F.struct(
+    return _ranked(F.filter(located(text, F.col(f"__{kind}"), F.lit(pattern)), lambda s: _valid(kind, s["value"])), kind, rank)
+
+
+def _ranked(spans: Column, kind: str, rank: int) -> Column:
+    return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
 
 
@@ -137,7 +156,16 @@ def disclosing_terms(marked: DataFrame, texts: DataFrame, generalise: float = GE
                                             F.max("high").alias("high"))
                   .where((F.col("low") < F.col("high")) & (F.col("own") < total) & (needed <= 1))
                   .select("unit", "all", needed.alias("needed")), "entities-in-several-texts")
-    placed = stored(units.join(broadcast_if_small(live), "unit").select("key", "unit", "entity").distinct(), "texts-of-entities")
+    entities = stored(sizes.select("unit", "entity", "own").join(broadcast_if_small(live), "unit"), "common-entities")
+    common = stored(units.join(broadcast_if_small(entities), ["unit", "entity"]).select("key", "unit", "own", "all", "needed")
+                    .distinct(), "texts-of-entities")
+    # Entities of exactly the same texts have the same figures beside every term, so they are counted as one.
+    alike = stored(common.groupBy("unit", "all", "needed").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("key", "own")).alias("texts"), F.bit_xor(F.xxhash64("own", "key")).alias("again"))
+        .select("unit", "all", "needed", F.md5(F.concat_ws(":", "all", "needed", "n", "texts", "again")).alias("group")), "like-entities")
+    live = stored(alike.select(F.col("group").alias("unit"), "all", "needed").distinct(), "groups-of-entities")
+    placed = stored(common.join(broadcast_if_small(alike.select("unit", "group")), "unit")
+                    .select("key", F.col("group").alias("unit"), "own").distinct(), "texts-of-groups")
     keys = stored(placed.select("key").distinct(), "texts-with-common-entities")
     families = stored(_families(marked.join(broadcast_if_small(keys), "key", "left_semi").groupBy("key").agg(
         F.first("sketch").alias("sketch"))), "near-copies")
@@ -162,7 +190,7 @@ def disclosing_terms(marked: DataFrame, texts: DataFrame, generalise: float = GE
     suspects = marked.select("key", F.explode("words").alias("term")).join(
         broadcast_if_small(stored(telling.select("term").distinct(), "telling-words")), "term", "left_semi").distinct()
     share = 1 - F.log(F.col("chance") * F.col("own") / F.col("all")) / F.log(F.col("own") / total)
-    return (placed.join(suspects, "key").join(telling, ["unit", "term"]).join(sizes.select("unit", "entity", "own"), ["unit", "entity"])
+    return (placed.join(suspects, "key").join(telling, ["unit", "term"])
             .groupBy("key", "term").agg(F.max(share).alias("disclosure")).where(F.col("disclosure") >= generalise))
 
 
@@ -189,21 +217,29 @@ def sanitise(docs: DataFrame, text_col: str = "text", generalise: float = GENERA
     # Texts without an entity match nothing, under keys that spread them evenly.
     own = F.when(F.size("__found") > 0, key).otherwise(F.xxhash64(text).cast("string"))
     joined = found.withColumn("__own", own).join(broadcast_if_small(terms, 100_000), F.col("__own") == F.col("__key"), "left")
-    spans = F.col("__found")
+    terms_found = []
     for rank, (kind, column) in enumerate((("term", "__some"), ("removed", "__all")), len(KINDS)):
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}\p{N}])(?:"), F.col(column), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
-        spans = F.concat(spans, F.when(F.length(column) > 0, _free(located(
-            text, F.regexp_extract_all(text, pattern, F.lit(0)), pattern), kind, rank)).otherwise(F.slice("__found", 1, 0)))
-    marked_up = joined.withColumn("pii_spans", F.array_sort(spans))
+        places = located(text, F.regexp_extract_all(text, pattern, F.lit(0)), pattern)
+        terms_found.append(F.when(F.length(column) > 0, _ranked(places, kind, rank)).otherwise(F.slice("__found", 1, 0)))
+    marked_up = joined.withColumn("pii_spans", F.when(
+        F.col("__key").isNotNull(), _free(F.concat("__found", *terms_found))).otherwise(F.col("__found")))
     return marked_up.withColumn("clean_text", F.when(F.col(text_col).isNotNull(), _replaced(text, F.col("pii_spans")))).select(
         *docs.columns, "pii_spans", "clean_text")
 
 
-def _free(spans: Column, kind: str, rank: int) -> Column:
-    """The spans that overlap no personal data."""
-    apart = F.filter(spans, lambda s: ~F.exists("__found", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
-    return F.transform(apart, lambda s: F.struct(
-        s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
+def _free(spans: Column) -> Column:
+    """Spans in order, without the terms that overlap personal data."""
+    def apart(spans: Column) -> Column:
+        base = [F.transform(spans, lambda s: F.when(s["rank"] < len(KINDS), s[side])) for side in ("end", "start")]
+        before = running(base[0], F.greatest)
+        after = F.reverse(running(F.reverse(base[1]), F.least))
+        placed = F.arrays_zip(spans.alias("span"), before.alias("before"), after.alias("after"))
+        free = F.filter(placed, lambda p: (p["span"]["rank"] < len(KINDS)) | (
+            F.coalesce(p["before"] <= p["span"]["start"], F.lit(True)) & F.coalesce(p["after"] >= p["span"]["end"], F.lit(True))))
+        return F.transform(free, lambda p: p["span"])
+
+    return _bound(F.array_sort(spans), apart)
 
 
 def _label(s: Column) -> Column:
@@ -214,15 +250,20 @@ def _label(s: Column) -> Column:
 
 
 def _replaced(text: Column, spans: Column, label: Callable[[Column], Column] = _label) -> Column:
-    """The text with each span's label in its place."""
-    def step(done: Column, s: Column) -> Column:
-        before = F.substring(text, done["at"].cast("int") + 1, (s["start"] - done["at"]).cast("int"))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= done["at"], F.concat(done["out"], before, label(s))).otherwise(done["out"]).alias("out"))
-
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, step, lambda done: F.concat(
-        done["out"], F.substring(text, done["at"].cast("int") + 1, F.length(text)))))
+    """The text with each span's label in its place; where spans overlap, the first one's."""
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = (start / BLOCK).cast("int"), (end / BLOCK).cast("int")
+        around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(around, (start % BLOCK).cast("int") + 1, (end - start).cast("int"))
+
+    def pieces(blocks: Column) -> Column:
+        # What is left after the last span comes as a piece without a span.
+        done = F.concat(F.array(F.lit(0).cast("bigint")), running(F.transform(spans, lambda s: s["end"]), F.greatest))
+        return F.zip_with(spans, done, lambda s, at: F.when(s.isNull(), cut(blocks, at, F.length(text).cast("bigint"))).when(
+            s["start"] >= at, F.concat(cut(blocks, at, s["start"]), label(s))).otherwise(""))
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))
+    return F.when(F.size(spans) == 0, text).otherwise(F.array_join(_bound(blocks, pieces), ""))
 
 
 def _written(spans: Column) -> Column:

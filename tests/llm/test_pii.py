@@ -137,3 +137,32 @@ def test_words_with_vowel_signs_stay_whole(spark):
     text = "किरण किताब"
     words = spark.createDataFrame([(text,)], "text string").select(pii._words(F.col("text")).alias("words")).first().words
     assert sorted(words) == sorted(text.split())
+
+
+def test_pages_with_thousands_of_shared_addresses(spark):
+    rng = random.Random(7)
+    words = [f"Name{i}" for i in range(2000)] * 3 + [f"u{i}@mail.test" for i in range(4000)]
+    pages = [" ".join(rng.sample(words, len(words))) for _ in range(2)]
+    clean = cleaned(spark, pages + [prose(rng, 40) for _ in range(1000)])
+    for before, after in zip(pages, clean):
+        assert after == " ".join("[EMAIL]" if "@" in word else "[NAME]" for word in before.split())
+
+
+def test_long_texts_and_overlapping_spans_are_rebuilt(spark):
+    rng = random.Random(8)
+    texts = []
+    for size in (1, 999, 1000, 1001, 5000):
+        text = "".join(rng.choices("aé🎉 ", k=size))
+        starts = sorted(rng.randrange(size) for _ in range(min(size, 30)))
+        texts.append((text, [(start, min(size, start + rng.randrange(1, 80))) for start in starts]))
+    rows = spark.createDataFrame(texts, "text string, spans array<struct<start:bigint,end:bigint>>")
+    found = rows.select("text", pii._replaced(F.col("text"), F.col("spans"), lambda s: F.lit("#")).alias("out")).collect()
+    wanted = {}
+    for text, spans in texts:
+        out, at = "", 0
+        for start, end in spans:
+            if start >= at:
+                out += text[at:start] + "#"
+            at = max(at, end)
+        wanted[text] = out + text[at:]
+    assert {r.text: r.out for r in found} == wanted
