@@ -5,6 +5,7 @@ covariance determinant method finds centre and covariance from the three quarter
 lie closest together, so that junk doesn't shift them. A text whose vector lies too far out, by its
 Mahalanobis distance, is rejected. The estimates come from concentration steps, each of which is two
 aggregations over all vectors: one finds each group's distance limit, the next sums what lies within.
+Several starts take two steps each; the one with the smallest determinant goes on until it stops falling.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 
-STEPS = 3
 CORE = 0.75
+#: The search ends when no group's determinant falls by more than this share.
+TOLERANCE = 0.01
 #: The largest distance that is kept. Texts are far from normally distributed, so it is well beyond the
 #: usual limit for outliers; of the labelled texts, it keeps the good ones.
 MAX_DISTANCE = 5.5
@@ -99,43 +101,71 @@ def _squared_distance() -> Column:
 
 
 def _estimate(sums: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group from its count, sums and sums of products."""
+    """Centre, inverse covariance and the log of its determinant for each group and start, from the count, sums
+    and sums of products."""
     p = len(FEATURES)
     floor = np.diag([spread ** 2 for _, spread in FEATURES])
 
     def invert(batches):
         for batch in batches:
             rows = []
-            for group, n, s, q in batch[["grp", "n", "s", "q"]].itertuples(index=False):
+            for group, start, n, s, q in batch[["grp", "start", "n", "s", "q"]].itertuples(index=False):
                 centre = np.asarray(s) / n
-                spread = np.asarray(q).reshape(p, p) / n - np.outer(centre, centre)
-                rows.append((group, centre, np.linalg.inv(spread + floor).ravel()))
-            yield pd.DataFrame(rows, columns=["grp", "centre", "inverse"])
+                spread = np.asarray(q).reshape(p, p) / n - np.outer(centre, centre) + floor
+                rows.append((group, start, centre, np.linalg.inv(spread).ravel(), np.linalg.slogdet(spread)[1]))
+            yield pd.DataFrame(rows, columns=["grp", "start", "centre", "inverse", "size"])
 
-    return sums.mapInPandas(invert, "grp string, centre array<double>, inverse array<double>")
+    return sums.mapInPandas(invert, "grp string, start int, centre array<double>, inverse array<double>, size double")
 
 
-def robust_estimates(vectors: DataFrame, steps: int = STEPS, core: float = CORE) -> DataFrame:
-    """For each ``grp`` of the vectors ``x``: ``centre``, ``inverse`` covariance and ``median`` squared
-    distance."""
+def _starts(vectors: DataFrame) -> DataFrame:
+    """Where the search begins in each group: at the medians, the lower and the upper quartiles."""
     p = len(FEATURES)
     quartiles = vectors.groupBy("grp").agg(*(
         F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(p)))
     variance = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + spread ** 2
                 for i, (_, spread) in enumerate(FEATURES)]
-    found = quartiles.select("grp", F.array(*(F.col(f"q{i}")[1] for i in range(p))).alias("centre"), F.array(*(
-        1 / variance[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p))).alias("inverse"))
-    for step in range(steps + 1):
-        found = stored(found, "estimates")
-        measured = vectors.join(broadcast_if_small(found), "grp").select("grp", "x", _squared_distance().alias("d2"))
-        limits = stored(measured.groupBy("grp").agg(F.percentile_approx("d2", [0.5, core], 1000).alias("limit")), "limits")
-        if step == steps:
-            return stored(found.join(limits, "grp").select("grp", "centre", "inverse", F.col("limit")[0].alias("median")),
-                          "estimates")
-        near = measured.join(broadcast_if_small(limits), "grp").where(F.col("d2") <= F.col("limit")[1])
-        found = _estimate(near.groupBy("grp").agg(
-            F.count("*").alias("n"), F.array(*(F.sum(F.col("x")[i]) for i in range(p))).alias("s"),
-            F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(p) for j in range(p))).alias("q")))
+    inverse = F.array(*(1 / variance[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p)))
+    centres = F.array(*(F.array(*(F.col(f"q{i}")[q] for i in range(p))) for q in (1, 0, 2)))
+    return quartiles.select("grp", inverse.alias("inverse"), F.posexplode(centres).alias("start", "centre"))
+
+
+def _measured(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
+    return vectors.join(broadcast_if_small(estimates), "grp").select("grp", "start", "x", _squared_distance().alias("d2"))
+
+
+def _concentrated(vectors: DataFrame, estimates: DataFrame, core: float) -> DataFrame:
+    """New estimates from the share ``core`` of each group's vectors that lies closest by the old ones."""
+    p = len(FEATURES)
+    measured = _measured(vectors, estimates)
+    limits = stored(measured.groupBy("grp", "start").agg(F.percentile_approx("d2", core, 1000).alias("limit")), "limits")
+    near = measured.join(broadcast_if_small(limits), ["grp", "start"]).where("d2 <= limit")
+    return stored(_estimate(near.groupBy("grp", "start").agg(
+        F.count("*").alias("n"), F.array(*(F.sum(F.col("x")[i]) for i in range(p))).alias("s"),
+        F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(p) for j in range(p))).alias("q"))), "estimates")
+
+
+def _smallest(estimates: DataFrame) -> DataFrame:
+    """Each group's estimates with the smallest determinant."""
+    best = F.min_by(F.struct("start", "centre", "inverse", "size"), F.struct("size", "start"))
+    return stored(estimates.groupBy("grp").agg(best.alias("best")).select("grp", "best.*"), "smallest-determinants")
+
+
+def robust_estimates(vectors: DataFrame, core: float = CORE, tolerance: float = TOLERANCE) -> DataFrame:
+    """For each ``grp`` of the vectors ``x``: ``centre``, ``inverse`` covariance and ``median`` squared
+    distance."""
+    found = stored(_starts(vectors), "starts")
+    for _ in range(2):
+        found = _concentrated(vectors, found, core)
+    found = _smallest(found)
+    while True:
+        closer = _concentrated(vectors, found, core)
+        fall = found.join(closer.select("grp", F.col("size").alias("next")), "grp").agg(F.max(F.col("size") - F.col("next"))).first()[0]
+        found = _smallest(found.unionByName(closer))
+        if fall is None or not fall > tolerance:
+            break
+    medians = _measured(vectors, found).groupBy("grp").agg(F.percentile_approx("d2", 0.5, 1000).alias("median"))
+    return stored(found.join(medians, "grp").select("grp", "centre", "inverse", "median"), "estimates")
 
 
 def _lean(sources: DataFrame, estimates: DataFrame, sizes: DataFrame, prior: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text statistics against a plain count, and robust estimates that junk doesn't shift."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 
@@ -107,3 +108,17 @@ def test_estimates_equal_the_core_of_the_data(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert quality.judge(docs).count() == 0 and quality.keep_good(docs).count() == 0
+
+
+def test_estimates_equal_an_exhaustive_search_where_outliers_lie_apart(spark):
+    rng = np.random.default_rng(4)
+    p = len(quality.FEATURES)
+    floor = np.diag([spread ** 2 for _, spread in quality.FEATURES])
+    groups = {f"g{g}": np.vstack([rng.normal(size=(9, p)), rng.normal(far, 1, size=(3, p))]) for g, far in enumerate((-15, -10, -5, 5, 10, 15))}
+    rows = [(name, x.tolist()) for name, vectors in groups.items() for x in vectors]
+    found = {r.grp: r for r in quality.robust_estimates(spark.createDataFrame(rows, "grp string, x array<double>")).collect()}
+    for name, vectors in groups.items():
+        sizes = {core: np.linalg.det(np.cov(vectors[list(core)].T, bias=True) + floor) for core in combinations(range(12), 9)}
+        best = min(sizes, key=sizes.get)
+        assert np.allclose(found[name].centre, vectors[list(best)].mean(axis=0))
+        assert np.isclose(1 / np.linalg.det(np.reshape(found[name].inverse, (p, p))), sizes[best])
