@@ -3,6 +3,7 @@
 import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from logloom.plans import adlog
@@ -32,3 +33,11 @@ def test_win_model_held_out_auc(spark):
     assert auc > 0.85
     scored = adlog.score_bids(model, data.where(~F.col("is_train")))
     assert scored.where((F.col("win_probability") < 0) | (F.col("win_probability") > 1)).isEmpty()
+
+
+def test_win_model_scores_after_an_observed_query(spark, sf001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    scored = adlog.bid_win_model(spark, sf001)
+    assert scored.where("win_probability between 0 and 1").count() == scored.count() > 0
