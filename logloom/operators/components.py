@@ -82,3 +82,19 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
         return labels
     alone = nodes.select(F.col("node")).distinct().join(labels, "node", "left_anti")
     return labels.unionByName(alone.select("node", F.col("node").alias("component")))
+
+
+def linked_items(sets: DataFrame, hub_edges: int = HUB_EDGES) -> DataFrame:
+    """``node, component`` for every item in the arrays of ``sets`` (column ``items``, distinct and not NULL).
+
+    Items of one array are linked. The component is the smallest item that is reached. The arrays are numbered, and
+    each item links the arrays that hold it to the first of them. So only numbers are rewired, and only those of
+    arrays that share items, while the items themselves (long texts, most of them seen once) are shuffled a few times.
+    """
+    shared_dir(sets.sparkSession)
+    numbered = sets.select(F.monotonically_increasing_id().alias("v"), "items").checkpoint()
+    holders, first = _with_smallest(numbered.select(F.explode("items").alias("u"), "v"), hub_edges)
+    labels = connected_components(holders.select(F.col("v").alias("src"), F.col("m").alias("dst")), hub_edges=hub_edges)
+    members = (first.join(labels, F.col("m") == F.col("node"), "left")
+               .select(F.coalesce("component", "m").alias("u"), F.col("u").alias("v")))
+    return _with_smallest(members, hub_edges)[0].select(F.col("v").alias("node"), F.col("m").alias("component"))

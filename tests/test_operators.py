@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from logloom.operators import components
 from logloom.operators.aggregates import (count_by_key, distinct_values, first_rows, salted_aggregate,
                                           top_n_per_group, word_count)
-from logloom.operators.components import connected_components
+from logloom.operators.components import connected_components, linked_items
 from logloom.operators.funnel import funnel, funnel_report
 from logloom.operators.keyed import delete_rows, insert_rows, latest_per_key, update_rows, upsert_rows
 from logloom.operators.numbering import with_position
@@ -172,6 +173,28 @@ def test_connected_components_equal_union_find(spark):
     assert got == union_find(edges, all_nodes)
 
 
+def test_linked_items_rewire_only_numbers_of_sets_that_share_items(spark, monkeypatch):
+    rng = random.Random(5)
+    sets = [[f"alone{i:03d}", f"own{i:03d}"] for i in range(60)]
+    sets += [[f"alone{i:03d}", *rng.sample([f"shared{k:02d}" for k in range(40)], 2)] for i in range(60, 90)]
+    sets += [["busy", f"guest{i:02d}"] for i in range(20)] + [["own001"], ["own001", "alone001"]]
+    rewired = []
+
+    def seen(edges, *args, **options):
+        rewired.append(edges.where("src != dst"))
+        return connected_components(edges, *args, **options)
+
+    monkeypatch.setattr(components, "connected_components", seen)
+    df = spark.createDataFrame([(s,) for s in sets], "items array<string>").repartition(5)
+    expected = union_find([(s[0], x) for s in sets for x in s], {x for s in sets for x in s})
+    for hub_edges in (3, 500_000):
+        got = linked_items(df, hub_edges=hub_edges).collect()
+        assert len(got) == len(expected)
+        assert {r["node"]: r["component"] for r in got} == expected
+        assert {kind for _, kind in rewired[-1].dtypes} == {"bigint"}
+        assert rewired[-1].count() == sum(map(len, sets)) - len(expected)
+
+
 def test_positions_are_dense_and_ordered(spark):
     ids = random.Random(3).sample(range(-500, 5000), 700)
     df = spark.createDataFrame([(i,) for i in ids], "id bigint")
