@@ -10,8 +10,8 @@ from logloom.plans import adlog
 from logloom.sources.ad_events import DETAIL_SCHEMA, GEO_COLUMNS
 
 
-def test_win_model_held_out_auc(spark):
-    # Auction bids made up for the test: a bid wins mostly when it clears the floor by a margin.
+def made_up_bids(spark):
+    """Auction bids made up for the test: a bid wins mostly when it clears the floor by a margin."""
     rng = random.Random(11)
     schema = [(n, t) for n, t in DETAIL_SCHEMA if n not in GEO_COLUMNS]
     rows = []
@@ -24,8 +24,11 @@ def test_win_model_held_out_auc(spark):
                    requestmode=1, iseffective=1, isbilling=1, adplatformproviderid=100000, isbid=1,
                    adorderid=30000 + i, iswin=win, bidprice=price, bidfloor=floor, devicetype=i % 3)
         rows.append(tuple(row[n] for n, _ in schema))
-    events = spark.createDataFrame(rows, ", ".join(f"{n} {t}" for n, t in schema))
-    data = adlog.bid_win_training_rows(events)
+    return spark.createDataFrame(rows, ", ".join(f"{n} {t}" for n, t in schema))
+
+
+def test_win_model_held_out_auc(spark):
+    data = adlog.bid_win_training_rows(made_up_bids(spark))
     model = adlog.train_win_model(data.where("is_train"))
     held_out = model.transform(data.where(~F.col("is_train")))
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(held_out)
@@ -35,9 +38,10 @@ def test_win_model_held_out_auc(spark):
     assert scored.where((F.col("win_probability") < 0) | (F.col("win_probability") > 1)).isEmpty()
 
 
-def test_win_model_scores_after_an_observed_query(spark, sf001):
+def test_win_model_scores_after_an_observed_query(spark):
     seen = Observation()
     spark.range(3).observe(seen, F.count("*").alias("n")).collect()
     assert seen.get == {"n": 3}
-    scored = adlog.bid_win_model(spark, sf001)
-    assert scored.where("win_probability between 0 and 1").count() == scored.count() > 0
+    data = adlog.bid_win_training_rows(made_up_bids(spark))
+    scored = adlog.score_bids(adlog.train_win_model(data.where("is_train")), data.where("not is_train"))
+    assert scored.where("win_probability between 0 and 1").count() == scored.count() > 300
