@@ -49,6 +49,20 @@ def test_all_days_from_raw_files_equal_one_job_a_day(spark, sf001):
     assert {r.batch_date for r in rerun} == {"20260304"} and len(rerun) == len(expected["20260304"])
 
 
+def test_nightly_events_are_located_as_one_value(spark, sf001, monkeypatch):
+    """The join sees the address, the day and the whole event, however many columns an event has."""
+    work = run_dir(spark, "raw-files")
+    spark.read.parquet(f"{sf001}/ad_events.parquet").write.json(f"{work}/events/20260303")
+    spark.read.parquet(f"{sf001}/ip_rules.parquet").write.text(f"{work}/rules")
+    joined, geolocate = [], adlog.geolocate
+    monkeypatch.setattr(adlog, "geolocate", lambda events, rules: joined.append(events) or geolocate(events, rules))
+    adlog.nightly_reports(spark, f"{work}/events", f"{work}/rules", f"{work}/warehouse")
+    assert [events.columns for events in joined] == [["event", "ip", "batch_date"]]
+    detail = adlog.warehouse_table(spark, f"{work}/warehouse", "detail").drop("batch_date")
+    expected = adlog.ad_detail_etl(spark, sf001)
+    assert detail.count() == expected.count() and detail.select(*expected.columns).exceptAll(expected).isEmpty()
+
+
 @pytest.mark.parametrize("date", [" 20260302 ", "", "2026030", "20260230", "２０２６０３０２"])
 def test_only_a_whole_date_is_taken(date):
     with pytest.raises(ValueError, match="batch_date"):
